@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+BUCKET_ROWS = 1 << 16  # rows per bucket of a running sum
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -57,24 +58,50 @@ def sequence_numbers(
     return joined.select(*df.columns, (F.col("_off") + F.col("_idx") + 1).cast("long").alias(name))
 
 
-def number_within(
+def running_sums(
     df: DataFrame,
-    keys: Sequence[str],
     order: Sequence[str | Column],
-    name: str,
+    weights: dict[str, Column],
     *,
+    bucket_rows: int = BUCKET_ROWS,
     num_partitions: int | None = None,
 ) -> DataFrame:
+    """Add, for each ``weights`` entry, the sum of that weight over all rows strictly
+    before the row in ``order`` (an exclusive prefix sum), plus the row's 1-based
+    rank ``_seq``.
+
+    Rows are ranked gaplessly, cut into buckets of ``bucket_rows`` consecutive ranks,
+    and summed per bucket.  The bucket totals (one row per ``bucket_rows`` input rows)
+    become running offsets; inside a bucket a window of at most ``bucket_rows`` rows
+    finishes the sum.  No task ever holds more than one bucket.
+    """
+    ranked = sequence_numbers(df, order, "_seq", num_partitions=num_partitions)
+    ranked = ranked.withColumn("_bucket", F.floor((F.col("_seq") - 1) / F.lit(bucket_rows)).cast("long"))
+    for name, w in weights.items():
+        ranked = ranked.withColumn(f"_w_{name}", w.cast("long"))
+    totals = ranked.groupBy("_bucket").agg(*[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in weights])
+    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(before_bucket), F.lit(0)).alias(f"_o_{n}") for n in weights]
+    )
+    inside = Window.partitionBy("_bucket").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    out = ranked.join(offsets, "_bucket")
+    return out.select(
+        *df.columns,
+        "_seq",
+        *[
+            (F.col(f"_o_{n}") + F.coalesce(F.sum(f"_w_{n}").over(inside), F.lit(0))).cast("long").alias(n)
+            for n in weights
+        ],
+    )
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number rows 1, 2, ... within each group of ``keys`` in ``order``.
 
-    The same result as ``row_number()`` over a window partitioned by ``keys``, but a
-    hot group (one policy holding a large share of the rows) is spread over many range
-    partitions instead of being sorted in one task: rows are ranked globally by
-    ``keys`` then ``order``, and each group's first global rank (a partial aggregate)
-    is subtracted.
+    For groups whose size is bounded by the data model (a policy's basis lines are
+    bounded by its installments and journals, its priced lines by the rule table), so
+    a plain partitioned window is the cheapest plan.
     """
-    ranked = sequence_numbers(df, [*keys, *order], "_g", num_partitions=num_partitions)
-    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
-    firsts = firsts.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_g0")
-    joined = ranked.join(firsts, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
-    return joined.select(*df.columns, (F.col("_g") - F.col("_g0") + 1).cast("int").alias(name))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w).cast("int"))

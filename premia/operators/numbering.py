@@ -23,7 +23,7 @@ def stored_counter(journals: DataFrame, prefix: str, fiscal_year: int) -> Column
     """Aggregate: the largest number after the last '-' of references starting with
     ``prefix-YY-`` for the year; 0 if none."""
     start = f"{prefix}-{fiscal_year % 100:02d}-"
-    number = F.try_cast(F.substring_index(F.col("segment_code"), "-", -1), "long")
+    number = F.substring_index(F.col("segment_code"), "-", -1).try_cast("long")
     return F.coalesce(F.max(F.when(F.col("segment_code").startswith(start), number)), F.lit(0)).cast("long")
 
 

@@ -51,7 +51,7 @@ def finalize_collections(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
 def collection_headers(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
     """One collection header per posted policy, final state after netting."""
     fin = finalize_collections(posted, cfg)
-    return posted.join(fin, "collection_id").select(
+    return posted.drop("receipt_journal_id").join(fin, "collection_id").select(
         "collection_id",
         F.col("collection_serial").alias("serial"),
         "policy_number",

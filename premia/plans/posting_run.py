@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
-from premia.functions import prefix_sums
+from premia.functions import running_sums
 from premia.functions.clock import ts_literal
 from premia.operators import commission as C
 from premia.operators import enrich as E
 from premia.operators import numbering as N
 from premia.operators import staging as S
 from premia.operators import validate as V
+from premia.session import materialize
 from premia.sources.tables import Ledger
 
 KEYS = ["policy_number"]
@@ -56,9 +57,9 @@ class PostingRun:
                 req = req.withColumn("pre_accepted", F.lit(False))
             if "element_id" not in req.columns:
                 req = req.withColumn("element_id", F.lit(None).cast("string"))
-            return req
+            return materialize(req)
         rows = S.pending_policies(self.ledger["staged_policies"], self.ledger["accepted_policies"])
-        return rows.withColumn("pre_accepted", F.lit(False))
+        return materialize(rows.withColumn("pre_accepted", F.lit(False)))
 
     @cached_property
     def numbers(self) -> DataFrame:
@@ -67,26 +68,27 @@ class PostingRun:
     @cached_property
     def context(self) -> DataFrame:
         L = self.ledger
-        return E.policy_context(self.numbers, L["policies"], L["parties"], L["exchange_rates"], self.cfg)
+        return materialize(E.policy_context(self.numbers, L["policies"], L["parties"], L["exchange_rates"], self.cfg))
 
     @cached_property
     def link(self) -> DataFrame:
         L = self.ledger
-        return E.ledger_link(self.context, L["installments"], L["journals"], L["invoices"], self.cfg)
+        return materialize(E.ledger_link(self.context, L["installments"], L["journals"], L["invoices"], self.cfg))
 
     @cached_property
     def cost_centers(self) -> DataFrame:
-        return E.cost_center_lookup(self.context, self.ledger["installments"], self.ledger["journal_lines"])
+        return materialize(E.cost_center_lookup(self.context, self.ledger["installments"], self.ledger["journal_lines"]))
 
     @cached_property
     def netting(self) -> DataFrame:
-        return E.netting_invoice(self.link, self.ledger["invoices"])
+        return materialize(E.netting_invoice(self.link, self.ledger["invoices"]))
 
     # ------------------------------------------------------------- commission
+
     @cached_property
     def basis(self) -> DataFrame:
         L = self.ledger
-        return C.commission_basis(self.context, L["policies"], L["installments"], L["journals"], L["journal_lines"], self.cfg)
+        return materialize(C.commission_basis(self.context, L["policies"], L["installments"], L["journals"], L["journal_lines"], self.cfg))
 
     @cached_property
     def days(self) -> DataFrame:
@@ -111,7 +113,7 @@ class PostingRun:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return C.commission_rates(self.rule_fallback, self.basis, self.tax, KEYS, self.cfg)
+        return materialize(C.commission_rates(self.rule_fallback, self.basis, self.tax, KEYS, self.cfg))
 
     @cached_property
     def amounts(self) -> DataFrame:
@@ -123,14 +125,15 @@ class PostingRun:
         flags = E.receivable_without_agent(linked, self.ledger["journal_lines"], self.cfg)
         has_rule = self.rates.select("policy_number").distinct().withColumn("has_rule", F.lit(True))
         out = flags.join(has_rule, "policy_number", "left")
-        return out.select(
+        return materialize(out.select(
             "policy_number",
             "null_agent_line",
             F.coalesce(F.col("has_rule"), F.lit(False)).alias("has_rule"),
             (F.coalesce(F.col("has_rule"), F.lit(False)) & ~F.col("null_agent_line")).alias("eligible"),
-        )
+        ))
 
     # ------------------------------------------------------------- validation
+
     @cached_property
     def facts(self) -> DataFrame:
         """One row per requested number with everything validation needs."""
@@ -170,7 +173,7 @@ class PostingRun:
             "agent_missing",
             (F.coalesce(F.col("n_lines"), F.lit(0)) > 0) & (F.col("agent_id").isNull() | (F.col("agent_id") == 0)),
         )
-        return out.select("policy_number", V.full_reason(F.col("pre_reason")).alias("reason"))
+        return materialize(out.select("policy_number", V.full_reason(F.col("pre_reason")).alias("reason")))
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -194,7 +197,7 @@ class PostingRun:
         out = col
         for other in (jr, inv, acc, counters, note):
             out = out.withColumn("_k", F.lit(0)).join(_one_row(other), "_k").drop("_k")
-        return out
+        return materialize(out)
 
     @cached_property
     def posted(self) -> DataFrame:
@@ -203,7 +206,7 @@ class PostingRun:
         success = self.validation.filter(F.col("status") == "SUCCESS").select("id", "policy_number", "position")
         lines = self.posting_amounts.groupBy("policy_number").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
         base = success.join(lines, "policy_number", "left").withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
-        ranked = prefix_sums(
+        ranked = running_sums(
             base,
             ["position"],
             {"succ_before": F.lit(1), "cn_before": F.col("n_lines"), "obj_before": F.col("n_lines") + 1},
@@ -240,7 +243,7 @@ class PostingRun:
             (F.col("rv_counter") + F.col("succ_before") + 1).alias("rv_no"),
             "max_journal_id", "max_invoice_serial", "cn_counter", "has_note", "note_party",
         )
-        return self._with_receipt_agent(out)
+        return materialize(self._with_receipt_agent(out))
 
     def _with_receipt_agent(self, posted: DataFrame) -> DataFrame:
         """The receipt agent: the party of the newest credit-note invoice at that moment.
@@ -274,7 +277,7 @@ class PostingRun:
             "cn_before", "max_journal_id", "max_invoice_serial", "cn_counter",
         )
         j = self.posting_amounts.join(p, "policy_number")
-        return j.select(
+        return materialize(j.select(
             "*",
             (F.col("max_journal_id") + F.col("obj_before") + F.col("line_no")).alias("journal_id"),
             (F.col("max_invoice_serial") + F.col("obj_before") + F.col("line_no")).alias("invoice_serial"),
@@ -282,7 +285,7 @@ class PostingRun:
             N.reference_text(
                 F.lit(self.cfg.credit_note_prefix), ts_literal(self.cfg.as_of), F.col("cn_counter") + F.col("cn_before") + F.col("line_no")
             ).alias("segment_code"),
-        )
+        ))
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -8,7 +8,8 @@ or journal can hold a large share of all ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,12 +29,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "premia") -> SparkSession:
-    """A local session for development and tests (no web UI)."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "premia", checkpoints: str | None = None
+) -> SparkSession:
+    """A local session for development and tests (no web UI).
+
+    ``checkpoints`` is the folder used for checkpoints when the session names none.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -41,12 +48,38 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "premi
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoints and not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(checkpoints)
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    The context's checkpoint folder wins; otherwise ``spark.checkpoint.dir`` from the
+    session is installed as the context's folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(value)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a shared checkpoint folder the rows are written there (reliable checkpoint),
+    so later stages neither recompute nor re-plan the subtree and a lost executor
+    does not force a recomputation from the sources.  Without one the frame is
+    persisted to memory and disk instead.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
