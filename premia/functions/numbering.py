@@ -105,3 +105,26 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
+
+
+def number_within_spread(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    name: str,
+    *,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Number rows 1, 2, ... within each group of ``keys`` in ``order`` when one group
+    may hold a large share of all rows (a busy day, a hot customer).
+
+    The same result as ``row_number()`` over a window partitioned by ``keys``, but no
+    group is sorted in one task: rows are ranked gaplessly by ``keys`` then ``order``
+    across range partitions, and each group's first rank (a partial aggregate, one row
+    per group) is subtracted.
+    """
+    ranked = sequence_numbers(df, [*keys, *order], "_g", num_partitions=num_partitions)
+    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+    firsts = firsts.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_g0")
+    joined = ranked.join(firsts, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    return joined.select(*df.columns, (F.col("_g") - F.col("_g0") + 1).cast("long").alias(name))

@@ -14,12 +14,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from premia.functions import clean_text, exists_flag, is_blank_policy, last_per_key, nullif_blank, sequence_numbers
+from premia.functions import clean_text, exists_flag, file_extension, is_blank_policy, last_per_key, nullif_blank, sequence_numbers
 from premia.operators.staging import STAGING_COLUMNS
 
 ARRIVAL_ORDER = ["uploaded_at", "source_file", "row_no"]
 DUPLICATE_MESSAGE = "Duplicate policy number"
 WORKBOOK_EXTENSIONS = ("xlsx",)
+# Extensions an upload may have; legacy workbooks are accepted by name but not decoded.
+ALLOWED_EXTENSIONS = ("csv", "xlsx", "xls")
+LEGACY_EXTENSIONS = ("xls",)
+REQUIRED_COLUMN = "POLICY_NUMBER"
+
+
+def check_upload_files(files: DataFrame) -> DataFrame:
+    """One verdict per file: WRONG_EXTENSION, UNREADABLE, MISSING_COLUMN or OK.
+
+    ``files`` has ``source_file`` and optionally ``readable`` and
+    ``has_policy_column`` (what the decoder found; missing means yes).
+    """
+    for name in ("readable", "has_policy_column"):
+        if name not in files.columns:
+            files = files.withColumn(name, F.lit(True))
+    ext = file_extension("source_file")
+    verdict = (
+        F.when(~F.coalesce(ext.isin(*ALLOWED_EXTENSIONS), F.lit(False)), F.lit("WRONG_EXTENSION"))
+        .when(ext.isin(*LEGACY_EXTENSIONS) | ~F.coalesce(F.col("readable"), F.lit(True)), F.lit("UNREADABLE"))
+        .when(~F.coalesce(F.col("has_policy_column"), F.lit(True)), F.lit("MISSING_COLUMN"))
+        .otherwise(F.lit("OK"))
+    )
+    per_file = files.groupBy("source_file").agg(
+        F.bool_and(F.coalesce(F.col("readable"), F.lit(True))).alias("readable"),
+        F.bool_and(F.coalesce(F.col("has_policy_column"), F.lit(True))).alias("has_policy_column"),
+    )
+    return per_file.select("source_file", ext.alias("ext"), verdict.alias("verdict"))
 
 
 def normalize_upload(rows: DataFrame) -> DataFrame:
@@ -224,3 +251,67 @@ def next_staging(
         .unionByName(marked.select(*STAGING_COLUMNS))
         .unionByName(new_rows.select(*STAGING_COLUMNS))
     )
+
+
+# Reference SQL (DuckDB) of the intake reads, over tables registered under their names.
+# Edge white space is what Unicode calls white space: tabs, line breaks, spaces of
+# every width, no-break and ideographic spaces.
+_EDGE_SPACE_SQL = r"'^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$'"
+
+NORMALIZE_UPLOAD_SQL = f"""
+SELECT source_file, row_no, uploaded_at, pn AS policy_number,
+       CASE WHEN el = '' THEN NULL ELSE el END AS element_id,
+       (pn IS NULL OR lower(pn) IN ('', 'nan', 'none')) AS is_blank
+FROM (
+  SELECT DISTINCT source_file, row_no, uploaded_at,
+         regexp_replace(policy_number, {_EDGE_SPACE_SQL}, '', 'g') AS pn,
+         regexp_replace(element_id, {_EDGE_SPACE_SQL}, '', 'g') AS el
+  FROM (SELECT DISTINCT source_file, row_no, uploaded_at, policy_number, element_id FROM upload_rows)
+)
+"""
+
+CLASSIFY_UPLOAD_SQL = f"""
+WITH n AS ({NORMALIZE_UPLOAD_SQL})
+SELECT source_file, row_no, policy_number,
+       CASE WHEN is_blank OR policy_number IN (SELECT policy_number FROM accepted_policies) THEN 'ERROR' ELSE 'SUCCESS' END AS status,
+       CASE WHEN is_blank THEN 'BLANK'
+            WHEN policy_number IN (SELECT policy_number FROM accepted_policies) THEN 'ALREADY_ACCEPTED' END AS reason
+FROM n
+"""
+
+UPLOAD_JOB_SUMMARY_SQL = f"""
+WITH c AS ({CLASSIFY_UPLOAD_SQL}),
+files AS (
+  SELECT DISTINCT source_file,
+         CASE WHEN source_file LIKE '%.%' THEN lower(regexp_extract(source_file, '[^.]*$')) END AS ext
+  FROM upload_rows
+),
+verdicts AS (
+  SELECT source_file,
+         CASE WHEN ext IS NULL OR ext NOT IN ('csv', 'xlsx', 'xls') THEN 'WRONG_EXTENSION'
+              WHEN ext = 'xls' THEN 'UNREADABLE' ELSE 'OK' END AS verdict
+  FROM files
+),
+counts AS (
+  SELECT source_file, count(*) AS t, count(*) FILTER (WHERE status = 'SUCCESS') AS s,
+         count(*) FILTER (WHERE status = 'ERROR') AS e
+  FROM c GROUP BY source_file
+)
+SELECT v.source_file,
+       CASE WHEN verdict = 'OK' THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+       CASE WHEN verdict = 'OK' THEN coalesce(t, 0) ELSE 0 END AS total_rows,
+       CASE WHEN verdict = 'OK' THEN coalesce(s, 0) ELSE 0 END AS success_rows,
+       CASE WHEN verdict = 'OK' THEN coalesce(e, 0) ELSE 0 END AS error_rows,
+       CASE WHEN verdict = 'OK' THEN NULL ELSE verdict END AS message
+FROM verdicts v LEFT JOIN counts k ON k.source_file = v.source_file
+"""
+
+DUPLICATE_POLICIES_SQL = f"""
+WITH n AS ({NORMALIZE_UPLOAD_SQL})
+SELECT policy_number,
+       policy_number IN (SELECT policy_number FROM accepted_policies) AS is_accepted,
+       policy_number IN (SELECT policy_number FROM staged_policies WHERE processed_flag = 1) AS is_pending,
+       policy_number IN (SELECT policy_number FROM accepted_policies)
+         OR policy_number IN (SELECT policy_number FROM staged_policies WHERE processed_flag = 1) AS is_duplicate
+FROM (SELECT DISTINCT policy_number FROM n WHERE NOT is_blank)
+"""

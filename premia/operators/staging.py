@@ -76,3 +76,51 @@ def search_records(
         & hit
     ).select("id", "policy_number", "element_id", "created_at", "processed_flag", "error_msg")
     return sequence_numbers(rows, [F.col("created_at").desc(), F.col("id").desc()], "rank")
+
+
+# Reference SQL (DuckDB) of the staging reads, over tables registered under their names.
+PENDING_POLICIES_SQL = """
+SELECT id, policy_number, element_id, created_at,
+       row_number() OVER (ORDER BY created_at, id) AS position
+FROM staged_policies s
+WHERE processed_flag = 1
+  AND NOT EXISTS (SELECT 1 FROM accepted_policies a WHERE a.policy_number = s.policy_number)
+"""
+
+LATEST_PENDING_SQL = """
+WITH pending AS (
+  SELECT id, policy_number, element_id, created_at,
+         row_number() OVER (PARTITION BY policy_number ORDER BY created_at DESC, id DESC) AS newest
+  FROM staged_policies s
+  WHERE processed_flag = 1
+    AND NOT EXISTS (SELECT 1 FROM accepted_policies a WHERE a.policy_number = s.policy_number)
+)
+SELECT id, policy_number, element_id, created_at,
+       row_number() OVER (ORDER BY created_at, id) AS position
+FROM pending WHERE newest = 1
+"""
+
+CLEANUP_STAGING_SQL = """
+SELECT id, element_id, policy_number, created_at, processed_flag, processed_at, error_msg
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY created_at DESC, id DESC) AS newest
+  FROM staged_policies
+) WHERE newest = 1
+"""
+
+ALREADY_ACCEPTED_SQL = """
+SELECT DISTINCT s.policy_number,
+       EXISTS (SELECT 1 FROM accepted_policies a WHERE a.policy_number = s.policy_number) AS accepted
+FROM staged_policies s
+"""
+
+SEARCH_RECORDS_SQL = """
+SELECT id, policy_number, element_id, created_at, processed_flag, error_msg,
+       row_number() OVER (ORDER BY created_at DESC, id DESC) AS rank
+FROM staged_policies
+WHERE processed_flag IN (1, 3)
+  AND created_at >= TIMESTAMP '2026-11-01 00:00:00' AND created_at < TIMESTAMP '2026-12-01 00:00:00'
+  AND (coalesce(contains(lower(policy_number), 'grp'), false)
+       OR coalesce(contains(lower(element_id), 'grp'), false)
+       OR coalesce(contains(lower(error_msg), 'grp'), false))
+"""
