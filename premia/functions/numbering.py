@@ -9,8 +9,8 @@ Everything stays in built-in expressions, and the result does not depend on how
 input was partitioned.
 
 The partition count is given explicitly, so adaptive execution keeps the range
-partitions as planned and the counting pass sees the same partitions as the numbering
-pass.
+partitions as planned, and the partitioned frame is computed once (checkpointed) so the
+counting pass sees exactly the partitions the numbering pass sees.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from premia.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 BUCKET_ROWS = 1 << 16  # rows per bucket of a running sum
 
@@ -51,6 +53,10 @@ def sequence_numbers(
         .withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS))
         .withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid"), _ROW_BITS))
     )
+    # Range bounds come from sampling, and a second evaluation (the counting branch
+    # prunes columns, so its exchange is not reused) could sample different bounds.
+    # Computing the partitioned frame once makes counts and indexes agree.
+    ranged = materialize(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
