@@ -260,3 +260,48 @@ def commission_posting_amounts(amounts: DataFrame, rates_of_policy: DataFrame) -
         (F.col("tax_pct") * dec("0.01")).cast(FRACTION).alias("tax_fraction"),
         "is_taxable",
     )
+
+
+# Reference SQL (DuckDB) of the basis and day count, over tables registered under
+# their names, with the run date 2026-12-01.
+_PENDING_NUMBERS_SQL = """
+pending AS (
+  SELECT DISTINCT policy_number FROM staged_policies s
+  WHERE processed_flag = 1
+    AND NOT EXISTS (SELECT 1 FROM accepted_policies a WHERE a.policy_number = s.policy_number)
+), policy_row AS (
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY p.policy_number
+                                   ORDER BY p.policy_id NULLS LAST, p.issue_date, p.effective_date) AS rn
+    FROM policies p
+  ) WHERE rn = 1
+), ctx AS (SELECT r.* FROM policy_row r JOIN pending USING (policy_number))
+"""
+
+COMMISSION_DAYS_SQL = f"""
+WITH {_PENDING_NUMBERS_SQL}
+SELECT policy_number, effective_date,
+       CAST(floor(epoch(TIMESTAMP '2026-12-01 00:00:00' - effective_date) / 86400) AS INTEGER) AS days
+FROM ctx
+"""
+
+COMMISSION_BASIS_SQL = f"""
+WITH {_PENDING_NUMBERS_SQL},
+rows AS (
+  SELECT p.policy_number, i.installment_id, j.journal_id, l.cost_center_id, l.account_id, p.effective_date
+  FROM policies p
+  JOIN (SELECT DISTINCT policy_number FROM ctx) c USING (policy_number)
+  JOIN installments i ON i.policy_id = p.policy_id
+  CROSS JOIN LATERAL (SELECT unnest(i.journal_ids) AS journal_id) j
+  JOIN journal_lines l ON l.journal_id = j.journal_id
+  WHERE p.policy_id IS NOT NULL
+    AND (list_contains(i.share_roles, 1) OR list_contains(i.share_roles, 2))
+    AND j.journal_id IN (SELECT journal_id FROM journals)
+    AND l.serial = 2 AND l.is_deleted = 0 AND l.journal_type = 6
+)
+SELECT policy_number,
+       CAST(row_number() OVER (PARTITION BY policy_number
+                               ORDER BY installment_id, journal_id, effective_date, cost_center_id, account_id) AS INTEGER) AS basis_no,
+       installment_id, journal_id, cost_center_id, account_id, effective_date
+FROM rows
+"""

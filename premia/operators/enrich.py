@@ -247,3 +247,77 @@ def latest_credit_note_party(journals: DataFrame, invoices: DataFrame, cfg: Post
     return newest.select(
         F.col("_n").isNotNull().alias("has_note"), F.col("_n")["customer_id"].alias("note_party")
     )
+
+
+# Reference SQL (DuckDB) of the lookups, over tables registered under their names.
+# The policy row of a number is its row with the smallest policy id (NULL ids last).
+_PENDING_POLICY_ROWS_SQL = """
+pending AS (
+  SELECT DISTINCT policy_number FROM staged_policies s
+  WHERE processed_flag = 1
+    AND NOT EXISTS (SELECT 1 FROM accepted_policies a WHERE a.policy_number = s.policy_number)
+), policy_row AS (
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY p.policy_number
+                                   ORDER BY p.policy_id NULLS LAST, p.issue_date, p.effective_date) AS rn
+    FROM policies p
+  ) WHERE rn = 1
+), ctx AS (
+  SELECT r.* FROM policy_row r JOIN pending USING (policy_number)
+), policy_journal AS (
+  SELECT DISTINCT c.policy_number, unnest(i.journal_ids) AS journal_id
+  FROM ctx c JOIN installments i ON i.policy_id = c.policy_id
+)
+"""
+
+POLICY_LOOKUP_SQL = """
+WITH policy_row AS (
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY p.policy_number
+                                   ORDER BY p.policy_id NULLS LAST, p.issue_date, p.effective_date) AS rn
+    FROM policies p
+  ) WHERE rn = 1
+), numbers AS (SELECT DISTINCT policy_number FROM staged_policies),
+joined AS (
+  SELECT n.policy_number, r.policy_id, r.subject_ids,
+         coalesce(nullif(r.account_customer_id, 0), nullif(r.customer_id, 0)) AS cust,
+         coalesce(len(r.subject_ids) >= 1, false) AS found
+  FROM numbers n LEFT JOIN policy_row r USING (policy_number)
+)
+SELECT j.policy_number, j.found,
+       CASE WHEN found THEN policy_id END AS policy_id,
+       CASE WHEN found THEN list_min(subject_ids) END AS first_subject_id,
+       CASE WHEN found THEN cust END AS customer_id,
+       CASE WHEN found THEN pa.name END AS customer_name
+FROM joined j LEFT JOIN parties pa ON pa.party_id = j.cust
+"""
+
+LEDGER_LINK_SQL = f"""
+WITH {_PENDING_POLICY_ROWS_SQL},
+first_journal AS (
+  SELECT pj.policy_number, min(pj.journal_id) AS journal_id
+  FROM policy_journal pj JOIN journals j ON j.journal_id = pj.journal_id AND j.journal_type = 6
+  GROUP BY pj.policy_number
+), first_invoice AS (
+  SELECT * FROM (
+    SELECT journal_id, invoice_serial, line_serial,
+           row_number() OVER (PARTITION BY journal_id ORDER BY invoice_serial) AS rn
+    FROM invoices WHERE journal_type = 6
+  ) WHERE rn = 1
+)
+SELECT c.policy_number, f.journal_id, i.invoice_serial, i.line_serial AS invoice_line,
+       f.journal_id IS NOT NULL AND i.invoice_serial IS NOT NULL AS linked
+FROM ctx c LEFT JOIN first_journal f USING (policy_number) LEFT JOIN first_invoice i ON i.journal_id = f.journal_id
+"""
+
+COST_CENTER_SQL = f"""
+WITH {_PENDING_POLICY_ROWS_SQL},
+candidates AS (
+  SELECT pj.policy_number, l.journal_id, l.serial, l.cost_center_id,
+         row_number() OVER (PARTITION BY pj.policy_number ORDER BY l.journal_id, l.serial, l.cost_center_id) AS rn
+  FROM policy_journal pj JOIN journal_lines l ON l.journal_id = pj.journal_id
+  WHERE l.cost_center_id IS NOT NULL
+)
+SELECT c.policy_number, CAST(coalesce(k.cost_center_id, 0) AS BIGINT) AS cost_center_id
+FROM ctx c LEFT JOIN (SELECT * FROM candidates WHERE rn = 1) k USING (policy_number)
+"""
