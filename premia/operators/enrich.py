@@ -180,8 +180,11 @@ def ledger_link(context: DataFrame, installments: DataFrame, journals: DataFrame
     pj = policy_journals(context, installments)
     premium = journals.filter(F.col("journal_type") == cfg.premium_journal_type).select("journal_id")
     first_journal = pj.join(premium, "journal_id").groupBy("policy_number").agg(F.min("journal_id").alias("journal_id"))
+    candidates = invoices.filter(F.col("journal_type") == cfg.premium_journal_type).join(
+        first_journal.select("journal_id"), "journal_id", "left_semi"
+    )
     inv = first_per_key(
-        invoices.filter(F.col("journal_type") == cfg.premium_journal_type),
+        candidates,
         ["journal_id"],
         ["invoice_serial"],
         ["invoice_serial", "line_serial"],
@@ -205,7 +208,9 @@ def cost_center_lookup(context: DataFrame, installments: DataFrame, lines: DataF
     """Cost centre each policy posts commission to: the first non-NULL one on any line
     of its journals (smallest journal id, then serial), else 0."""
     pj = policy_journals(context, installments)
-    per_journal = journal_cost_centers(lines)
+    # Only lines of the batch's journals are aggregated, not the whole ledger.
+    wanted = lines.join(pj.select("journal_id").distinct(), "journal_id", "left_semi")
+    per_journal = journal_cost_centers(wanted)
     first = first_per_key(pj.join(per_journal, "journal_id"), ["policy_number"], ["journal_id", "serial"], ["cost_center_id"])
     return context.select("policy_number").join(first, "policy_number", "left").select(
         "policy_number", F.coalesce(F.col("cost_center_id"), F.lit(0)).cast("long").alias("cost_center_id")
@@ -216,7 +221,8 @@ def netting_invoice(link: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoice a receipt nets against: the linked invoice, else the highest invoice of
     the premium journal of any type, else none."""
     with_journal = link.filter(F.col("journal_id").isNotNull())
-    highest = invoices.groupBy("journal_id").agg(F.max("invoice_serial").alias("_highest"))
+    wanted = invoices.join(with_journal.select("journal_id").distinct(), "journal_id", "left_semi")
+    highest = wanted.groupBy("journal_id").agg(F.max("invoice_serial").alias("_highest"))
     out = with_journal.join(highest, "journal_id", "left")
     chosen = F.coalesce(F.col("invoice_serial"), F.col("_highest"))
     return out.select("policy_number", "journal_id", chosen.alias("netting_invoice"), chosen.isNotNull().alias("nets"))
@@ -224,8 +230,12 @@ def netting_invoice(link: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def receivable_without_agent(link: DataFrame, lines: DataFrame, cfg: PostingConfig) -> DataFrame:
     """Per linked journal: whether some receivable line has no agent (deleted or not)."""
-    flags = lines.groupBy("journal_id").agg(
-        F.bool_or((F.col("account_id") == cfg.receivable_account) & F.col("agent_id").isNull()).alias("null_agent_line")
+    receivable = lines.filter((F.col("account_id") == cfg.receivable_account) & F.col("agent_id").isNull())
+    flags = (
+        receivable.join(link.select("journal_id").distinct(), "journal_id", "left_semi")
+        .select("journal_id")
+        .distinct()
+        .withColumn("null_agent_line", F.lit(True))
     )
     return link.select("policy_number", "journal_id").join(flags, "journal_id", "left").select(
         "policy_number", F.coalesce(F.col("null_agent_line"), F.lit(False)).alias("null_agent_line")

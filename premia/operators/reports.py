@@ -130,15 +130,21 @@ def collection_with_lines(collections: DataFrame, parties: DataFrame) -> DataFra
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Journal lines with identical repeated rows counted once."""
-    return lines.dropDuplicates()
+def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The needed columns of journal lines, identical repeated rows counted once.
+
+    Repeated rows of one (journal, line serial) are whole copies, so deduplicating
+    the pruned columns (which include both keys) equals deduplicating whole rows, and
+    only those columns are read and shuffled.  The shuffle key includes the line
+    serial, so a journal with a very large number of lines spreads over many tasks.
+    """
+    return lines.select("journal_id", "serial", *[c for c in columns if c not in ("journal_id", "serial")]).distinct()
 
 
 def journal_balance_check(journals: DataFrame, lines: DataFrame) -> DataFrame:
     """Debits, credits and balance of every journal that has lines (deleted lines
     left out; NULL counts as not deleted)."""
-    live = distinct_lines(lines).filter(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1)
+    live = distinct_lines(lines, ["side", "amount", "is_deleted"]).filter(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1)
     zero = F.lit(0).cast(TOTAL)
     sums = live.groupBy("journal_id").agg(
         F.sum(F.when(F.col("side") == 1, F.col("amount"))).alias("_d"),
@@ -169,7 +175,7 @@ def policy_ledger_trace(
         .agg(F.count_distinct("installment_id").alias("installments"))
     )
     zero = F.lit(0).cast(TOTAL)
-    line_totals = distinct_lines(lines).groupBy("journal_id").agg(
+    line_totals = distinct_lines(lines, ["side", "amount"]).groupBy("journal_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.when(F.col("side") == 1, F.col("amount"))).alias("_d"),
         F.sum(F.when(F.col("side") == 2, F.col("amount"))).alias("_c"),
