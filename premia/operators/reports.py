@@ -205,8 +205,8 @@ def recent_successes(
     ``limit`` rows (a top-k list, so the limit is the feature)."""
     run = this_run.select(
         F.lit(0).alias("_grp"),
-        F.col("position").cast("long").alias("_o1"),
-        F.lit(0).cast("long").alias("_o2"),
+        F.col("position").cast("long").alias("_pos"),
+        F.lit(None).cast("timestamp_ntz").alias("_at"),
         "policy_number",
         "collection_id",
         F.col("collection_serial").alias("serial"),
@@ -214,17 +214,18 @@ def recent_successes(
     )
     earlier = collections.filter(F.col("status") == done_status).select(
         F.lit(1).alias("_grp"),
-        (-F.unix_micros(F.col("created_at").cast("timestamp"))).alias("_o1"),
-        (-F.col("collection_id")).alias("_o2"),
+        F.lit(None).cast("long").alias("_pos"),
+        F.col("created_at").alias("_at"),
         "policy_number",
         "collection_id",
         "serial",
         F.col("created_at").alias("processed_at"),
     )
     kept = run.unionByName(earlier).join(deleted.select("collection_id"), "collection_id", "left_anti")
-    top = kept.orderBy("_grp", "_o1", "_o2", "collection_id").limit(limit)
+    order = [F.col("_grp"), F.col("_pos").asc_nulls_last(), F.col("_at").desc_nulls_last(), F.col("collection_id").desc()]
+    top = kept.orderBy(*order).limit(limit)
     # The list holds at most ``limit`` rows, so one ordered window over it is bounded.
-    w = Window.orderBy("_grp", "_o1", "_o2", "collection_id")
+    w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "policy_number", "collection_id", "serial", "processed_at"
     )
