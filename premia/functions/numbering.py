@@ -71,6 +71,7 @@ def running_sums(
     *,
     bucket_rows: int = BUCKET_ROWS,
     num_partitions: int | None = None,
+    rank: str | None = None,
 ) -> DataFrame:
     """Add, for each ``weights`` entry, the sum of that weight over all rows strictly
     before the row in ``order`` (an exclusive prefix sum), plus the row's 1-based
@@ -80,8 +81,14 @@ def running_sums(
     and summed per bucket.  The bucket totals (one row per ``bucket_rows`` input rows)
     become running offsets; inside a bucket a window of at most ``bucket_rows`` rows
     finishes the sum.  No task ever holds more than one bucket.
+
+    ``rank`` names a column that already holds distinct positive ranks in ``order``
+    (gaps allowed, e.g. positions of a subset); the rows are then not ranked again.
     """
-    ranked = sequence_numbers(df, order, "_seq", num_partitions=num_partitions)
+    if rank is None:
+        ranked = sequence_numbers(df, order, "_seq", num_partitions=num_partitions)
+    else:
+        ranked = df.withColumn("_seq", F.col(rank).cast("long"))
     ranked = ranked.withColumn("_bucket", F.floor((F.col("_seq") - 1) / F.lit(bucket_rows)).cast("long"))
     for name, w in weights.items():
         ranked = ranked.withColumn(f"_w_{name}", w.cast("long"))

@@ -210,6 +210,7 @@ class PostingRun:
             base,
             ["position"],
             {"succ_before": F.lit(1), "cn_before": F.col("n_lines"), "obj_before": F.col("n_lines") + 1},
+            rank="position",
         )
         ctx = self.context.select(
             "policy_number", "policy_id", "customer_id", "premium", "currency", "payment_method", "rate", "payee",

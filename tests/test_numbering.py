@@ -37,3 +37,14 @@ def test_number_within_spread_matches_row_number(spark):
         for pos, r in enumerate(members, start=1):
             want[r[0]] = pos
     assert got == want
+
+
+def test_running_sums_over_existing_ranks_with_gaps(spark):
+    data = [(i, i * 3 + 1, i % 4) for i in range(50)]
+    df = spark.createDataFrame(data, "id long, pos long, w int").repartition(3)
+    got = {r["id"]: r["before"] for r in running_sums(df, ["pos"], {"before": F.col("w")}, bucket_rows=7, rank="pos").collect()}
+    want, acc = {}, 0
+    for i, _, w in sorted(data, key=lambda r: r[1]):
+        want[i] = acc
+        acc += w
+    assert got == want
