@@ -41,14 +41,15 @@ def policy_lookup(numbers: DataFrame, policies: DataFrame, parties: DataFrame) -
 
     A number whose policy row has no subject counts as not found.
     """
-    rows = policy_rows(policies).select(
+    wanted = numbers.select("policy_number").distinct()
+    rows = policy_rows(policies.join(wanted, "policy_number", "left_semi")).select(
         "policy_number",
         "policy_id",
         "subject_ids",
         policy_customer(F.col("account_customer_id"), F.col("customer_id")).alias("_customer"),
     )
     names = parties.select(F.col("party_id").alias("_customer"), F.col("name").alias("_name"))
-    joined = numbers.select("policy_number").distinct().join(rows, "policy_number", "left").join(names, "_customer", "left")
+    joined = wanted.join(rows, "policy_number", "left").join(names, "_customer", "left")
     found = F.coalesce(F.size("subject_ids") >= 1, F.lit(False))
     return joined.select(
         "policy_number",
@@ -124,8 +125,10 @@ def policy_context(
     ``customer_found``, the raw ``net_premium`` and ``effective_date`` are kept for
     validation and pricing.
     """
-    rows = policy_rows(policies)
-    joined = numbers.select("policy_number").distinct().join(rows, "policy_number")
+    wanted = numbers.select("policy_number").distinct()
+    # Only the batch's policy rows are reduced to one per number, not the register.
+    rows = policy_rows(policies.join(wanted, "policy_number", "left_semi"))
+    joined = wanted.join(rows, "policy_number")
     base = joined.select(
         "policy_number",
         "policy_id",

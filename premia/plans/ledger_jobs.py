@@ -80,7 +80,8 @@ def simple_collections(spark: SparkSession, base: str, cfg: PostingConfig | None
     pending = S.pending_policies(L["staged_policies"], L["accepted_policies"])
     firsts = pending.groupBy("policy_number").agg(F.min("position").alias("position"))
     looked = E.policy_lookup(firsts, L["policies"], L["parties"]).filter(F.col("found")).select("policy_number")
-    rows = E.policy_rows(L["policies"]).select("policy_number", "net_premium", "currency", "account_customer_id", "branch_id")
+    batch = L["policies"].join(firsts.select("policy_number"), "policy_number", "left_semi")
+    rows = E.policy_rows(batch).select("policy_number", "net_premium", "currency", "account_customer_id", "branch_id")
     cands = firsts.join(looked, "policy_number", "left_semi").join(rows, "policy_number").filter(F.col("net_premium").isNotNull())
     cands = cands.withColumn(
         "currency",
