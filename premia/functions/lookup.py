@@ -1,6 +1,6 @@
 """Lookups that reduce a table to one row per key before joining.
 
-Most reference lookups take "the first row" of a query that may return several.  We
+Most ledger lookups take "the first row" of a query that may return several.  We
 make that choice deterministic (lowest key wins) and compute it as an aggregate of a
 struct, so partial aggregation collapses hot keys on the map side instead of sending a
 whole hot group to one task, as a window would.

@@ -262,7 +262,7 @@ def commission_posting_amounts(amounts: DataFrame, rates_of_policy: DataFrame) -
     )
 
 
-# Reference SQL (DuckDB) of the basis and day count, over tables registered under
+# DuckDB SQL stating the results of the basis and day count, over tables registered under
 # their names, with the run date 2026-12-01.
 _PENDING_NUMBERS_SQL = """
 pending AS (

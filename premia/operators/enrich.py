@@ -262,7 +262,7 @@ def latest_credit_note_party(journals: DataFrame, invoices: DataFrame, cfg: Post
     )
 
 
-# Reference SQL (DuckDB) of the lookups, over tables registered under their names.
+# DuckDB SQL stating the results of the lookups, over tables registered under their names.
 # The policy row of a number is its row with the smallest policy id (NULL ids last).
 _PENDING_POLICY_ROWS_SQL = """
 pending AS (

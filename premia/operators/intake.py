@@ -253,7 +253,7 @@ def next_staging(
     )
 
 
-# Reference SQL (DuckDB) of the intake reads, over tables registered under their names.
+# DuckDB SQL stating the results of the intake reads, over tables registered under their names.
 # Edge white space is what Unicode calls white space: tabs, line breaks, spaces of
 # every width, no-break and ideographic spaces.
 _EDGE_SPACE_SQL = r"'^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$'"

@@ -263,7 +263,7 @@ def simple_collection_rows(found: DataFrame, offsets: DataFrame, as_of_ts, cfg)
     )
 
 
-# Reference SQL (DuckDB) of the reports, over tables registered under their names.
+# DuckDB SQL stating the results of the reports, over tables registered under their names.
 JOURNAL_BALANCE_SQL = """
 WITH live AS (
   SELECT DISTINCT * FROM journal_lines

@@ -78,7 +78,7 @@ def search_records(
     return sequence_numbers(rows, [F.col("created_at").desc(), F.col("id").desc()], "rank")
 
 
-# Reference SQL (DuckDB) of the staging reads, over tables registered under their names.
+# DuckDB SQL stating the results of the staging reads, over tables registered under their names.
 PENDING_POLICIES_SQL = """
 SELECT id, policy_number, element_id, created_at,
        row_number() OVER (ORDER BY created_at, id) AS position
