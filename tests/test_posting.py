@@ -122,3 +122,22 @@ def test_receipt_agent_inherits_newest_note_of_the_run(spark):
     run = make_run(spark, t)
     agents = {r["policy_number"]: r["receipt_agent_id"] for r in run.posted.collect()}
     assert agents == {"P-1": 500, "P-4": 500}
+
+
+def _reason(spark, tables):
+    return make_run(spark, tables).outcomes.collect()[0]["reason"]
+
+
+def test_remaining_rejection_reasons(spark):
+    t = basic_policy_tables()
+    t["policies"][0]["policy_id"] = 0
+    assert _reason(spark, t) == "POLICY_ID_MISSING"
+    t = basic_policy_tables()
+    t["policies"][0]["customer_id"] = 777
+    assert _reason(spark, t) == "CUSTOMER_NOT_FOUND"
+    t = basic_policy_tables(agent=888)
+    assert _reason(spark, t) == "AGENT_NOT_FOUND"
+    t = basic_policy_tables(premium=None)
+    assert _reason(spark, t) == "COMMISSION_INPUT_INVALID"
+    t = basic_policy_tables(effective=None)
+    assert _reason(spark, t) == "COMMISSION_INPUT_INVALID"
