@@ -144,14 +144,16 @@ def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
 def journal_balance_check(journals: DataFrame, lines: DataFrame) -> DataFrame:
     """Debits, credits and balance of every journal that has lines (deleted lines
     left out; NULL counts as not deleted)."""
-    live = distinct_lines(lines, ["side", "amount", "is_deleted"]).filter(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1)
+    # One aggregate over the deduplicated lines: deleted lines still name their journal
+    # but add nothing, so no second pass over the lines is needed for the journal list.
+    distinct = distinct_lines(lines, ["side", "amount", "is_deleted"])
+    live = F.coalesce(F.col("is_deleted"), F.lit(0)) != 1
     zero = F.lit(0).cast(TOTAL)
-    sums = live.groupBy("journal_id").agg(
-        F.sum(F.when(F.col("side") == 1, F.col("amount"))).alias("_d"),
-        F.sum(F.when(F.col("side") == 2, F.col("amount"))).alias("_c"),
+    sums = distinct.groupBy("journal_id").agg(
+        F.sum(F.when(live & (F.col("side") == 1), F.col("amount"))).alias("_d"),
+        F.sum(F.when(live & (F.col("side") == 2), F.col("amount"))).alias("_c"),
     )
-    ids = lines.select("journal_id").distinct()
-    out = ids.join(sums, "journal_id", "left").join(journals.select("journal_id", "journal_type", "segment_code"), "journal_id", "left")
+    out = sums.join(journals.select("journal_id", "journal_type", "segment_code"), "journal_id", "left")
     debit = F.coalesce(F.col("_d").cast(TOTAL), zero)
     credit = F.coalesce(F.col("_c").cast(TOTAL), zero)
     diff = (debit - credit).cast(TOTAL)
