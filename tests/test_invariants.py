@@ -58,3 +58,22 @@ def test_rerun_after_acceptance_finds_nothing_posted_pending(run, spark):
     again = PostingRun(run.ledger.replace(staged_policies=tables["staged_policies_next"], accepted_policies=accepted))
     posted = run.posted.select("policy_number")
     assert again.pending.join(posted, "policy_number", "left_semi").count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+
+    def outcome_rows():
+        r = PostingRun(Ledger.open(spark, base))
+        notes = r.notes.select("policy_number", "line_no", "journal_id", "invoice_serial", "segment_code", "comm_lc")
+        return sorted(map(tuple, r.outcomes.collect())), sorted(map(tuple, notes.collect()))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = outcome_rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        many = outcome_rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
