@@ -29,6 +29,13 @@ def stored_counter(journals: DataFrame, prefix: str, fiscal_year: int) -> Column
 
 def stored_counters(journals: DataFrame, cfg: PostingConfig) -> DataFrame:
     """One row: the credit-note and receipt counters of the run's fiscal year."""
+    yy = f"{cfg.fiscal_year % 100:02d}-"
+    # Only this year's run references can hold a counter; the prefix filter reaches the
+    # Parquet scan, where row-group statistics can skip the rest of the ledger.
+    journals = journals.filter(
+        F.col("segment_code").startswith(f"{cfg.credit_note_prefix}-{yy}")
+        | F.col("segment_code").startswith(f"{cfg.receipt_prefix}-{yy}")
+    ).select("segment_code")
     return journals.agg(
         stored_counter(journals, cfg.credit_note_prefix, cfg.fiscal_year).alias("cn_counter"),
         stored_counter(journals, cfg.receipt_prefix, cfg.fiscal_year).alias("rv_counter"),
