@@ -305,3 +305,58 @@ SELECT policy_number,
        installment_id, journal_id, cost_center_id, account_id, effective_date
 FROM rows
 """
+
+COMMISSION_QUOTE_SQL = f"""
+WITH {_PENDING_NUMBERS_SQL},
+dates AS (SELECT DATE '2026-12-01' AS payment_date UNION ALL SELECT DATE '2027-01-15'),
+req AS (
+  SELECT c.policy_number, d.payment_date, c.net_premium,
+         (list_filter(c.shares, lambda s: s.role_type = 3))[1].customer_id AS agent_id,
+         CAST(floor(epoch(CAST(d.payment_date AS TIMESTAMP) - c.effective_date) / 86400) AS INTEGER) AS days
+  FROM ctx c CROSS JOIN dates d
+),
+basis AS ({COMMISSION_BASIS_SQL}),
+matched AS (
+  SELECT DISTINCT b.policy_number, r.payment_date, b.basis_no, b.account_id, r.days, r.agent_id, r.net_premium,
+         CASE WHEN ru.agent_id IS NULL THEN 'GENERIC' ELSE 'AGENT' END AS kind,
+         ru.comm_type, ru.from_day, ru.to_day, ru.percentage, ru.is_taxable
+  FROM basis b JOIN req r USING (policy_number)
+  JOIN commission_rules ru
+    ON ru.cost_center_id = b.cost_center_id AND ru.account_id = b.account_id
+   AND ru.from_day <= r.days AND r.days <= ru.to_day
+   AND (ru.agent_id IS NULL OR ru.agent_id = r.agent_id)
+  WHERE ru.comm_type IN (1, 2, 6)
+),
+kept AS (
+  SELECT * FROM matched m
+  WHERE kind = 'AGENT' OR NOT EXISTS (
+    SELECT 1 FROM matched a
+    WHERE a.policy_number = m.policy_number AND a.payment_date = m.payment_date
+      AND a.basis_no = m.basis_no AND a.comm_type = m.comm_type AND a.kind = 'AGENT')
+),
+tax_list AS (
+  SELECT party_id, unnest(taxes) AS t, generate_subscripts(taxes, 1) AS pos FROM parties
+),
+tax AS (
+  SELECT party_id, account_id, percentage FROM (
+    SELECT party_id, t.account_id AS account_id, t.percentage AS percentage,
+           row_number() OVER (PARTITION BY party_id, t.account_id ORDER BY pos) AS rn
+    FROM tax_list
+  ) WHERE rn = 1
+),
+priced AS (
+  SELECT k.*, CASE WHEN k.is_taxable = 1 THEN 1 ELSE 0 END AS taxable,
+         CAST(CASE WHEN k.is_taxable = 1 THEN coalesce(t.percentage, 0) ELSE 0 END AS DECIMAL(7,4)) AS tax_pct,
+         CASE k.comm_type WHEN 1 THEN 1 WHEN 2 THEN 2 ELSE 3 END AS type_order
+  FROM kept k LEFT JOIN tax t ON t.party_id = k.agent_id AND t.account_id = k.account_id
+)
+SELECT policy_number, payment_date,
+       CAST(row_number() OVER (PARTITION BY policy_number, payment_date
+            ORDER BY type_order, basis_no, from_day, percentage NULLS FIRST, to_day, taxable) AS INTEGER) AS line_no,
+       comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct, days,
+       CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10)) AS amount,
+       CASE WHEN taxable = 1
+            THEN CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage * (tax_pct + 100) AS DECIMAL(38,6)) * 0.0001 AS DECIMAL(38,10))
+            ELSE CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10)) END AS gross
+FROM priced
+"""
