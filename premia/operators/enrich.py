@@ -334,3 +334,39 @@ candidates AS (
 SELECT c.policy_number, CAST(coalesce(k.cost_center_id, 0) AS BIGINT) AS cost_center_id
 FROM ctx c LEFT JOIN (SELECT * FROM candidates WHERE rn = 1) k USING (policy_number)
 """
+
+POLICY_PARTIES_SQL = f"""
+WITH {_PENDING_POLICY_ROWS_SQL},
+base AS (
+  SELECT policy_number, coalesce(nullif(account_customer_id, 0), nullif(customer_id, 0)) AS customer_id, branch_id,
+         (list_filter(shares, lambda s: s.role_type = 3))[1].customer_id AS agent_id
+  FROM ctx
+)
+SELECT b.policy_number, b.customer_id,
+       CASE WHEN c.party_id IS NOT NULL THEN c.name ELSE 'Unknown' END AS payee,
+       CAST(CASE WHEN b.branch_id BETWEEN 1201 AND 1260 THEN b.branch_id ELSE 1241 END AS BIGINT) AS branch_id,
+       b.agent_id,
+       b.agent_id IS NULL OR b.agent_id = 0 OR a.party_id IS NOT NULL AS agent_found
+FROM base b LEFT JOIN parties c ON c.party_id = b.customer_id LEFT JOIN parties a ON a.party_id = b.agent_id
+"""
+
+EXCHANGE_RATE_SQL = f"""
+WITH {_PENDING_POLICY_ROWS_SQL},
+currencies AS (
+  SELECT DISTINCT CASE WHEN currency IS NULL OR currency = '' THEN 'EGP' ELSE currency END AS currency FROM ctx
+), day AS (
+  SELECT currency, min(rate) AS rate FROM exchange_rates
+  WHERE rate_date = DATE '2026-12-01' AND rate IS NOT NULL GROUP BY currency
+)
+SELECT c.currency, CAST(coalesce(d.rate, 1) AS DECIMAL(12,6)) AS rate, d.rate IS NOT NULL AS has_rate
+FROM currencies c LEFT JOIN day d USING (currency)
+"""
+
+NETTING_INVOICE_SQL = f"""
+WITH link AS ({LEDGER_LINK_SQL}),
+highest AS (SELECT journal_id, max(invoice_serial) AS hi FROM invoices GROUP BY journal_id)
+SELECT l.policy_number, l.journal_id, coalesce(l.invoice_serial, h.hi) AS netting_invoice,
+       coalesce(l.invoice_serial, h.hi) IS NOT NULL AS nets
+FROM link l LEFT JOIN highest h USING (journal_id)
+WHERE l.journal_id IS NOT NULL
+"""
