@@ -315,3 +315,83 @@ SELECT policy_number,
          OR policy_number IN (SELECT policy_number FROM staged_policies WHERE processed_flag = 1) AS is_duplicate
 FROM (SELECT DISTINCT policy_number FROM n WHERE NOT is_blank)
 """
+
+_JUDGED_SQL = f"""
+n AS ({NORMALIZE_UPLOAD_SQL}),
+files AS (
+  SELECT source_file, ext,
+         CASE WHEN ext IS NULL OR ext NOT IN ('csv', 'xlsx', 'xls') THEN 'WRONG_EXTENSION'
+              WHEN ext = 'xls' THEN 'UNREADABLE' ELSE 'OK' END AS verdict
+  FROM (SELECT DISTINCT source_file,
+               CASE WHEN source_file LIKE '%.%' THEN lower(regexp_extract(source_file, '[^.]*$')) END AS ext
+        FROM upload_rows)
+),
+judged AS (
+  SELECT n.*, f.ext, f.verdict,
+         CASE WHEN n.is_blank THEN 'BLANK'
+              WHEN n.policy_number IN (SELECT policy_number FROM accepted_policies) THEN 'ALREADY_ACCEPTED' END AS reason
+  FROM n JOIN files f USING (source_file)
+),
+win AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY uploaded_at DESC, source_file DESC, row_no DESC) AS rn
+    FROM judged WHERE verdict = 'OK' AND reason IS NULL
+  ) WHERE rn = 1
+),
+dupw AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY uploaded_at DESC, source_file DESC, row_no DESC) AS rn
+    FROM judged WHERE verdict = 'OK' AND reason = 'ALREADY_ACCEPTED' AND ext = 'xlsx'
+  ) WHERE rn = 1
+),
+mx AS (SELECT coalesce(max(id), 0) AS m FROM staged_policies)
+"""
+
+UPLOAD_ROW_ERRORS_SQL = f"""
+WITH {_JUDGED_SQL}
+SELECT source_file, row_no AS sheet_row, policy_number, reason, 'row ' || row_no || ': ' || reason AS message
+FROM judged WHERE verdict = 'OK' AND reason IS NOT NULL
+"""
+
+STAGE_POLICIES_SQL = f"""
+WITH {_JUDGED_SQL}
+SELECT id, element_id, policy_number, created_at, processed_flag, processed_at, error_msg
+FROM staged_policies s WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.policy_number = s.policy_number)
+UNION ALL
+SELECT mx.m + row_number() OVER (ORDER BY uploaded_at, source_file, row_no), element_id, policy_number,
+       uploaded_at, 1, CAST(NULL AS TIMESTAMP), CAST(NULL AS VARCHAR)
+FROM win, mx
+"""
+
+MARK_STAGED_DUPLICATES_SQL = f"""
+WITH {_JUDGED_SQL}
+SELECT s.id, d.element_id, s.policy_number, s.created_at, 3 AS processed_flag, d.uploaded_at AS processed_at,
+       '{DUPLICATE_MESSAGE}' AS error_msg
+FROM staged_policies s JOIN dupw d USING (policy_number)
+UNION ALL
+SELECT mx.m + row_number() OVER (ORDER BY uploaded_at, source_file, row_no), element_id, policy_number,
+       uploaded_at, 3, uploaded_at, '{DUPLICATE_MESSAGE}'
+FROM dupw, mx WHERE policy_number NOT IN (SELECT policy_number FROM staged_policies)
+"""
+
+UPLOAD_INTAKE_SQL = f"""
+WITH {_JUDGED_SQL},
+fresh AS (
+  SELECT *, 'NEW' AS kind FROM win
+  UNION ALL
+  SELECT *, 'DUP' AS kind FROM dupw WHERE policy_number NOT IN (SELECT policy_number FROM staged_policies)
+)
+SELECT id, element_id, policy_number, created_at, processed_flag, processed_at, error_msg
+FROM staged_policies s
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.policy_number = s.policy_number)
+  AND NOT EXISTS (SELECT 1 FROM dupw d WHERE d.policy_number = s.policy_number)
+UNION ALL
+SELECT s.id, d.element_id, s.policy_number, s.created_at, 3, d.uploaded_at, '{DUPLICATE_MESSAGE}'
+FROM staged_policies s JOIN dupw d USING (policy_number)
+UNION ALL
+SELECT mx.m + row_number() OVER (ORDER BY uploaded_at, source_file, row_no), element_id, policy_number, uploaded_at,
+       CASE WHEN kind = 'NEW' THEN 1 ELSE 3 END,
+       CASE WHEN kind = 'NEW' THEN NULL ELSE uploaded_at END,
+       CASE WHEN kind = 'NEW' THEN NULL ELSE '{DUPLICATE_MESSAGE}' END
+FROM fresh, mx
+"""
