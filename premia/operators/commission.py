@@ -306,9 +306,14 @@ SELECT policy_number,
 FROM rows
 """
 
-COMMISSION_QUOTE_SQL = f"""
-WITH {_PENDING_NUMBERS_SQL},
-dates AS (SELECT DATE '2026-12-01' AS payment_date UNION ALL SELECT DATE '2027-01-15'),
+
+
+def _priced_lines_sql(payment_dates: tuple[str, ...]) -> str:
+    """CTEs down to ``lines``: every priced line per policy and payment date."""
+    dates = " UNION ALL ".join(f"SELECT DATE '{d}' AS payment_date" for d in payment_dates)
+    return f"""
+{_PENDING_NUMBERS_SQL},
+dates AS ({dates}),
 req AS (
   SELECT c.policy_number, d.payment_date, c.net_premium,
          (list_filter(c.shares, lambda s: s.role_type = 3))[1].customer_id AS agent_id,
@@ -325,14 +330,13 @@ matched AS (
     ON ru.cost_center_id = b.cost_center_id AND ru.account_id = b.account_id
    AND ru.from_day <= r.days AND r.days <= ru.to_day
    AND (ru.agent_id IS NULL OR ru.agent_id = r.agent_id)
-  WHERE ru.comm_type IN (1, 2, 6)
 ),
 kept AS (
   SELECT * FROM matched m
-  WHERE kind = 'AGENT' OR NOT EXISTS (
+  WHERE comm_type IN (1, 2, 6) AND (kind = 'AGENT' OR NOT EXISTS (
     SELECT 1 FROM matched a
     WHERE a.policy_number = m.policy_number AND a.payment_date = m.payment_date
-      AND a.basis_no = m.basis_no AND a.comm_type = m.comm_type AND a.kind = 'AGENT')
+      AND a.basis_no = m.basis_no AND a.comm_type = m.comm_type AND a.kind = 'AGENT'))
 ),
 tax_list AS (
   SELECT party_id, unnest(taxes) AS t, generate_subscripts(taxes, 1) AS pos FROM parties
@@ -349,14 +353,46 @@ priced AS (
          CAST(CASE WHEN k.is_taxable = 1 THEN coalesce(t.percentage, 0) ELSE 0 END AS DECIMAL(7,4)) AS tax_pct,
          CASE k.comm_type WHEN 1 THEN 1 WHEN 2 THEN 2 ELSE 3 END AS type_order
   FROM kept k LEFT JOIN tax t ON t.party_id = k.agent_id AND t.account_id = k.account_id
+),
+lines AS (
+  SELECT *,
+         CAST(row_number() OVER (PARTITION BY policy_number, payment_date
+              ORDER BY type_order, basis_no, from_day, percentage NULLS FIRST, to_day, taxable) AS INTEGER) AS line_no,
+         CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10)) AS amount,
+         CASE WHEN taxable = 1
+              THEN CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage * (tax_pct + 100) AS DECIMAL(38,6)) * 0.0001
+                        AS DECIMAL(38,10))
+              ELSE CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10))
+         END AS gross
+  FROM priced
 )
-SELECT policy_number, payment_date,
-       CAST(row_number() OVER (PARTITION BY policy_number, payment_date
-            ORDER BY type_order, basis_no, from_day, percentage NULLS FIRST, to_day, taxable) AS INTEGER) AS line_no,
-       comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct, days,
-       CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10)) AS amount,
-       CASE WHEN taxable = 1
-            THEN CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage * (tax_pct + 100) AS DECIMAL(38,6)) * 0.0001 AS DECIMAL(38,10))
-            ELSE CAST(CAST(CAST(net_premium AS DECIMAL(38,5)) * percentage AS DECIMAL(38,8)) * 0.01 AS DECIMAL(38,10)) END AS gross
-FROM priced
+"""
+
+
+COMMISSION_QUOTE_SQL = f"""
+WITH {_priced_lines_sql(("2026-12-01", "2027-01-15"))}
+SELECT policy_number, payment_date, line_no, comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct,
+       days, amount, gross
+FROM lines
+"""
+
+COMMISSION_RULE_MATCH_SQL = f"""
+WITH {_priced_lines_sql(("2026-12-01",))}
+SELECT policy_number, basis_no, kind, comm_type, from_day, to_day, percentage, is_taxable FROM matched
+"""
+
+COMMISSION_RULE_FALLBACK_SQL = f"""
+WITH {_priced_lines_sql(("2026-12-01",))}
+SELECT policy_number, basis_no, kind, comm_type, from_day, to_day, percentage, is_taxable FROM kept
+"""
+
+COMMISSION_RATES_SQL = f"""
+WITH {_priced_lines_sql(("2026-12-01",))}
+SELECT policy_number, line_no, basis_no, comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct FROM lines
+"""
+
+COMMISSION_AMOUNTS_SQL = f"""
+WITH {_priced_lines_sql(("2026-12-01",))}
+SELECT policy_number, line_no, comm_type, percentage, taxable AS is_taxable, tax_pct, net_premium AS premium, amount, gross
+FROM lines
 """
