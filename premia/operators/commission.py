@@ -308,7 +308,7 @@ FROM rows
 
 
 
-def _priced_lines_sql(payment_dates: tuple[str, ...]) -> str:
+def priced_lines_sql(payment_dates: tuple[str, ...]) -> str:
     """CTEs down to ``lines``: every priced line per policy and payment date."""
     dates = " UNION ALL ".join(f"SELECT DATE '{d}' AS payment_date" for d in payment_dates)
     return f"""
@@ -370,29 +370,29 @@ lines AS (
 
 
 COMMISSION_QUOTE_SQL = f"""
-WITH {_priced_lines_sql(("2026-12-01", "2027-01-15"))}
+WITH {priced_lines_sql(("2026-12-01", "2027-01-15"))}
 SELECT policy_number, payment_date, line_no, comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct,
        days, amount, gross
 FROM lines
 """
 
 COMMISSION_RULE_MATCH_SQL = f"""
-WITH {_priced_lines_sql(("2026-12-01",))}
+WITH {priced_lines_sql(("2026-12-01",))}
 SELECT policy_number, basis_no, kind, comm_type, from_day, to_day, percentage, is_taxable FROM matched
 """
 
 COMMISSION_RULE_FALLBACK_SQL = f"""
-WITH {_priced_lines_sql(("2026-12-01",))}
+WITH {priced_lines_sql(("2026-12-01",))}
 SELECT policy_number, basis_no, kind, comm_type, from_day, to_day, percentage, is_taxable FROM kept
 """
 
 COMMISSION_RATES_SQL = f"""
-WITH {_priced_lines_sql(("2026-12-01",))}
+WITH {priced_lines_sql(("2026-12-01",))}
 SELECT policy_number, line_no, basis_no, comm_type, from_day, to_day, percentage, taxable AS is_taxable, tax_pct FROM lines
 """
 
 COMMISSION_AMOUNTS_SQL = f"""
-WITH {_priced_lines_sql(("2026-12-01",))}
+WITH {priced_lines_sql(("2026-12-01",))}
 SELECT policy_number, line_no, comm_type, percentage, taxable AS is_taxable, tax_pct, net_premium AS premium, amount, gross
 FROM lines
 """

@@ -67,3 +67,55 @@ def judge_rows(pending: DataFrame, reasons: DataFrame) -> DataFrame:
     status = F.when(passed & first, F.lit("SUCCESS")).otherwise(F.lit("ERROR"))
     reason = F.when(first, F.col("reason")).otherwise(F.coalesce(F.col("reason"), F.lit("ALREADY_PROCESSED")))
     return rows.select("id", "policy_number", "position", status.alias("status"), reason.alias("reason"))
+
+
+def _validate_sql() -> str:
+    from premia.operators.commission import priced_lines_sql
+    from premia.operators.enrich import LEDGER_LINK_SQL
+    from premia.operators.staging import PENDING_POLICIES_SQL
+
+    return f"""
+WITH {priced_lines_sql(("2026-12-01",))},
+link AS ({LEDGER_LINK_SQL}),
+pend AS (SELECT id, policy_number, position FROM ({PENDING_POLICIES_SQL})),
+firsts AS (SELECT policy_number, min(position) AS first_pos FROM pend GROUP BY policy_number),
+facts AS (
+  SELECT f.policy_number, c.policy_number IS NOT NULL AS has_policy, c.policy_id,
+         coalesce(nullif(c.account_customer_id, 0), nullif(c.customer_id, 0)) AS cust,
+         (list_filter(c.shares, lambda s: s.role_type = 3))[1].customer_id AS agent_id,
+         l.linked, l.journal_id
+  FROM firsts f LEFT JOIN ctx c USING (policy_number) LEFT JOIN link l USING (policy_number)
+),
+null_agent AS (SELECT DISTINCT journal_id FROM journal_lines WHERE account_id = 4430 AND agent_id IS NULL),
+judged AS (
+  SELECT fa.*,
+         coalesce(fa.journal_id IN (SELECT journal_id FROM null_agent), false) AS null_agent_line,
+         EXISTS (SELECT 1 FROM basis b WHERE b.policy_number = fa.policy_number AND b.effective_date IS NULL) AS bad_eff,
+         EXISTS (SELECT 1 FROM lines x WHERE x.policy_number = fa.policy_number
+                 AND (x.percentage IS NULL OR x.net_premium IS NULL)) AS bad_rate,
+         EXISTS (SELECT 1 FROM lines x WHERE x.policy_number = fa.policy_number AND x.amount IS NOT NULL) AS has_amount
+  FROM facts fa
+),
+reasons AS (
+  SELECT policy_number, CASE
+    WHEN NOT has_policy THEN 'POLICY_NOT_FOUND'
+    WHEN policy_id IS NULL OR policy_id = 0 THEN 'POLICY_ID_MISSING'
+    WHEN cust IS NULL THEN 'CUSTOMER_ID_MISSING'
+    WHEN cust NOT IN (SELECT party_id FROM parties) THEN 'CUSTOMER_NOT_FOUND'
+    WHEN NOT (agent_id IS NULL OR agent_id = 0 OR agent_id IN (SELECT party_id FROM parties)) THEN 'AGENT_NOT_FOUND'
+    WHEN NOT coalesce(linked, false) THEN 'LEDGER_LINK_MISSING'
+    WHEN NOT null_agent_line AND (bad_eff OR bad_rate) THEN 'COMMISSION_INPUT_INVALID'
+    WHEN NOT null_agent_line AND has_amount AND (agent_id IS NULL OR agent_id = 0) THEN 'COMMISSION_AGENT_MISSING'
+  END AS reason
+  FROM judged
+)
+SELECT p.id, p.policy_number, p.position,
+       CASE WHEN p.position = f.first_pos AND r.reason IS NULL THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+       CASE WHEN p.position = f.first_pos THEN r.reason ELSE coalesce(r.reason, 'ALREADY_PROCESSED') END AS reason
+FROM pend p JOIN firsts f USING (policy_number) LEFT JOIN reasons r USING (policy_number)
+"""
+
+
+# DuckDB SQL stating the outcome of every pending row, over tables registered under
+# their names, with the run date 2026-12-01.
+VALIDATE_POLICIES_SQL = _validate_sql()
