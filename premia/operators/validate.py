@@ -69,13 +69,15 @@ def judge_rows(pending: DataFrame, reasons: DataFrame) -> DataFrame:
     return rows.select("id", "policy_number", "position", status.alias("status"), reason.alias("reason"))
 
 
-def _validate_sql() -> str:
+def _validation_ctes() -> str:
+    """CTEs down to ``reasons`` (per number: ``pre_reason`` up to the ledger link, and
+    ``reason``) and ``outcomes`` (per pending row)."""
     from premia.operators.commission import priced_lines_sql
     from premia.operators.enrich import LEDGER_LINK_SQL
     from premia.operators.staging import PENDING_POLICIES_SQL
 
     return f"""
-WITH {priced_lines_sql(("2026-12-01",))},
+{priced_lines_sql(("2026-12-01",))},
 link AS ({LEDGER_LINK_SQL}),
 pend AS (SELECT id, policy_number, position FROM ({PENDING_POLICIES_SQL})),
 firsts AS (SELECT policy_number, min(position) AS first_pos FROM pend GROUP BY policy_number),
@@ -93,29 +95,82 @@ judged AS (
          EXISTS (SELECT 1 FROM basis b WHERE b.policy_number = fa.policy_number AND b.effective_date IS NULL) AS bad_eff,
          EXISTS (SELECT 1 FROM lines x WHERE x.policy_number = fa.policy_number
                  AND (x.percentage IS NULL OR x.net_premium IS NULL)) AS bad_rate,
+         EXISTS (SELECT 1 FROM lines x WHERE x.policy_number = fa.policy_number) AS has_rule,
          EXISTS (SELECT 1 FROM lines x WHERE x.policy_number = fa.policy_number AND x.amount IS NOT NULL) AS has_amount
   FROM facts fa
 ),
-reasons AS (
-  SELECT policy_number, CASE
+pre AS (
+  SELECT *, CASE
     WHEN NOT has_policy THEN 'POLICY_NOT_FOUND'
     WHEN policy_id IS NULL OR policy_id = 0 THEN 'POLICY_ID_MISSING'
     WHEN cust IS NULL THEN 'CUSTOMER_ID_MISSING'
     WHEN cust NOT IN (SELECT party_id FROM parties) THEN 'CUSTOMER_NOT_FOUND'
     WHEN NOT (agent_id IS NULL OR agent_id = 0 OR agent_id IN (SELECT party_id FROM parties)) THEN 'AGENT_NOT_FOUND'
     WHEN NOT coalesce(linked, false) THEN 'LEDGER_LINK_MISSING'
+  END AS pre_reason
+  FROM judged
+),
+reasons AS (
+  SELECT *, CASE
+    WHEN pre_reason IS NOT NULL THEN pre_reason
     WHEN NOT null_agent_line AND (bad_eff OR bad_rate) THEN 'COMMISSION_INPUT_INVALID'
     WHEN NOT null_agent_line AND has_amount AND (agent_id IS NULL OR agent_id = 0) THEN 'COMMISSION_AGENT_MISSING'
   END AS reason
-  FROM judged
+  FROM pre
+),
+outcomes AS (
+  SELECT p.id, p.policy_number, p.position,
+         CASE WHEN p.position = f.first_pos AND r.reason IS NULL THEN 'SUCCESS' ELSE 'ERROR' END AS status,
+         CASE WHEN p.position = f.first_pos THEN r.reason ELSE coalesce(r.reason, 'ALREADY_PROCESSED') END AS reason
+  FROM pend p JOIN firsts f USING (policy_number) LEFT JOIN reasons r USING (policy_number)
 )
-SELECT p.id, p.policy_number, p.position,
-       CASE WHEN p.position = f.first_pos AND r.reason IS NULL THEN 'SUCCESS' ELSE 'ERROR' END AS status,
-       CASE WHEN p.position = f.first_pos THEN r.reason ELSE coalesce(r.reason, 'ALREADY_PROCESSED') END AS reason
-FROM pend p JOIN firsts f USING (policy_number) LEFT JOIN reasons r USING (policy_number)
 """
 
 
 # DuckDB SQL stating the outcome of every pending row, over tables registered under
 # their names, with the run date 2026-12-01.
-VALIDATE_POLICIES_SQL = _validate_sql()
+VALIDATE_POLICIES_SQL = f"""
+WITH {_validation_ctes()}
+SELECT id, policy_number, position, status, reason FROM outcomes
+"""
+
+# The same outcomes with the collection id and serial of each success, continuing from
+# the current largest ones in position order.
+POST_PENDING_POLICIES_SQL = f"""
+WITH {_validation_ctes()},
+mx AS (SELECT coalesce(max(collection_id), 0) AS mid, coalesce(max(serial), 0) AS mser FROM collections),
+ranked AS (
+  SELECT id, row_number() OVER (ORDER BY position) AS k FROM outcomes WHERE status = 'SUCCESS'
+)
+SELECT o.id, o.policy_number, o.position, o.status, o.reason,
+       CASE WHEN r.k IS NOT NULL THEN mx.mid + r.k END AS collection_id,
+       CASE WHEN r.k IS NOT NULL THEN mx.mser + r.k END AS collection_serial
+FROM outcomes o LEFT JOIN ranked r USING (id) CROSS JOIN mx
+"""
+
+# Posting amounts of lines of policies that pass the ledger checks and earn commission.
+COMMISSION_POSTING_AMOUNTS_SQL = f"""
+WITH {_validation_ctes()},
+rates AS (
+  SELECT currency, min(rate) AS rate FROM exchange_rates
+  WHERE rate_date = DATE '2026-12-01' AND rate IS NOT NULL GROUP BY currency
+),
+policy_rate AS (
+  SELECT c.policy_number, CAST(coalesce(r.rate, 1) AS DECIMAL(12,6)) AS rate
+  FROM ctx c LEFT JOIN rates r
+    ON r.currency = CASE WHEN c.currency IS NULL OR c.currency = '' THEN 'EGP' ELSE c.currency END
+),
+ok AS (SELECT policy_number FROM pre WHERE pre_reason IS NULL AND has_rule AND NOT null_agent_line),
+posting AS (
+  SELECT l.*, CAST(round(l.amount, 5) AS DECIMAL(18,5)) AS comm, pr.rate
+  FROM lines l JOIN ok USING (policy_number) JOIN policy_rate pr USING (policy_number)
+  WHERE l.amount IS NOT NULL
+)
+SELECT policy_number, line_no, comm_type, comm,
+       CAST(round(comm * rate, 5) AS DECIMAL(18,5)) AS comm_lc,
+       CAST(CASE WHEN taxable = 1 THEN round(gross - comm, 5) ELSE 0 END AS DECIMAL(18,5)) AS tax,
+       CAST(percentage * 0.01 AS DECIMAL(9,6)) AS pct_fraction,
+       CAST(tax_pct * 0.01 AS DECIMAL(9,6)) AS tax_fraction,
+       taxable AS is_taxable
+FROM posting
+"""
