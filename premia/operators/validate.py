@@ -174,3 +174,66 @@ SELECT policy_number, line_no, comm_type, comm,
        taxable AS is_taxable
 FROM posting
 """
+
+
+def _ids_ctes() -> str:
+    """Validation CTEs plus ``objects``: every journal and invoice a run creates, with
+    its policy, position, seq and offset, and ``succ`` with collection numbers."""
+    return f"""
+{_validation_ctes()},
+ok AS (SELECT policy_number FROM pre WHERE pre_reason IS NULL AND has_rule AND NOT null_agent_line),
+posting AS (
+  SELECT l.policy_number, l.line_no FROM lines l JOIN ok USING (policy_number) WHERE l.amount IS NOT NULL
+),
+n_lines AS (SELECT policy_number, count(*) AS n FROM posting GROUP BY policy_number),
+succ AS (
+  SELECT o.policy_number, o.position, coalesce(nl.n, 0) AS n,
+         row_number() OVER (ORDER BY o.position) AS k,
+         coalesce(sum(coalesce(nl.n, 0) + 1) OVER (ORDER BY o.position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS obj_before
+  FROM outcomes o LEFT JOIN n_lines nl USING (policy_number) WHERE o.status = 'SUCCESS'
+),
+objects AS (
+  SELECT s.policy_number, s.position, p.line_no AS seq, s.obj_before + p.line_no AS step, 7 AS journal_type
+  FROM succ s JOIN posting p USING (policy_number)
+  UNION ALL
+  SELECT policy_number, position, n + 1, obj_before + n + 1, 2 FROM succ
+),
+mx AS (
+  SELECT (SELECT coalesce(max(collection_id), 0) FROM collections) AS mcid,
+         (SELECT coalesce(max(serial), 0) FROM collections) AS mser,
+         (SELECT coalesce(max(journal_id), 0) FROM journals) AS mj,
+         (SELECT coalesce(max(invoice_serial), 0) FROM invoices) AS minv
+)
+"""
+
+
+# Every id a run hands out: collections, then journals and invoices per policy in
+# position order (credit notes by line, then the receipt).
+ASSIGN_COLLECTION_IDS_SQL = f"""
+WITH {_ids_ctes()}
+SELECT 'COLLECTION' AS kind, policy_number, CAST(NULL AS INTEGER) AS seq, mcid + k AS new_id, mser + k AS serial
+FROM succ, mx
+UNION ALL
+SELECT 'JOURNAL', policy_number, CAST(seq AS INTEGER), mj + step, CAST(NULL AS BIGINT) FROM objects, mx
+UNION ALL
+SELECT 'INVOICE', policy_number, CAST(seq AS INTEGER), minv + step, CAST(NULL AS BIGINT) FROM objects, mx
+"""
+
+# Journal numbers: the stored counter of the type for 2026 plus the journal's rank
+# among the run's journals of that type.
+JOURNAL_NUMBERS_SQL = f"""
+WITH {_ids_ctes()},
+counters AS (
+  SELECT
+    coalesce(max(CASE WHEN starts_with(segment_code, 'CN-COL-01-26-')
+                      THEN TRY_CAST(split_part(segment_code, '-', -1) AS BIGINT) END), 0) AS cn,
+    coalesce(max(CASE WHEN starts_with(segment_code, 'RV-RCT-01-26-')
+                      THEN TRY_CAST(split_part(segment_code, '-', -1) AS BIGINT) END), 0) AS rv
+  FROM journals
+)
+SELECT mj + step AS journal_id, journal_type, 2026 AS fiscal_year,
+       CASE WHEN journal_type = 7 THEN cn ELSE rv END
+         + row_number() OVER (PARTITION BY journal_type ORDER BY position, seq) AS journal_no
+FROM objects, mx, counters
+"""
