@@ -237,3 +237,24 @@ SELECT mj + step AS journal_id, journal_type, 2026 AS fiscal_year,
          + row_number() OVER (PARTITION BY journal_type ORDER BY position, seq) AS journal_no
 FROM objects, mx, counters
 """
+
+# The agent named on each receipt: the party of the newest credit-note invoice at that
+# moment (this run's notes of earlier or the same policies, else the ledger's), else
+# the policy's customer.
+RECEIPT_AGENT_SQL = f"""
+WITH {_ids_ctes()},
+issuers AS (
+  SELECT s.policy_number, s.position, f.agent_id FROM succ s JOIN facts f USING (policy_number) WHERE s.n > 0
+),
+ledger_note AS (
+  SELECT i.customer_id FROM journals j JOIN invoices i ON i.journal_id = j.journal_id
+  WHERE j.source = 'COL' AND contains(j.segment_code, 'CN-COL-01')
+  ORDER BY j.journal_id DESC, i.invoice_serial DESC LIMIT 1
+)
+SELECT s.policy_number,
+       CASE WHEN EXISTS (SELECT 1 FROM issuers x WHERE x.position <= s.position)
+            THEN (SELECT x.agent_id FROM issuers x WHERE x.position <= s.position ORDER BY x.position DESC LIMIT 1)
+            WHEN EXISTS (SELECT 1 FROM ledger_note) THEN (SELECT customer_id FROM ledger_note)
+            ELSE f.cust END AS agent_id
+FROM succ s JOIN facts f USING (policy_number)
+"""
