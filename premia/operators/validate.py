@@ -258,3 +258,51 @@ SELECT s.policy_number,
             ELSE f.cust END AS agent_id
 FROM succ s JOIN facts f USING (policy_number)
 """
+
+
+def _credit_note_sql() -> str:
+    from premia.operators.enrich import COST_CENTER_SQL
+
+    return f"""
+WITH {_ids_ctes()},
+day_rates AS (
+  SELECT currency, min(rate) AS rate FROM exchange_rates
+  WHERE rate_date = DATE '2026-12-01' AND rate IS NOT NULL GROUP BY currency
+),
+policy_rate AS (
+  SELECT c.policy_number, CAST(coalesce(r.rate, 1) AS DECIMAL(12,6)) AS rate
+  FROM ctx c LEFT JOIN day_rates r
+    ON r.currency = CASE WHEN c.currency IS NULL OR c.currency = '' THEN 'EGP' ELSE c.currency END
+),
+amounts AS (
+  SELECT l.policy_number, l.line_no, l.comm_type,
+         CAST(round(CAST(round(l.amount, 5) AS DECIMAL(18,5)) * pr.rate, 5) AS DECIMAL(18,5)) AS comm_lc,
+         CAST(CASE WHEN l.taxable = 1 THEN round(l.gross - CAST(round(l.amount, 5) AS DECIMAL(18,5)), 5) ELSE 0 END
+              AS DECIMAL(18,5)) AS tax
+  FROM lines l JOIN ok USING (policy_number) JOIN policy_rate pr USING (policy_number)
+  WHERE l.amount IS NOT NULL
+),
+cc AS ({COST_CENTER_SQL}),
+notes AS (
+  SELECT a.*, mx.mj + s.obj_before + a.line_no AS journal_id, f.agent_id, c.cost_center_id
+  FROM amounts a JOIN succ s USING (policy_number) JOIN facts f USING (policy_number)
+  JOIN cc c USING (policy_number) CROSS JOIN mx
+),
+cn_lines AS (
+  SELECT journal_id, 1 AS serial, 2 AS side, 4508 AS account_id, CAST(round(comm_lc - tax, 5) AS DECIMAL(18,5)) AS amount,
+         CAST(NULL AS BIGINT) AS cost_center_id, agent_id, policy_number FROM notes
+  UNION ALL
+  SELECT journal_id, 2, 2, 4522, tax, cost_center_id, agent_id, policy_number FROM notes WHERE tax > 0
+  UNION ALL
+  SELECT journal_id, 3, 1, CASE comm_type WHEN 1 THEN 4617 WHEN 2 THEN 4618 ELSE 4616 END, comm_lc, cost_center_id,
+         agent_id, policy_number FROM notes
+)
+SELECT journal_id, CAST(serial AS INTEGER) AS serial, CAST(side AS INTEGER) AS side, CAST(account_id AS BIGINT) AS account_id,
+       amount, amount AS amount_lc, 'EGP' AS currency, CAST(1 AS DECIMAL(12,6)) AS rate, cost_center_id,
+       agent_id AS customer_id, agent_id, 7 AS journal_type, 0 AS is_deleted, policy_number
+FROM cn_lines
+"""
+
+
+# The lines of every credit note a run posts.
+CREDIT_NOTE_LINES_SQL = _credit_note_sql()
