@@ -306,3 +306,17 @@ FROM cn_lines
 
 # The lines of every credit note a run posts.
 CREDIT_NOTE_LINES_SQL = _credit_note_sql()
+
+# One collection header per posted policy, in its final state after netting.
+COLLECTION_HEADERS_SQL = f"""
+WITH {_ids_ctes()}
+SELECT mx.mcid + s.k AS collection_id, mx.mser + s.k AS serial, s.policy_number, f.cust AS customer_id,
+       CAST(CASE WHEN c.branch_id BETWEEN 1201 AND 1260 THEN c.branch_id ELSE 1241 END AS BIGINT) AS branch_id,
+       CAST(1923 AS BIGINT) AS cashier_id, 1 AS col_type, 'COL' AS source,
+       CAST(coalesce(round(c.net_premium, 5), 0) AS DECIMAL(18,5)) AS total_debit,
+       CAST(0 AS DECIMAL(18,5)) AS total_credit,
+       5 AS status, TIMESTAMP '2026-12-01 10:00:00' AS status_date, TIMESTAMP '2026-12-01 10:00:00' AS created_at,
+       CASE WHEN s.n > 0 THEN 1 ELSE 0 END AS calc_flag,
+       mx.mj + s.obj_before + s.n + 1 AS receipt_journal_id
+FROM succ s JOIN facts f USING (policy_number) JOIN ctx c USING (policy_number) CROSS JOIN mx
+"""
