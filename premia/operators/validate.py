@@ -320,3 +320,51 @@ SELECT mx.mcid + s.k AS collection_id, mx.mser + s.k AS serial, s.policy_number,
        mx.mj + s.obj_before + s.n + 1 AS receipt_journal_id
 FROM succ s JOIN facts f USING (policy_number) JOIN ctx c USING (policy_number) CROSS JOIN mx
 """
+
+# Records whose dues a run settles: each posted policy's netted invoice and every
+# premium journal its installments name.
+SETTLE_DUES_SQL = f"""
+WITH {_ids_ctes()}
+SELECT DISTINCT 'INVOICE' AS kind, l.invoice_serial AS record_id
+FROM succ s JOIN link l USING (policy_number)
+UNION
+SELECT DISTINCT 'JOURNAL', j.journal_id
+FROM succ s JOIN ctx c USING (policy_number) JOIN installments i ON i.policy_id = c.policy_id
+CROSS JOIN LATERAL (SELECT unnest(i.journal_ids) AS journal_id) u
+JOIN journals j ON j.journal_id = u.journal_id AND j.journal_type = 6
+"""
+
+# Four history rows per new collection: created, two intermediate states, netted.
+STATUS_HISTORY_SQL = f"""
+WITH {_ids_ctes()}
+SELECT mx.mcid + s.k AS collection_id, CAST(h.step AS INTEGER) AS step, CAST(h.status AS INTEGER) AS status,
+       TIMESTAMP '2026-12-01 10:00:00' AS created_at
+FROM succ s CROSS JOIN mx CROSS JOIN (VALUES (1, 1), (2, 2), (3, 3), (4, 5)) h(step, status)
+"""
+
+# Journal counters per type for 2026, advanced by the journals the run posts.
+ADVANCE_JOURNAL_COUNTERS_SQL = f"""
+WITH {_ids_ctes()},
+counters AS (
+  SELECT
+    coalesce(max(CASE WHEN starts_with(segment_code, 'CN-COL-01-26-')
+                      THEN TRY_CAST(split_part(segment_code, '-', -1) AS BIGINT) END), 0) AS cn,
+    coalesce(max(CASE WHEN starts_with(segment_code, 'RV-RCT-01-26-')
+                      THEN TRY_CAST(split_part(segment_code, '-', -1) AS BIGINT) END), 0) AS rv
+  FROM journals
+),
+posted AS (SELECT journal_type, count(*) AS n FROM objects GROUP BY journal_type)
+SELECT CAST(p.journal_type AS INTEGER) AS journal_type, 2026 AS fiscal_year,
+       CASE WHEN p.journal_type = 7 THEN cn ELSE rv END AS old_counter, p.n AS posted,
+       CASE WHEN p.journal_type = 7 THEN cn ELSE rv END + p.n AS new_counter
+FROM posted p CROSS JOIN counters
+"""
+
+# Outcome counts of a posting run.
+PROCESS_SUMMARY_SQL = f"""
+WITH {_validation_ctes()}
+SELECT count(*) AS total_count, count(*) FILTER (WHERE status = 'SUCCESS') AS success_count,
+       count(*) FILTER (WHERE status = 'ERROR') AS error_count,
+       count(*) FILTER (WHERE status = 'DUPLICATE') AS duplicate_count
+FROM outcomes
+"""
