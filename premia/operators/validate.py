@@ -368,3 +368,26 @@ SELECT count(*) AS total_count, count(*) FILTER (WHERE status = 'SUCCESS') AS su
        count(*) FILTER (WHERE status = 'DUPLICATE') AS duplicate_count
 FROM outcomes
 """
+
+# Each receipt netted against its premium debit note for the full premium.
+NETTINGS_SQL = f"""
+WITH {_ids_ctes()}
+SELECT mx.mcid + s.k AS collection_id, l.journal_id AS premium_journal_id, 1 AS premium_line,
+       mx.mj + s.obj_before + s.n + 1 AS receipt_journal_id, 2 AS receipt_line, l.invoice_serial,
+       CAST(coalesce(round(c.net_premium, 5), 0) AS DECIMAL(18,5)) AS amount,
+       CAST(coalesce(round(c.net_premium, 5), 0) AS DECIMAL(18,5)) AS amount2,
+       CAST(coalesce(round(c.net_premium, 5), 0) AS DECIMAL(18,5)) AS amount_lc,
+       TIMESTAMP '2026-12-01 10:00:00' AS netting_date
+FROM succ s JOIN link l USING (policy_number) JOIN ctx c USING (policy_number) CROSS JOIN mx
+"""
+
+# Accepted rows added for the posted policies, ids continuing in processing order.
+ACCEPT_POLICIES_SQL = f"""
+WITH {_ids_ctes()},
+macc AS (SELECT coalesce(max(id), 0) AS m FROM accepted_policies)
+SELECT macc.m + s.k AS id, s.policy_number, st.element_id,
+       TIMESTAMP '2026-12-01 10:00:00' AS created_at, 1 AS processed_flag, TIMESTAMP '2026-12-01 10:00:00' AS processed_at,
+       mx.mcid + s.k AS collection_id, mx.mser + s.k AS collection_serial
+FROM succ s JOIN pend p ON p.policy_number = s.policy_number AND p.position = s.position
+JOIN staged_policies st ON st.id = p.id CROSS JOIN mx CROSS JOIN macc
+"""
