@@ -391,3 +391,21 @@ SELECT macc.m + s.k AS id, s.policy_number, st.element_id,
 FROM succ s JOIN pend p ON p.policy_number = s.policy_number AND p.position = s.position
 JOIN staged_policies st ON st.id = p.id CROSS JOIN mx CROSS JOIN macc
 """
+
+# One posted receipt journal per new collection for the unconverted premium.
+RECEIPT_HEADERS_SQL = f"""
+WITH {_ids_ctes()},
+counters AS (
+  SELECT coalesce(max(CASE WHEN starts_with(segment_code, 'RV-RCT-01-26-')
+                           THEN TRY_CAST(split_part(segment_code, '-', -1) AS BIGINT) END), 0) AS rv
+  FROM journals
+)
+SELECT mx.mj + s.obj_before + s.n + 1 AS journal_id, 2 AS journal_type,
+       'RV-RCT-01-26-12-' || CASE WHEN counters.rv + s.k >= 1000000 THEN CAST(counters.rv + s.k AS VARCHAR)
+                                  ELSE lpad(CAST(counters.rv + s.k AS VARCHAR), 6, '0') END AS segment_code,
+       'RCT' AS source, TIMESTAMP '2026-12-01 10:00:00' AS journal_date, 2026 AS fiscal_year, 12 AS month,
+       CAST(coalesce(round(c.net_premium, 5), 0) AS DECIMAL(18,5)) AS total,
+       CAST(CASE WHEN c.branch_id BETWEEN 1201 AND 1260 THEN c.branch_id ELSE 1241 END AS BIGINT) AS branch_id,
+       CAST(1904 AS BIGINT) AS cashier_id, 1 AS is_posted, s.policy_number
+FROM succ s JOIN ctx c USING (policy_number) CROSS JOIN mx CROSS JOIN counters
+"""
