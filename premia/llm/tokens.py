@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 _KEPT: dict[tuple[str, str], object] = {}
 
 
@@ -48,6 +49,15 @@ def ranks(path: str, end: bytes = b"") -> tuple[dict[bytes, int], dict[str, int]
     return found, special
 
 
+def latin(text: str) -> bool:
+    """Whether all characters are below U+0100; much faster than a pattern."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class ByteEncoder:
     """Byte-level BPE that keeps every byte of a text."""
 
@@ -69,8 +79,8 @@ class WordEncoder(dict):
     word is encoded once while it stays in this dict.
     """
 
-    ODD = re.compile("[\x1c-\x1f]|<\\|")  # read otherwise by str.split(), or special tokens
-    NEW = re.compile("[^\0-ԯ -⁯]")  # characters on whose class the libraries may differ
+    SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split() alone
+    NEW = re.compile("[^\0-\u052f\u2000-\u206f]")  # characters on which the libraries may differ
 
     def __init__(self, path: str):
         super().__init__()
@@ -83,14 +93,28 @@ class WordEncoder(dict):
             self.clear()
         if self.NEW.search(word):
             ids = self.library.encode(word, add_special_tokens=False).ids
+        elif word.isalpha():
+            ids = self.piece(word)
+        elif word[:-1].isalpha():  # a word and its punctuation
+            ids = None
+            packed = self[word[:-1]] + self[word[-1]]
         else:
-            parts = WORD_PATTERN.findall(word.replace("Σ", "σ").lower())
-            ids = [i for part in parts for i in self.coder.encode_single_piece(part.encode() + b"\xff")]
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+            ids = [i for part in WORD_PATTERN.findall(word) for i in self.piece(part)]
+        if ids is not None:
+            packed = array("I", ids).tobytes()
+        self[word] = packed
         return packed
 
+    def piece(self, part: str) -> list[int]:
+        return self.coder.encode_single_piece(part.encode() + b"\xff")
+
     def packed(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if self.ODD.search(text):
+        if "<|" in text or any(c in text for c in self.SEPARATORS):  # special tokens, or rare separators
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, unicodedata.normalize("NFC", text).split()))
+        text = unicodedata.normalize("NFC", text)
+        if latin(text) or not self.NEW.search(text):
+            return b"".join(map(self.__getitem__, text.replace("\u03a3", "\u03c3").lower().split()))
+        # Lower case of new letters is left to the library.
+        words = (w if self.NEW.search(w) else w.replace("\u03a3", "\u03c3").lower() for w in text.split())
+        return b"".join(map(self.__getitem__, words))
