@@ -154,7 +154,9 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     """``doc_id``, ``start``, ``run``: places at which a repeated stretch starts."""
     parsed = phrases(docs, length, gram)
     grams = parsed.groupBy("gram").agg(F.count("*").alias("held"), (F.min("around") < F.max("around")).alias("mixed"))
-    again = materialize(parsed.join(grams.filter("held > 1").select("gram", "mixed"), "gram"))
+    # A table of its own, so that the join can split very common triggers over tasks.
+    shared = materialize(grams.filter("held > 1").select("gram", "mixed"))
+    again = materialize(parsed.join(shared, "gram"))
     classes = again.groupBy("gram", "around").agg(
         F.count("*").alias("held"), F.first("mixed").alias("mixed"), F.min(F.struct("doc_id", "start", "run", "at")).alias("one")
     )
