@@ -122,7 +122,11 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.3, pairs
 def train(measured: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = TRAIN_ROWS) -> Model:
     """Fit on the labelled rows, or on ``most_rows`` of them picked by a hash of their id."""
     named = labels.filter(F.col(label).isNotNull()).select(F.col("doc_id").alias("_of"), F.col(label).cast("double").alias("_label"))
-    rows = measured.join(named, F.col("doc_id") == F.col("_of")).orderBy(F.xxhash64("_of"), "_of").limit(most_rows).select("features", "_label").collect()
+    # Only about as many rows as are wanted leave their tasks, however many have a label.
+    share = min(1.0, 1.2 * most_rows / max(1, named.count()))
+    picked = named.filter(F.pmod(F.xxhash64("_of"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    joined = measured.join(picked, F.col("doc_id") == F.col("_of"))
+    rows = joined.orderBy(F.xxhash64("_of"), "_of").limit(most_rows).select("features", "_label").collect()
     return fit(np.array([r[0] for r in rows], float).reshape(-1, len(FEATURES)), np.array([r[1] for r in rows], float))
 
 
