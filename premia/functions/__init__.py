@@ -2,7 +2,7 @@
 
 from premia.functions.text import clean_text, is_blank_policy, file_extension, nullif_blank
 from premia.functions.money import r5, to_money, exact_decimal
-from premia.functions.lookup import first_per_key, last_per_key, sized_broadcast, exists_flag
+from premia.functions.lookup import first_per_key, last_per_key, exists_flag
 from premia.functions.numbering import sequence_numbers, number_within, number_within_spread, running_sums
 
 __all__ = [
@@ -15,7 +15,6 @@ __all__ = [
     "exact_decimal",
     "first_per_key",
     "last_per_key",
-    "sized_broadcast",
     "exists_flag",
     "sequence_numbers",
     "number_within",

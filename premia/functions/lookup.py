@@ -38,16 +38,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return _pick(df, keys, order, values, F.max)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Returns the frame (hinted or not) and whether it was hinted, so the caller can pick
-    another join strategy for a large side.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df), True) if small else (df, False)
-
-
 def exists_flag(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add boolean ``name``: whether ``other`` has a row with the same ``on`` values."""
     keys = other.select(*on).distinct().withColumn("_hit", F.lit(True))

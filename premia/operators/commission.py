@@ -19,15 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
-from premia.functions import first_per_key, number_within, r5, sized_broadcast
+from premia.functions import first_per_key, number_within, r5
 from premia.functions.money import dec
 from premia.schemas import EXACT, FRACTION, MONEY, PCT
 
-# A rule table up to this many rows is broadcast to every task; a larger one is joined
-# on (cost centre, account, day bin) instead.
-RULE_BROADCAST_ROWS = 200_000
-DAY_BIN = 64
-
 RULE_COLUMNS = ["comm_type", "from_day", "to_day", "percentage", "is_taxable"]
 
 
@@ -98,27 +93,10 @@ def _band_join(basis: DataFrame, rules: DataFrame) -> DataFrame:
     """Basis rows joined to rules of their cost centre and account whose inclusive day
     band holds the row's days, agent rules of the row's agent and generic rules."""
     r = _rules_with_kind(rules)
-    r, small = sized_broadcast(r, RULE_BROADCAST_ROWS)
     agent_ok = F.col("_rule_agent").isNull() | (F.col("_rule_agent") == F.col("agent_id"))
     in_band = (F.col("from_day") <= F.col("days")) & (F.col("days") <= F.col("to_day"))
-    if small:
-        cond = [
-            F.col("cost_center_id") == F.col("_cc"),
-            F.col("account_id") == F.col("_acct"),
-        ]
-        return basis.join(r, cond).filter(in_band & agent_ok)
-    # Large rule table: explode each rule over the day bins its band covers and join on
-    # (cost centre, account, bin), so both sides shuffle on a selective key.
-    lo = F.floor(F.col("from_day") / DAY_BIN).cast("long")
-    hi = F.floor(F.col("to_day") / DAY_BIN).cast("long")
-    binned = r.filter(F.col("from_day") <= F.col("to_day")).withColumn("_bin", F.explode(F.sequence(lo, hi)))
-    b = basis.withColumn("_bin", F.floor(F.col("days") / DAY_BIN).cast("long"))
-    cond = [
-        F.col("cost_center_id") == F.col("_cc"),
-        F.col("account_id") == F.col("_acct"),
-        b["_bin"] == binned["_bin"],
-    ]
-    return b.join(binned, cond).drop(b["_bin"]).drop(binned["_bin"]).filter(in_band & agent_ok)
+    same_line = (F.col("cost_center_id") == F.col("_cc")) & (F.col("account_id") == F.col("_acct"))
+    return basis.join(r, same_line).filter(in_band & agent_ok)
 
 
 def commission_rule_match(basis: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -88,15 +88,16 @@ def export_report_csv(report: DataFrame, day_text: str, path: str) -> str:
     """Write one day's report as a single UTF-8 CSV file with a header, in rank order.
 
     A day's report is what one user downloads, so it is written by one task; the rows
-    are sorted before they are gathered.  Returns the folder written.
+    are sorted in that task.  Returns the folder written.
     """
-    rows = export_rows(report, day_text).orderBy("rank").drop("rank")
+    rows = export_rows(report, day_text).repartition(1).sortWithinPartitions("rank").drop("rank")
     (
-        rows.coalesce(1)
-        .write.mode("errorifexists")
+        rows.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("quoteAll", False)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -105,7 +106,7 @@ def export_report_csv(report: DataFrame, day_text: str, path: str) -> str:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An exported report read back as text columns."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_HEADER])
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
 
 
 def collection_with_lines(collections: DataFrame, parties: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from premia.operators import numbering as N
 from premia.operators import posting as P
 from premia.operators.staging import STAGING_COLUMNS
 from premia.plans.posting_run import PostingRun
+from premia.session import checkpoint_dir
 
 COMMIT_MARKER = "_commit"
 
@@ -28,6 +29,21 @@ class SegmentCodeConflict(RuntimeError):
     """A new journal reference already exists in the ledger; nothing was written."""
 
 
+def new_folder(spark: SparkSession, what: str) -> str:
+    """A fresh folder under the session's shared checkpoint folder, else under the
+    warehouse folder."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{what}/{uuid.uuid4().hex}"
+
+
+def save_tables(spark: SparkSession, what: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the next version of tables to a fresh folder and read them back."""
+    folder = new_folder(spark, what)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in tables}
+
+
 def run_tables(run: PostingRun) -> dict[str, DataFrame]:
     """Every table a run writes: appended rows per ledger table, and the next staging
     and accepted snapshots."""
@@ -58,16 +74,22 @@ def run_tables(run: PostingRun) -> dict[str, DataFrame]:
         "transaction_log": P.transaction_log(posted, notes, cfg),
         "journal_counters": counters,
         "settled_records": settled,
+        "invoices_next": M.settle_invoices(run.ledger["invoices"], settled),
+        "journals_next": M.settle_journals(run.ledger["journals"], settled),
+        "outcomes": run.outcomes,
         "accepted_policies_added": accepted_new,
         "staged_policies_next": next_staging,
     }
 
 
 def _committed(spark: SparkSession, run_dir: str) -> DataFrame | None:
+    """The summary in the run's marker; a marker whose writing was stopped has no rows."""
+    reader = spark.read.schema("table string, rows long, path string").option("recursiveFileLookup", "true")
     try:
-        return spark.read.json(f"{run_dir}/{COMMIT_MARKER}")
+        done = reader.json(f"{run_dir}/{COMMIT_MARKER}")
     except AnalysisException:
         return None
+    return None if done.isEmpty() else done
 
 
 def check_references(run: PostingRun) -> None:
@@ -101,10 +123,19 @@ def write_posting_batch(run: PostingRun, out_dir: str, run_id: str) -> DataFrame
         [T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("path", T.StringType())]
     )
     summary = spark.createDataFrame(written, schema)
-    summary.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{COMMIT_MARKER}")
+    summary.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{COMMIT_MARKER}/{uuid.uuid4().hex}")
     return summary
 
 
+def post(run: PostingRun, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write and commit every table of the run, and return its committed outcomes."""
+    spark = run.ledger.spark
+    out_dir = out_dir or new_folder(spark, "posting-batches")
+    run_id = run_id or f"posting-{run.cfg.run_date}"
+    write_posting_batch(run, out_dir, run_id)
+    return committed_table(spark, out_dir, run_id, "outcomes")
+
+
 def committed_table(spark: SparkSession, out_dir: str, run_id: str, table: str) -> DataFrame:
     """Read one table of a committed run."""
     done = _committed(spark, f"{out_dir.rstrip('/')}/{run_id}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
 from premia.operators import intake as I
+from premia.plans import batch as B
 from premia.plans.jobs import RUN_AS_OF, STAGING_DDL, OUTCOME_DDL, shape
 from premia.plans.posting_run import PostingRun
 from premia.session import materialize
@@ -82,9 +83,12 @@ def mark_staged_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upload_intake(spark: SparkSession, base: str) -> DataFrame:
-    """The next staging table after staging every uploaded file."""
+    """The next staging table after staging every uploaded file; a summary of each file is
+    written beside it."""
     L, _, classified, verdicts = _uploads(spark, base)
-    return shape(I.next_staging(classified, verdicts, L["staged_policies"]), STAGING_DDL)
+    staging = shape(I.next_staging(classified, verdicts, L["staged_policies"]), STAGING_DDL)
+    summaries = I.upload_job_summary(classified, verdicts)
+    return B.save_tables(spark, "intake", {"staged_policies": staging, "job_summaries": summaries})["staged_policies"]
 
 
 def intake_then_post(spark: SparkSession, base: str, cfg: PostingConfig | None = None) -> DataFrame:
@@ -93,4 +97,4 @@ def intake_then_post(spark: SparkSession, base: str, cfg: PostingConfig | None =
     L, _, classified, verdicts = _uploads(spark, base)
     staged = materialize(shape(I.next_staging(classified, verdicts, L["staged_policies"]), STAGING_DDL))
     run = PostingRun(L.replace(staged_policies=staged), cfg or PostingConfig(as_of=RUN_AS_OF))
-    return shape(run.outcomes, OUTCOME_DDL)
+    return shape(B.post(run), OUTCOME_DDL)

@@ -20,6 +20,7 @@ from premia.operators import enrich as E
 from premia.operators import numbering as N
 from premia.operators import posting as P
 from premia.operators import staging as S
+from premia.plans import batch as B
 from premia.plans.posting_run import KEYS, PostingRun
 from premia.sources.tables import Ledger
 
@@ -217,7 +218,8 @@ OUTCOME_DDL = (
 
 
 def post_pending_policies(spark: SparkSession, base: str) -> DataFrame:
-    return shape(run_for(spark, base).outcomes, OUTCOME_DDL)
+    """Post every pending policy: all tables of the run are written and committed."""
+    return shape(B.post(run_for(spark, base)), OUTCOME_DDL)
 
 
 def process_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,34 +18,34 @@ from premia.operators import staging as S
 from premia.plans import batch as B
 from premia.plans.jobs import RUN_AS_OF, STAGING_DDL, run_for, shape
 from premia.plans.posting_run import PostingRun
-from premia.session import checkpoint_dir, materialize
-from premia.sources.tables import Ledger, read_table
+from premia.session import materialize
+from premia.sources.tables import Ledger, read_table, table_path
 
 NOVEMBER = tuple(date(2026, 11, 1) + timedelta(days=i) for i in range(30))
 DASHBOARD_DAYS = NOVEMBER + (date(2026, 12, 25),)
 EXPORT_DAY = "2026-11-15"
 
 
-def _scratch(spark: SparkSession, what: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder, else under the
-    warehouse folder."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{what}/{uuid.uuid4().hex}"
-
-
 # ------------------------------------------------------------------ posting side
 def settle_dues(spark: SparkSession, base: str) -> DataFrame:
+    """The records a run settles; the next invoices and journals tables, in which they owe
+    nothing, are written."""
     run = run_for(spark, base)
-    out = M.settled_records(run.posted, run.ledger["installments"], run.ledger["journals"], run.cfg)
-    return shape(out, "kind string, record_id bigint")
+    L = run.ledger
+    settled = materialize(M.settled_records(run.posted, L["installments"], L["journals"], run.cfg))
+    tables = {"invoices": M.settle_invoices(L["invoices"], settled), "journals": M.settle_journals(L["journals"], settled)}
+    B.save_tables(spark, "settled", tables)
+    return shape(settled, "kind string, record_id bigint")
 
 
 def discard_failed_collections(spark: SparkSession, base: str) -> DataFrame:
-    """Per rejected policy number: rows it left in the run's collection tables (always
+    """Per rejected policy number that no other staging row posted: rows it left in the run's collection tables (always
     0, since validation precedes numbering) and whether it is still pending."""
     run = run_for(spark, base)
     tables = B.run_tables(run)
+    posted = run.outcomes.filter(F.col("status") == "SUCCESS").select("policy_number")
     failed = run.outcomes.filter(F.col("status") == "ERROR").groupBy("policy_number").agg(F.first("reason").alias("reason"))
+    failed = failed.join(posted, "policy_number", "left_anti")
     coll = tables["collections"].select("collection_id", "policy_number")
     rows = None
     for name in ("collection_details", "collection_payments", "collection_summary", "collection_history",
@@ -69,7 +68,7 @@ def discard_failed_collections(spark: SparkSession, base: str) -> DataFrame:
 def write_posting_batch(spark: SparkSession, base: str, out_dir: str | None = None, run_id: str = "posting-2026-12-01") -> DataFrame:
     """Post the pending set and write every table of the run under one run id."""
     run = run_for(spark, base)
-    target = out_dir or _scratch(spark, "posting-batches")
+    target = out_dir or B.new_folder(spark, "posting-batches")
     return shape(B.write_posting_batch(run, target, run_id), "table string, rows bigint, path string")
 
 
@@ -94,7 +93,8 @@ def simple_collections(spark: SparkSession, base: str, cfg: PostingConfig | None
         F.coalesce(F.max("collection_id"), F.lit(0)).cast("long").alias("max_collection_id"),
         F.coalesce(F.max("serial"), F.lit(0)).cast("long").alias("max_collection_serial"),
     )
-    out = R.simple_collection_rows(numbered, offsets, ts_literal(cfg.as_of), cfg)
+    out = materialize(R.simple_collection_rows(numbered, offsets, ts_literal(cfg.as_of), cfg))
+    B.save_tables(spark, "short-path", {"accepted_policies": L["accepted_policies"].unionByName(short_path_accepted(out), allowMissingColumns=True)})
     return shape(
         out,
         "collection_id bigint, serial bigint, policy_number string, customer_id bigint, branch_id bigint, cashier_id bigint, "
@@ -104,6 +104,20 @@ def simple_collections(spark: SparkSession, base: str, cfg: PostingConfig | None
     )
 
 
+def short_path_accepted(collections: DataFrame) -> DataFrame:
+    """Accepted rows of the short path: one per collection, under the collection's id."""
+    return collections.select(
+        F.col("collection_id").alias("id"),
+        F.col("collection_id").cast("string").alias("element_id"),
+        "policy_number",
+        "created_at",
+        F.lit(2).alias("processed_flag"),
+        F.col("created_at").alias("processed_at"),
+        "collection_id",
+        F.col("serial").alias("collection_serial"),
+    )
+
+
 def reprocess_policies(spark: SparkSession, base: str, names: DataFrame, cfg: PostingConfig | None = None) -> DataFrame:
     """Post the named policy numbers in policy-number order, staged or not; a name
     already accepted is ALREADY_PROCESSED.  One outcome per distinct name."""
@@ -119,7 +133,7 @@ def reprocess_policies(spark: SparkSession, base: str, names: DataFrame, cfg: Po
         F.coalesce(F.col("pre_accepted"), F.lit(False)).alias("pre_accepted"),
     )
     run = PostingRun(L, cfg or PostingConfig(as_of=RUN_AS_OF), requests=req)
-    return shape(run.outcomes, "policy_number string, status string, reason string, collection_id bigint, collection_serial bigint")
+    return shape(B.post(run), "policy_number string, status string, reason string, collection_id bigint, collection_serial bigint")
 
 
 def refresh_upload_report(spark: SparkSession, base: str, cfg: PostingConfig | None = None) -> DataFrame:
@@ -135,7 +149,7 @@ def refresh_upload_report(spark: SparkSession, base: str, cfg: PostingConfig | N
     )
     out = report.join(outcomes, "policy_number", "left")
     hit = F.col("_st").isNotNull()
-    return shape(
+    report = shape(
         out.select(
             "row_no",
             "policy_number",
@@ -145,6 +159,9 @@ def refresh_upload_report(spark: SparkSession, base: str, cfg: PostingConfig | N
         ),
         "row_no bigint, policy_number string, status string, collection_id bigint, message string",
     )
+    report = materialize(report)
+    B.save_tables(spark, "upload-report", {"rows": report, "counts": report_counts(report)})
+    return report
 
 
 def report_counts(report: DataFrame) -> DataFrame:
@@ -165,7 +182,8 @@ def daily_dashboard(spark: SparkSession, base: str, success_statuses: tuple[int,
 
 def daily_report(spark: SparkSession, base: str, success_statuses: tuple[int, ...] = (3,)) -> DataFrame:
     L = Ledger.open(spark, base)
-    out = R.daily_report(L["collections"], R.day_frame(spark, NOVEMBER), success_statuses)
+    out = materialize(R.daily_report(L["collections"], R.day_frame(spark, NOVEMBER), success_statuses))
+    B.save_tables(spark, "daily-report", {"summary": R.daily_report_summary(out)})
     return shape(
         out, "day date, rank int, collection_id bigint, serial bigint, policy_number string, created_text string, status_label string"
     )
@@ -175,7 +193,7 @@ def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None
     """Write the report of one day to a CSV file and read it back as text."""
     L = Ledger.open(spark, base)
     report = R.daily_report(L["collections"], R.day_frame(spark, NOVEMBER))
-    path = R.export_report_csv(report, EXPORT_DAY, out_dir or _scratch(spark, "exports"))
+    path = R.export_report_csv(report, EXPORT_DAY, out_dir or B.new_folder(spark, "exports"))
     return shape(R.read_export(spark, path), "POLICY_NUMBER string, CREATED_AT string, STATUS string, COLLECTION_ID string, SERIAL string")
 
 
@@ -240,8 +258,17 @@ def resolve_collection_ids(spark: SparkSession, base: str, requests: DataFrame)
 
 def delete_collections(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
     L = Ledger.open(spark, base)
-    deleted = M.deleted_collections(requests, L["collections"])
-    return shape(M.delete_collections(deleted, L["accepted_policies"]), "collection_id bigint, policy_number string")
+    deleted = materialize(M.deleted_collections(requests, L["collections"]))
+    affected = materialize(M.delete_collections(deleted, L["accepted_policies"]))
+    children = {name: spark.read.parquet(table_path(base, name)) for name in ("col_history", "col_payments", "col_entries")}
+    changed = M.reset_staging(affected, L["staged_policies"])
+    tables = M.remaining_children(children, deleted) | {
+        "collections": M.remaining_collections(L["collections"], deleted),
+        "accepted_policies": M.remaining_accepted(L["accepted_policies"], deleted),
+        "staged_policies": M.next_staging_after_reset(L["staged_policies"], changed),
+    }
+    B.save_tables(spark, "deleted", tables)
+    return shape(affected, "collection_id bigint, policy_number string")
 
 
 def reset_staging(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:

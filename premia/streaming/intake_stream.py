@@ -50,7 +50,7 @@ SUMMARY = T.StructType(
     ]
 )
 ARRIVAL = ["uploaded_at", "source_file", "row_no"]
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "36500d"  # a century: older than any clock a file can carry
 # Declared schema of the watched folder's file listing.
 FILE_LISTING = T.StructType(
     [
@@ -70,21 +70,20 @@ class IntakeState:
         self.dir = state_dir.rstrip("/")
         self.initial = staged
 
-    def _commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(
-                "batch_id long, max_id long, staging string, winners string, summaries string"
-            ).json(f"{self.dir}/commits").collect()
-        except AnalysisException:
-            return []
-        return [r.asDict() for r in rows]
-
     def latest(self) -> dict | None:
-        commits = self._commits()
-        return max(commits, key=lambda c: c["batch_id"]) if commits else None
+        """The newest complete marker; one whose writing was stopped holds no row."""
+        markers = self.spark.read.schema("batch_id long, max_id long, staging string, winners string, summaries string")
+        try:
+            rows = markers.option("recursiveFileLookup", "true").json(f"{self.dir}/commits")
+        except AnalysisException:  # nothing has been committed yet
+            return None
+        row = rows.orderBy(F.desc("batch_id"), "staging").first()
+        return row.asDict() if row else None
 
     def committed(self, batch_id: int) -> bool:
-        return any(c["batch_id"] == batch_id for c in self._commits())
+        """Batches are committed in order, so the newest tells of all before it."""
+        last = self.latest()
+        return last is not None and batch_id <= last["batch_id"]
 
     def staging(self) -> DataFrame:
         """The staging table of the latest version, with ``_added`` marking rows the
@@ -126,7 +125,7 @@ class IntakeState:
         max_id = max(max_id, previous["max_id"] if previous else 0)
         marker = json.dumps({"batch_id": batch_id, "max_id": max_id, **paths})
         self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{self.dir}/commits/b={batch_id}"
+            f"{self.dir}/commits/b={batch_id}/a={uuid.uuid4().hex}"
         )
 
 

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import basic_policy_tables, ledger_frames
+from ledgers import basic_policy_tables, ledger_frames
 from premia.config import PostingConfig
 from premia.operators.commission import commission_days
 from premia.plans.posting_run import PostingRun

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from conftest import frame
+from ledgers import frame
 from premia.operators import intake as I
 
 

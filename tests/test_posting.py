@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import basic_policy_tables, ledger_frames
+from ledgers import basic_policy_tables, frame, ledger_frames
 from premia.config import PostingConfig
 from premia.operators import posting as P
 from premia.plans import batch as B
@@ -141,3 +141,34 @@ def test_remaining_rejection_reasons(spark):
     assert _reason(spark, t) == "COMMISSION_INPUT_INVALID"
     t = basic_policy_tables(effective=None)
     assert _reason(spark, t) == "COMMISSION_INPUT_INVALID"
+
+
+def test_posting_survives_a_stopped_commit_and_zeroes_dues(spark):
+    import os
+
+    out = tempfile.mkdtemp(prefix="premia-batch-", dir="/tmp")
+    # What a stop leaves while the marker is being written.
+    os.makedirs(f"{out}/r1/{B.COMMIT_MARKER}/stopped/_temporary/0")
+    run = make_run(spark, basic_policy_tables())
+    outcomes = B.post(run, out, "r1").collect()
+    assert [(r["policy_number"], r["status"]) for r in outcomes] == [("P-1", "SUCCESS")]
+    assert B.committed_table(spark, out, "r1", "collections").count() == 1
+    assert [r["due_amount"] for r in B.committed_table(spark, out, "r1", "invoices_next").collect()] == [0]
+    dues = B.committed_table(spark, out, "r1", "journals_next").select("due_amount_fc", "due_amount_lc").collect()
+    assert [tuple(r) for r in dues] == [(0, 0)]
+
+
+def test_an_existing_reference_stops_the_run_before_it_writes(spark):
+    import os
+
+    import pytest
+
+    out = tempfile.mkdtemp(prefix="premia-batch-", dir="/tmp")
+    run = make_run(spark, basic_policy_tables())
+    taken = P.receipt_headers(run.posted, run.cfg).first()["segment_code"]
+    # Another writer takes the number after this run has read the counters.
+    other = frame(spark, "journals", [dict(journal_id=1, segment_code=taken)])
+    run.ledger = run.ledger.replace(journals=run.ledger["journals"].unionByName(other))
+    with pytest.raises(B.SegmentCodeConflict):
+        B.post(run, out, "r1")
+    assert os.listdir(out) == []

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import frame
+from ledgers import frame
 from premia.operators import maintenance as M
 from premia.operators import reports as R
 from premia.operators import staging as S
