@@ -13,6 +13,7 @@ from premia.functions.clock import ts_literal
 from premia.operators import enrich as E
 from premia.operators import intake as I
 from premia.operators import maintenance as M
+from premia.operators import posting as P
 from premia.operators import reports as R
 from premia.operators import staging as S
 from premia.plans import batch as B
@@ -275,4 +276,40 @@ def reset_staging(spark: SparkSession, base: str, requests: DataFrame) -> DataFr
     L = Ledger.open(spark, base)
     deleted = M.deleted_collections(requests, L["collections"])
     affected = M.delete_collections(deleted, L["accepted_policies"])
-    return shape(M.reset_staging(affected, L["staged_policies"]), STAGING_DDL)
+    changed = materialize(M.reset_staging(affected, L["staged_policies"]))
+    tables = {
+        "staged_policies": M.next_staging_after_reset(L["staged_policies"], changed),
+        "accepted_policies": M.remaining_accepted(L["accepted_policies"], deleted),
+    }
+    B.save_tables(spark, "reset", tables)
+    return shape(changed, STAGING_DDL)
+
+
+def collection_history_after_delete(spark: SparkSession, base: str) -> DataFrame:
+    """Delete the collections that the back office asked to delete, with all their child
+    rows, and list the child rows that are left."""
+    read = lambda name: spark.read.parquet(table_path(base, name))
+    collections = read("collections")
+    requested = read("deletion_requests").select("collection_id").distinct()
+    deleted = materialize(collections.join(requested, "collection_id", "left_semi").select("collection_id"))
+    children = M.remaining_children({name: read(name) for name in ("col_history", "col_payments", "col_entries")}, deleted)
+    tables = B.save_tables(spark, "deleted", children | {"collections": M.remaining_collections(collections, deleted)})
+    keys = {"col_history": "history_id", "col_payments": "payment_id", "col_entries": "entry_id"}
+    left = None
+    for name, key in keys.items():
+        rows = tables[name].select(F.lit(name).alias("child_table"), F.col(key).alias("row_id"), "collection_id")
+        left = rows if left is None else left.unionByName(rows)
+    return shape(left, "child_table string, row_id bigint, collection_id bigint")
+
+
+def netting_log(spark: SparkSession, base: str) -> DataFrame:
+    """Write a run's nettings and their log, and check that they pair one to one."""
+    run = run_for(spark, base)
+    # A collection is netted once, so its new id also names the netting and its log row.
+    named = P.nettings(run.posted, run.cfg).withColumn("netting_id", F.col("collection_id"))
+    log = P.netting_log(run.posted, run.cfg).withColumn("log_id", F.col("netting_id"))
+    tables = B.save_tables(spark, "nettings", {"nettings": named, "netting_log": log})
+    sides = tables["nettings"].select("netting_id", F.lit(1).alias("side")).unionByName(tables["netting_log"].select("netting_id", F.lit(2).alias("side")))
+    if not sides.groupBy("netting_id").agg(F.sum("side").alias("both"), F.count("*").alias("n")).filter("both <> 3 or n <> 2").isEmpty():
+        raise ValueError("nettings and their log do not pair one to one")
+    return shape(tables["netting_log"], "log_id bigint, netting_id bigint, collection_id bigint, receipt_journal_id bigint, created_at timestamp_ntz")
