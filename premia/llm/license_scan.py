@@ -120,7 +120,7 @@ def scan_licenses(docs: DataFrame, scanned: list[Template] | None = None) -> Dat
         blocks.select("*", F.posexplode("held").alias("held_at", "word"))
         .join(prefixes, "word")
         .filter(F.size("held") >= F.col("needed"))
-        .filter(1 + F.least(F.size("wanted") - F.col("at"), F.size("held") - F.col("held_at")) - 1 >= F.col("needed"))
+        .filter(F.least(F.size("wanted") - F.col("at"), F.size("held") - F.col("held_at")) >= F.col("needed"))
         # Several shared prefix words lead to one pair; the first of them keeps it.
         .filter(~F.arrays_overlap(F.slice("held", F.lit(1), F.col("held_at")), F.slice("wanted", F.lit(1), F.col("at"))))
         .withColumn("containment", F.size(F.array_intersect("held", "wanted")) / F.size("wanted"))

@@ -1,9 +1,9 @@
 """Line deduplication: a line that several documents hold stays only in the first of them.
 
 Lines are compared without surrounding white space and without ASCII case; short ones are
-left alone.  The lines that two or more documents hold go into an index in shards.  Each
-shard has a minimal perfect hash, which gives every line its own place in compact arrays
-of fingerprints, counts and first documents.  Documents then probe the arrays with 16
+left alone.  All distinct lines go into an index in shards.  Each shard has a minimal
+perfect hash, which gives every line its own place in compact arrays of fingerprints,
+counts and first documents.  Documents then probe the arrays with 16
 bytes a line; no line's text is joined or moved.  A shard with very common lines is given
 out in several copies, each of which answers a part of the documents.
 
@@ -86,11 +86,9 @@ def look_up(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
 INDEX = "shard long, part int, parts int, sizes array<int>, bits binary, marks binary, counts binary, firsts binary"
 
 
-def build_index(codes: DataFrame) -> DataFrame:
+def build_index(codes: DataFrame, shards: int) -> DataFrame:
     """One row per shard and copy: the hash's levels and the arrays it leads into."""
-    counted = codes.groupBy("code", "mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("held"))
-    repeated = materialize(counted.filter("first < last").select("code", "mark", "first", "held"))
-    shards = 1 + repeated.count() // SHARD_LINES
+    distinct = codes.groupBy("code", "mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("held"))
 
     def build(lines: pd.DataFrame) -> pd.DataFrame:
         # Lines whose codes collide are told apart by their marks.
@@ -107,14 +105,14 @@ def build_index(codes: DataFrame) -> DataFrame:
         }
         return pd.DataFrame([row | {"part": part} for part in range(parts)])[[c.split()[0] for c in INDEX.split(", ")]]
 
-    return repeated.withColumn("shard", F.pmod("code", F.lit(shards))).groupBy("shard").applyInPandas(build, INDEX)
+    return distinct.withColumn("shard", F.pmod("code", F.lit(shards))).groupBy("shard").applyInPandas(build, INDEX)
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``doc_id`` and ``dropped``: the places of lines that an earlier document holds."""
     codes = materialize(line_codes(docs, least_chars))
-    index = materialize(build_index(codes))
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    shards = 1 + codes.agg(F.approx_count_distinct("code")).first()[0] // SHARD_LINES
+    index = materialize(build_index(codes, shards))
     copies = index.filter("part = 0").select("shard", "parts")
 
     def probe(key, lines: pa.Table, arrays: pa.Table) -> pa.Table:

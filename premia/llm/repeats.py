@@ -8,7 +8,9 @@ around triggers that occur more than once, and all else is left out early.  Plac
 two triggers form a phrase.  Where whole surroundings are equal, all of a phrase's stretches
 repeat.  Where they differ in part, the suffixes of the phrases (the dictionary) and the
 texts that follow them (the parse) are each put in order, and both orders combine into that
-of the corpus, in which repeated stretches are neighbours.
+of the corpus, in which repeated stretches are neighbours.  A trigger with very many
+different surroundings would be too much for one task; its stretches are hashed and counted
+one by one instead, which finds the same places.
 
 Texts are UTF-8 bytes; null texts are empty.  Matches never cross rows, and rows without
 ``doc_id`` are left as they are and count for nothing.
@@ -27,6 +29,8 @@ from premia.session import materialize
 
 LENGTH = 400
 GRAM = 128
+SORTED_ROWS = 5_000  # different surroundings of one trigger that are put in order together
+RUN = "doc_id long, start int, run int"
 PHRASE = "doc_id long, start int, run int, at int, gram long, around long"
 
 
@@ -150,6 +154,36 @@ def repeated_places(befores: list[bytes], afters: list[bytes], runs: np.ndarray,
     return row[found], place[found]
 
 
+def ordered(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
+    """The repeated places in complete groups of phrases, as runs."""
+    rows = pa.Table.from_batches(batches)
+    runs = rows["run"].to_numpy().astype(np.int64)
+    row, place = repeated_places(rows["before"].to_pylist(), rows["after"].to_pylist(), runs, length)
+    new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))) if len(row) else np.array([], int)
+    size = np.diff(np.append(new, len(row)))
+    ids, start = rows["doc_id"].to_numpy()[row[new]], rows["start"].to_numpy()[row[new]] + place[new]
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], ["doc_id", "start", "run"])
+
+
+def stretches(parts: DataFrame, length: int) -> DataFrame:
+    """Every stretch of the phrases by itself: ``doc_id``, ``start`` and a hash in two halves."""
+
+    def run(batches):
+        for batch in batches:
+            runs = batch.column("run").to_numpy().astype(np.int64)
+            digests = []
+            for before, after, n in zip(batch.column("before").to_pylist(), batch.column("after").to_pylist(), runs.tolist()):
+                data = before + after
+                digests += [xxhash.xxh3_128_digest(data[k : k + length]) for k in range(n)]
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            place = np.arange(len(halves)) - np.repeat(np.cumsum(runs) - runs, runs)
+            start = np.repeat(batch.column("start").to_numpy(), runs) + place
+            ids = np.repeat(batch.column("doc_id").to_numpy(), runs)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["doc_id", "start", "code", "mark"])
+
+    return parts.mapInArrow(run, "doc_id long, start int, code long, mark long")
+
+
 def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``doc_id``, ``start``, ``run``: places at which a repeated stretch starts."""
     parsed = phrases(docs, length, gram)
@@ -164,8 +198,9 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     whole = again.join(classes.filter("held > 1").select("gram", "around"), ["gram", "around"]).select("doc_id", "start", "run")
 
     # One phrase of each kind stands for all; its text is looked up once.
-    asked = classes.filter("mixed").select("gram", "held", "one.*").groupBy(F.col("doc_id").alias("_in")).agg(
-        F.collect_list(F.struct("gram", "held", "start", "run", "at")).alias("asked")
+    kinds = classes.filter("mixed").groupBy("gram").agg((F.count("*") > SORTED_ROWS).alias("many"))
+    asked = classes.join(kinds, "gram").select("gram", "many", "one.*").groupBy(F.col("doc_id").alias("_in")).agg(
+        F.collect_list(F.struct("gram", "many", "start", "run", "at")).alias("asked")
     )
     texts = docs.select("doc_id", "text").join(asked, F.col("doc_id") == F.col("_in"))
     parts = texts.select("doc_id", F.encode("text", "UTF-8").alias("data"), F.explode("asked").alias("p")).select(
@@ -175,18 +210,23 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     )
 
     def compare(batches):
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
-            return
-        runs = rows["run"].to_numpy().astype(np.int64)
-        row, place = repeated_places(rows["before"].to_pylist(), rows["after"].to_pylist(), runs, length)
-        new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))) if len(row) else np.array([], int)
-        size = np.diff(np.append(new, len(row)))
-        ids, start = rows["doc_id"].to_numpy()[row[new]], rows["start"].to_numpy()[row[new]] + place[new]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], ["doc_id", "start", "run"])
-
-    partly = parts.repartition("gram").mapInArrow(compare, "doc_id long, start int, run int")
-    return whole.unionByName(partly)
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += batch.num_rows
+            last = batch.num_rows and batch.column("gram")[-1].as_py()
+            if held > SORTED_ROWS and batch.column("gram")[0].as_py() != last:
+                # Rows are sorted by trigger: all but those of the last one are complete.
+                rest = int(np.argmax(batch.column("gram").to_numpy() == last))
+                yield ordered([*waiting[:-1], batch.slice(0, rest)], length)
+                waiting, held = [batch.slice(rest)], batch.num_rows - rest
+        if held:
+            yield ordered(waiting, length)
+
+    few = parts.filter("not many").repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, RUN)
+    hashed = materialize(stretches(parts.filter("many"), length))
+    twice = hashed.groupBy("code", "mark").agg(F.count("*").alias("held")).filter("held > 1").select("code", "mark")
+    return whole.unionByName(few).unionByName(hashed.join(materialize(twice), ["code", "mark"]).select("doc_id", "start", F.lit(1).alias("run")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_text: bool = False) -> DataFrame:

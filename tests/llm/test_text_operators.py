@@ -183,6 +183,17 @@ def test_repeated_passages(documents, texts):
     assert {r["doc_id"]: (*r["repeats"], bytes(r["text"])) for r in got} == wanted
 
 
+def test_triggers_in_many_surroundings(documents, monkeypatch):
+    # Made up: one passage, shorter than a repeat, between words that differ in most texts.
+    rng = random.Random(5)
+    passage = prose(rng, 60)[:380]
+    made = [f"{prose(rng, 80)} {i % 40} {passage} {i % 30} {prose(rng, 80)}" for i in range(90)]
+    rows = lambda: {(r["doc_id"], bytes(r["text"])) for r in repeats.remove_repeats(documents(made)).collect()}
+    together = rows()
+    monkeypatch.setattr(repeats, "SORTED_ROWS", 3)
+    assert rows() == together
+
+
 def test_quality_model_learns_an_interaction():
     rng = np.random.default_rng(3)
     x = rng.random((6000, 4))
