@@ -21,6 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from premia.session import materialize
 LENGTH = 400
 GRAM = 128
 SORTED_ROWS = 5_000  # different surroundings of one trigger that are put in order together
-RUN = "doc_id long, start int, run int"
+FOUND = "doc_id long, start int, run int, code long, mark long"
+FOUND_NAMES = [c.split()[0] for c in FOUND.split(", ")]
 PHRASE = "doc_id long, start int, run int, at int, gram long, around long"
 
 
@@ -162,26 +164,22 @@ def ordered(batches: list[pa.RecordBatch], length: int) -> pa.RecordBatch:
     new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)))) if len(row) else np.array([], int)
     size = np.diff(np.append(new, len(row)))
     ids, start = rows["doc_id"].to_numpy()[row[new]], rows["start"].to_numpy()[row[new]] + place[new]
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], ["doc_id", "start", "run"])
+    known = pa.nulls(len(ids), pa.int64())  # these need no counting
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), known, known], FOUND_NAMES)
 
 
-def stretches(parts: DataFrame, length: int) -> DataFrame:
-    """Every stretch of the phrases by itself: ``doc_id``, ``start`` and a hash in two halves."""
-
-    def run(batches):
-        for batch in batches:
-            runs = batch.column("run").to_numpy().astype(np.int64)
-            digests = []
-            for before, after, n in zip(batch.column("before").to_pylist(), batch.column("after").to_pylist(), runs.tolist()):
-                data = before + after
-                digests += [xxhash.xxh3_128_digest(data[k : k + length]) for k in range(n)]
-            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            place = np.arange(len(halves)) - np.repeat(np.cumsum(runs) - runs, runs)
-            start = np.repeat(batch.column("start").to_numpy(), runs) + place
-            ids = np.repeat(batch.column("doc_id").to_numpy(), runs)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["doc_id", "start", "code", "mark"])
-
-    return parts.mapInArrow(run, "doc_id long, start int, code long, mark long")
+def stretches(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Every stretch of the phrases by itself, with a hash in two halves."""
+    runs = rows.column("run").to_numpy().astype(np.int64)
+    digests = []
+    for before, after, n in zip(rows.column("before").to_pylist(), rows.column("after").to_pylist(), runs.tolist()):
+        data = before + after
+        digests += [xxhash.xxh3_128_digest(data[k : k + length]) for k in range(n)]
+    halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+    start = np.repeat(rows.column("start").to_numpy() - np.cumsum(runs) + runs, runs) + np.arange(len(halves))
+    ids = np.repeat(rows.column("doc_id").to_numpy(), runs)
+    columns = [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(np.ones(len(ids), np.int32)), pa.array(halves[:, 0]), pa.array(halves[:, 1])]
+    return pa.RecordBatch.from_arrays(columns, FOUND_NAMES)
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -212,9 +210,15 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     def compare(batches):
         waiting, held = [], 0
         for batch in batches:
+            many = batch.column("many")
+            if many.true_count:
+                yield stretches(batch.filter(many), length)
+                batch = batch.filter(pc.invert(many))
+            if not batch.num_rows:
+                continue
             waiting.append(batch)
             held += batch.num_rows
-            last = batch.num_rows and batch.column("gram")[-1].as_py()
+            last = batch.column("gram")[-1].as_py()
             if held > SORTED_ROWS and batch.column("gram")[0].as_py() != last:
                 # Rows are sorted by trigger: all but those of the last one are complete.
                 rest = int(np.argmax(batch.column("gram").to_numpy() == last))
@@ -223,10 +227,13 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
         if held:
             yield ordered(waiting, length)
 
-    few = parts.filter("not many").repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, RUN)
-    hashed = materialize(stretches(parts.filter("many"), length))
-    twice = hashed.groupBy("code", "mark").agg(F.count("*").alias("held")).filter("held > 1").select("code", "mark")
-    return whole.unionByName(few).unionByName(hashed.join(materialize(twice), ["code", "mark"]).select("doc_id", "start", F.lit(1).alias("run")))
+    spread = F.when(F.col("many"), F.xxhash64("doc_id", "start"))
+    found = materialize(parts.repartition("gram", spread).sortWithinPartitions("gram").mapInArrow(compare, FOUND))
+    hashed = found.filter("code is not null")
+    twice = materialize(hashed.groupBy("code", "mark").agg(F.count("*").alias("held")).filter("held > 1").select("code", "mark"))
+    counted = hashed.join(twice, ["code", "mark"])
+    places = lambda rows: rows.select("doc_id", "start", "run")
+    return whole.unionByName(places(found.filter("code is null"))).unionByName(places(counted))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_text: bool = False) -> DataFrame:

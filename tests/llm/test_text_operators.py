@@ -186,10 +186,11 @@ def test_repeated_passages(documents, texts):
 def test_triggers_in_many_surroundings(documents, monkeypatch):
     # Made up: one passage, shorter than a repeat, between words that differ in most texts.
     rng = random.Random(5)
-    passage = prose(rng, 60)[:380]
+    passage = prose(rng, 120).encode()[:396].decode(errors="ignore")
     made = [f"{prose(rng, 80)} {i % 40} {passage} {i % 30} {prose(rng, 80)}" for i in range(90)]
     rows = lambda: {(r["doc_id"], bytes(r["text"])) for r in repeats.remove_repeats(documents(made)).collect()}
     together = rows()
+    assert 0 < sum(text != made[i].encode() for i, text in together)
     monkeypatch.setattr(repeats, "SORTED_ROWS", 3)
     assert rows() == together
 
