@@ -203,18 +203,20 @@ def ledger_link(context: DataFrame, installments: DataFrame, journals: DataFrame
 
 
 def journal_cost_centers(lines: DataFrame) -> DataFrame:
-    """First non-NULL cost centre of each journal by line serial (deleted lines too)."""
-    return first_per_key(lines.filter(F.col("cost_center_id").isNotNull()), ["journal_id"], ["serial", "cost_center_id"], ["serial", "cost_center_id"])
+    """First non-NULL cost centre of each journal by line serial (deleted lines too).
+
+    Lines are combined per journal before they are shuffled, so a journal with very many
+    lines is no task's burden.
+    """
+    named = lines.filter(F.col("cost_center_id").isNotNull())
+    return named.groupBy("journal_id").agg(F.min("serial").alias("serial"), F.min_by("cost_center_id", "serial").alias("cost_center_id"))
 
 
 def cost_center_lookup(context: DataFrame, installments: DataFrame, lines: DataFrame) -> DataFrame:
     """Cost centre each policy posts commission to: the first non-NULL one on any line
     of its journals (smallest journal id, then serial), else 0."""
     pj = policy_journals(context, installments)
-    # Only lines of the batch's journals are aggregated, not the whole ledger.
-    wanted = lines.join(pj.select("journal_id").distinct(), "journal_id", "left_semi")
-    per_journal = journal_cost_centers(wanted)
-    first = first_per_key(pj.join(per_journal, "journal_id"), ["policy_number"], ["journal_id", "serial"], ["cost_center_id"])
+    first = first_per_key(pj.join(journal_cost_centers(lines), "journal_id"), ["policy_number"], ["journal_id", "serial"], ["cost_center_id"])
     return context.select("policy_number").join(first, "policy_number", "left").select(
         "policy_number", F.coalesce(F.col("cost_center_id"), F.lit(0)).cast("long").alias("cost_center_id")
     )

@@ -28,11 +28,20 @@ def day_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in rows], T.StructType([T.StructField("day", T.DateType())]))
 
 
+def created_between(collections: DataFrame, days: DataFrame) -> DataFrame:
+    """Collections created from the first to the last of ``days``: a filter on the stored
+    column, which the scan can apply."""
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    created = F.col("created_at")
+    return collections.filter((created >= F.lit(first).cast("timestamp_ntz")) & (created < F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")))
+
+
 def daily_dashboard(collections: DataFrame, days: DataFrame, success_statuses: Iterable[int] = (3,)) -> DataFrame:
     """Per requested day: collections created, those with a success status, the rest."""
     statuses = list(success_statuses)
     per_day = (
-        collections.select(F.to_date("created_at").alias("day"), "status")
+        created_between(collections, days)
+        .select(F.to_date("created_at").alias("day"), "status")
         .join(days.select("day"), "day", "left_semi")
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status").isin(*statuses)).alias("success"))
@@ -46,7 +55,7 @@ def daily_dashboard(collections: DataFrame, days: DataFrame, success_statuses: I
 def daily_report(collections: DataFrame, days: DataFrame, success_statuses: Iterable[int] = (3,)) -> DataFrame:
     """A day's collections newest first, SUCCESS for a success status, else PENDING."""
     statuses = list(success_statuses)
-    rows = collections.select(
+    rows = created_between(collections, days).select(
         F.to_date("created_at").alias("day"), "collection_id", "serial", "policy_number", "created_at", "status"
     ).join(days.select("day"), "day", "left_semi")
     ranked = number_within_spread(rows, ["day"], [F.col("created_at").desc(), F.col("collection_id").desc()], "rank")

@@ -193,7 +193,7 @@ def daily_report(spark: SparkSession, base: str, success_statuses: tuple[int, ..
 def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the report of one day to a CSV file and read it back as text."""
     L = Ledger.open(spark, base)
-    report = R.daily_report(L["collections"], R.day_frame(spark, NOVEMBER))
+    report = R.daily_report(L["collections"], R.day_frame(spark, [date.fromisoformat(EXPORT_DAY)]))
     path = R.export_report_csv(report, EXPORT_DAY, out_dir or B.new_folder(spark, "exports"))
     return shape(R.read_export(spark, path), "POLICY_NUMBER string, CREATED_AT string, STATUS string, COLLECTION_ID string, SERIAL string")
 

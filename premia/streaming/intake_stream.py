@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,11 +205,15 @@ def start_intake_stream(
     spark: SparkSession,
     folder: str,
     state: IntakeState,
-    accepted: DataFrame,
+    accepted: Callable[[], DataFrame],
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the stream over ``folder``; returns the streaming query."""
+    """Start the stream over ``folder``; returns the streaming query.
+
+    ``accepted`` opens the accepted policies.  It is called for every micro-batch, so a
+    stream that runs for long sees those accepted since it started.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema(FILE_LISTING)
@@ -218,9 +223,8 @@ def start_intake_stream(
         .option("maxFileAge", MAX_FILE_AGE)
         .load(folder)
     )
-    accepted_keys = materialize(accepted.select("policy_number").distinct())
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: apply_batch(state, df, accepted_keys, batch_id)
+        lambda df, batch_id: apply_batch(state, df, accepted(), batch_id)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
