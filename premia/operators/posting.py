@@ -37,21 +37,25 @@ def _nets() -> Column:
     return F.col("netting_invoice").isNotNull()
 
 
+def _final_state(cfg: PostingConfig) -> dict[str, Column]:
+    """Commission flag, status and receipt link of a collection after netting."""
+    return {
+        "calc_flag": F.when(F.col("n_lines") > 0, 1).otherwise(0),
+        "status": F.when(_nets(), NETTED_STATUS).otherwise(HISTORY_STATUSES[-1]),
+        "status_date": ts_literal(cfg.as_of),
+        "receipt_journal_id": F.when(_nets(), F.col("receipt_journal_id")),
+    }
+
+
 def finalize_collections(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
     """Commission flag, netted status and receipt link of each new collection."""
-    return posted.select(
-        "collection_id",
-        F.when(F.col("n_lines") > 0, 1).otherwise(0).alias("calc_flag"),
-        F.when(_nets(), NETTED_STATUS).otherwise(HISTORY_STATUSES[-1]).alias("status"),
-        ts_literal(cfg.as_of).alias("status_date"),
-        F.when(_nets(), F.col("receipt_journal_id")).alias("receipt_journal_id"),
-    )
+    return posted.select("collection_id", *[c.alias(name) for name, c in _final_state(cfg).items()])
 
 
 def collection_headers(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
     """One collection header per posted policy, final state after netting."""
-    fin = finalize_collections(posted, cfg)
-    return posted.drop("receipt_journal_id").join(fin, "collection_id").select(
+    final = _final_state(cfg)
+    return posted.select(
         "collection_id",
         F.col("collection_serial").alias("serial"),
         "policy_number",
@@ -62,11 +66,11 @@ def collection_headers(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
         F.lit(cfg.collection_source).alias("source"),
         F.col("premium").alias("total_debit"),
         _money_zero().alias("total_credit"),
-        "status",
-        "status_date",
+        final["status"].alias("status"),
+        final["status_date"].alias("status_date"),
         ts_literal(cfg.as_of).alias("created_at"),
-        "calc_flag",
-        "receipt_journal_id",
+        final["calc_flag"].alias("calc_flag"),
+        final["receipt_journal_id"].alias("receipt_journal_id"),
     )
 
 

@@ -30,10 +30,8 @@ class SegmentCodeConflict(RuntimeError):
 
 
 def new_folder(spark: SparkSession, what: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder, else under the
-    warehouse folder."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{what}/{uuid.uuid4().hex}"
+    """A fresh folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{what}/{uuid.uuid4().hex}"
 
 
 def save_tables(spark: SparkSession, what: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

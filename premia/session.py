@@ -8,7 +8,6 @@ or journal can hold a large share of all ledger lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
@@ -48,38 +47,29 @@ def local_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoints and not checkpoint_dir(spark):
+    if checkpoints and not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(checkpoints)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints.
 
-    The context's checkpoint folder wins; otherwise ``spark.checkpoint.dir`` from the
-    session is installed as the context's folder.
+    The context's folder wins, then ``spark.checkpoint.dir``; where neither is set, a
+    folder in the warehouse is used, which all machines reach as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        sc.setCheckpointDir(value)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (reliable checkpoint),
-    so later stages neither recompute nor re-plan the subtree and a lost executor
-    does not force a recomputation from the sources.  Without one the frame is
-    persisted to memory and disk instead.
+    The rows are written to the shared checkpoint folder, so later stages neither
+    recompute nor re-plan the subtree, and a lost executor changes nothing in them.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
