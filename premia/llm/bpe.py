@@ -36,20 +36,25 @@ def chunks(data: bytes) -> list[bytes]:
 
 
 def joined(coder, left: list[int], right: list[int]) -> list[int]:
-    """The ids of two neighbouring chunks as one text."""
+    """Append the ids of the chunk that follows to ``left``, in place, as if both were one text.
+
+    Only the tokens around the seam are encoded again, more of them until both ends agree.
+    """
     near = 4
-    while near < max(len(left), len(right)):
+    while True:
         a, b = left[-near:], right[:near]
         try:
             window = coder.encode((coder.decode(a) + coder.decode(b)).decode())
         except UnicodeDecodeError:  # it begins or ends inside a character
-            window = []
-        if window == a + b:
-            return left + right
-        if near >= 16 and window[: near // 2] == a[: near // 2] and window[-near // 2 :] == b[-near // 2 :]:
-            return left[:-near] + window + right[near:]
+            near += 1
+            continue
+        half = near // 2
+        begins = len(left) <= near or (near >= 16 and window[:half] == a[:half])
+        ends = len(right) <= near or (near >= 16 and window[-half:] == b[-half:])
+        if window == a + b or (begins and ends):
+            left[-near:] = window + right[near:]
+            return left
         near *= 2
-    return coder.encode((coder.decode(left) + coder.decode(right)).decode())
 
 
 def encode_text(coder, text: str, seen: dict[bytes, list[int]]) -> list[int]:
@@ -59,12 +64,7 @@ def encode_text(coder, text: str, seen: dict[bytes, list[int]]) -> list[int]:
         key = xxhash.xxh3_128_digest(chunk)
         if key not in seen:
             seen[key] = coder.encode(chunk.decode())
-        if not ids:
-            ids = list(seen[key])
-            continue
-        # Only the end of what is there can change, so long texts aren't copied again.
-        tail = ids[-512:]
-        ids[-512:] = joined(coder, tail, seen[key])
+        ids = joined(coder, ids, seen[key]) if ids else list(seen[key])
     return ids
 
 

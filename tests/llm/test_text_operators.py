@@ -88,6 +88,15 @@ def test_chunk_joins_are_repaired_wherever_the_cut_is():
         assert bpe.joined(coder, coder.encode(text[:cut]), coder.encode(text[cut:])) == coder.encode(text)
 
 
+def test_long_texts_whose_characters_take_several_tokens(monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_CUTS", 1)  # cut at every space
+    coder, rng = bpe.ByteEncoder(vocabulary("byte_bpe_50k.json")), random.Random(4)
+    for _ in range(60):
+        words = ["".join(rng.choice("𐌰𐌱𐌲日本語한é🙂\u3000\n") for _ in range(rng.randrange(1, 40))) for _ in range(80)]
+        text = " ".join(words)
+        assert bpe.encode_text(coder, text, {}) == coder.encode(text)
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
