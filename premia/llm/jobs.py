@@ -14,7 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premia.llm import bpe, license_scan, line_dedup, packing, quality_model, quality_rules, repeats, shards, simhash
+from premia.llm import (
+    bpe, centroids, license_scan, line_dedup, packing, periodic, quality_model, quality_rules, repeats, shards, simhash, toxicity,
+)
 from premia.session import materialize
 from premia.sources.tables import table_path
 
@@ -108,3 +110,41 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     model = quality_model.train(measured.filter("not held_out"), labels)
     scored = quality_model.add_scores(measured, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words every document has, its run with the most periods,
+    and hashes of all runs and of the text with one period left of each."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    best = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "text").select(
+        "doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        sha256("lines").alias("runs_sha256"), sha256("text").alias("collapsed_sha256"),
+    )
+
+
+def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that never saw a fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs, labels = documents(spark, base), spark.read.parquet(table_path(base, "labels"))
+    scored = toxicity.add_scores(docs, toxicity.train(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def cluster_embeddings(spark: SparkSession, base: str, seed: int = 3) -> DataFrame:
+    """The cluster of every vector, its squared distance, and how tight the clusters are."""
+    vectors = spark.read.parquet(table_path(base, "embeddings"))
+    first = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
+    placed, middles = centroids.cluster(vectors, first)
+    placed = materialize(placed)
+    inertia = {r[0]: int(r[1]) for r in placed.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()}
+    digests = [hashlib.sha256(",".join(map(str, m)).encode()).hexdigest() for m in middles.tolist()]
+    facts = [(c, inertia.get(c, 0), sum(inertia.values()), digest) for c, digest in enumerate(digests)]
+    described = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(described), "cluster").select(  # one row per cluster
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
