@@ -7,8 +7,8 @@ counts and first documents.  Documents then probe the arrays with 16
 bytes a line; no line's text is joined or moved.  A shard with very common lines is given
 out in several copies, each of which answers a part of the documents.
 
-Null texts are one empty line.  Rows without ``doc_id`` are left as they are and count for
-nothing; rows that share one are one document.
+Null texts are one empty line.  Rows that share a ``doc_id``, or have none, are documents of
+their own; those without come first.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from premia.llm.rows import KEY, with_keys
 from premia.session import materialize
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -153,7 +154,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> Data
             rows.append((whole if not gone else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    found = repeated_lines(docs, least_chars).select(F.col("doc_id").alias("_found_in"), F.col("dropped").alias("_dropped"))
-    joined = docs.join(found, docs["doc_id"] == found["_found_in"], "left").withColumn("_new", without("text", "_dropped"))
+    keyed = with_keys(docs)
+    found = repeated_lines(keyed.select(F.col(KEY).alias("doc_id"), "text"), least_chars)
+    found = found.select(F.col("doc_id").alias("_found_in"), F.col("dropped").alias("_dropped"))
+    joined = keyed.join(found, F.col(KEY) == F.col("_found_in"), "left").withColumn("_new", without("text", "_dropped"))
     kept = [F.col("_new.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines"]
     return joined.select(*kept, F.struct("_new.n_lines", "_new.n_dropped").alias("lines"))

@@ -12,8 +12,8 @@ of the corpus, in which repeated stretches are neighbours.  A trigger with very
 different surroundings would be too much for one task; its stretches are hashed and counted
 one by one instead, which finds the same places.
 
-Texts are UTF-8 bytes; null texts are empty.  Matches never cross rows, and rows without
-``doc_id`` are left as they are and count for nothing.
+Texts are UTF-8 bytes; null texts are empty.  Matches never cross rows.  Rows that share a
+``doc_id``, or have none, are texts of their own.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from premia.llm.rows import KEY, with_keys
 from premia.session import materialize
 
 LENGTH = 400
@@ -261,7 +262,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_t
         made = pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
         return made.assign(kept=[x.decode(errors="ignore") for x in made["kept"]]) if as_text else made
 
-    found = repeated_runs(docs, length, gram).groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_list(F.struct("start", "run")).alias("_runs"))
-    joined = docs.join(found, docs["doc_id"] == found["_found_in"], "left").withColumn("_new", without("text", "_runs"))
+    keyed = with_keys(docs)
+    places = repeated_runs(keyed.select(F.col(KEY).alias("doc_id"), "text"), length, gram)
+    found = places.groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_list(F.struct("start", "run")).alias("_runs"))
+    joined = keyed.join(found, F.col(KEY) == F.col("_found_in"), "left").withColumn("_new", without("text", "_runs"))
     kept = [F.col("_new.kept").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "repeats"]
     return joined.select(*kept, F.struct("_new.n_bytes", "_new.n_removed", "_new.n_spans").alias("repeats"))

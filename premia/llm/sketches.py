@@ -60,6 +60,11 @@ def add_sketches(docs: DataFrame, columns: dict[str, str], fraction: float = FRA
     return docs.select(*(F.col(f"`{f.name}`") for f in others), *columns).mapInArrow(run, schema)
 
 
+def as_text(sketch: str) -> Column:
+    """A sketch as one string: its hashes in order, separated by commas."""
+    return F.concat_ws(",", F.col(sketch).cast("array<string>"))
+
+
 def likeness(a: str, b: str) -> Column:
     """Estimated share of shingles in either text that both have; 1 for two empty sketches."""
     either = F.size(F.array_union(a, b))
