@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, base)`` and works on what the one before it kept; ``run``
-writes every stage's result and reads it back.  A null ``doc_id`` never makes two rows
-copies of each other; null texts count as empty.
+writes every stage's result and reads it back.  Rows that share a ``doc_id``, or have none,
+are documents of their own; of equal rows one keeps its text.  Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from premia.llm import line_dedup, packing, quality_model, repeats, simhash
 from premia.llm.jobs import documents, vocabulary
+from premia.llm.rows import KEY, with_keys
 from premia.session import checkpoint_dir
 from premia.sources.tables import table_path
 
@@ -41,8 +42,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
-    groups = simhash.near_groups(docs, shingle=3, bits=3)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    groups = simhash.near_groups(keyed.select(F.col(KEY).alias("doc_id"), "text"), shingle=3, bits=3)
+    later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(KEY))
+    return keyed.join(later, KEY, "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
