@@ -10,4 +10,6 @@ the whole batch; nothing walks rows on the driver.
 
 from premia.config import PostingConfig, CommissionType, COMMISSION_TYPES
 
+__version__ = "0.3.0"  # raise it when a job's results change: results of other versions aren't taken up again
+
 __all__ = ["PostingConfig", "CommissionType", "COMMISSION_TYPES"]

@@ -186,6 +186,7 @@ def credit_note_headers(notes: DataFrame, cfg: PostingConfig) -> DataFrame:
         F.lit(cfg.fiscal_year).alias("fiscal_year"),
         F.lit(cfg.as_of.month).alias("month"),
         F.col("comm_lc").alias("total"),
+        F.lit(cfg.default_currency).alias("currency"),
         _by_type(F.col("comm_type"), cfg, "cn_sub_type").alias("sub_type"),
         F.lit(cfg.default_branch).cast("long").alias("branch_id"),
         F.lit(1).alias("is_posted"),
@@ -282,6 +283,7 @@ def receipt_headers(posted: DataFrame, cfg: PostingConfig) -> DataFrame:
         F.lit(cfg.fiscal_year).alias("fiscal_year"),
         F.lit(cfg.as_of.month).alias("month"),
         F.col("premium").alias("total"),
+        "currency",
         "branch_id",
         F.lit(cfg.receipt_cashier).cast("long").alias("cashier_id"),
         F.lit(1).alias("is_posted"),

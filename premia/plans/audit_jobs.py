@@ -32,9 +32,9 @@ def agent_commission_statement(spark: SparkSession, base: str) -> DataFrame:
 
 def receivables_after_posting(spark: SparkSession, base: str) -> DataFrame:
     """Post all pending policies, then list what customers still owe, by age."""
-    run, folder = run_for(spark, base), B.new_folder(spark, "posting-batches")
-    B.write_posting_batch(run, folder, "receivables")
-    out = A.open_receivables(B.committed_table(spark, folder, "receivables", "invoices_next"), run.cfg.run_date)
+    run = run_for(spark, base)
+    after = B.next_ledger(run.ledger, B.write_posting_batch(run))
+    out = A.open_receivables(after["invoices"], run.cfg.run_date)
     return shape(out, "customer_id bigint, bucket string, invoice_count bigint, open_due_lc decimal(38,11), oldest_due date")
 
 
@@ -43,15 +43,13 @@ def trial_balance_after_posting(spark: SparkSession, base: str) -> DataFrame:
 
     A run that stops because its references exist already leaves the old ledger's balance.
     """
-    run, folder = run_for(spark, base), B.new_folder(spark, "posting-batches")
-    entries = A.ledger_entries(run.ledger["journals"], run.ledger["journal_lines"])
+    run = run_for(spark, base)
+    ledger = run.ledger
     try:
-        B.write_posting_batch(run, folder, "balance")
+        ledger = B.next_ledger(ledger, B.write_posting_batch(run))
     except B.SegmentCodeConflict:
         pass
-    else:
-        new = [B.committed_table(spark, folder, "balance", name) for name in ("journals", "journal_lines")]
-        entries = entries.unionByName(A.ledger_entries(*new))
+    entries = A.ledger_entries(ledger["journals"], ledger["journal_lines"])
     return shape(
         A.trial_balance(entries),
         "fiscal_year int, currency string, account_id bigint, line_count bigint, debit decimal(28,5), credit decimal(28,5), "

@@ -1,28 +1,41 @@
-"""All rows of one posting run, and writing them together under a run id.
+"""All rows of one posting run, written and committed together.
 
-Parquet has no transaction across tables, so a run is written as one folder per
-attempt and committed by a marker written last.  Readers take only the committed
-attempt; a rerun of a committed run id writes nothing, and a rerun after a stop
-writes a fresh attempt beside the stopped one, so no table is ever partial or doubled.
+A run is named by its input tables and configuration, so that starting it again after a
+stop or a lost reply finds the committed batch instead of posting twice (see
+:mod:`premia.plans.versions`).  The ledger after a run shares all files that the run leaves
+as they are with the ledger before it.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from premia.operators import maintenance as M
 from premia.operators import numbering as N
 from premia.operators import posting as P
 from premia.operators.staging import STAGING_COLUMNS
+from premia.plans import versions as V
 from premia.plans.posting_run import PostingRun
-from premia.session import checkpoint_dir
-
-COMMIT_MARKER = "_commit"
+from premia.session import checkpoint_dir, shared_folder
+from premia.sources.tables import Ledger
+
+# Tables a run reads.
+INPUTS = (
+    "staged_policies", "accepted_policies", "policies", "parties", "installments", "journals", "journal_lines", "invoices",
+    "commission_rules", "exchange_rates", "collections",
+)
+# Each table of the next ledger that a run adds to or changes, and the written tables it gains.
+CHANGES = {
+    "collections": ("collections",),
+    "journals": ("journals", "journals_next"),
+    "journal_lines": ("journal_lines",),
+    "invoices": ("invoices", "invoices_next"),
+    "accepted_policies": ("accepted_policies_added",),
+    "staged_policies": ("staged_policies_next",),
+}
 
 
 class SegmentCodeConflict(RuntimeError):
@@ -43,8 +56,8 @@ def save_tables(spark: SparkSession, what: str, tables: dict[str, DataFrame]) ->
 
 
 def run_tables(run: PostingRun) -> dict[str, DataFrame]:
-    """Every table a run writes: appended rows per ledger table, and the next staging
-    and accepted snapshots."""
+    """Every table a run writes: new rows per ledger table, and under ``*_next`` the rows of
+    all files that hold changed ones.  ``untouched_files`` names the other files."""
     cfg = run.cfg
     posted, notes = run.posted, run.notes
     journals = P.credit_note_headers(notes, cfg).unionByName(P.receipt_headers(posted, cfg), allowMissingColumns=True)
@@ -52,9 +65,9 @@ def run_tables(run: PostingRun) -> dict[str, DataFrame]:
     invoices = P.credit_note_invoices(notes, cfg).unionByName(P.receipt_invoices(posted, cfg))
     counters = N.advance_journal_counters(P.journal_numbers(posted, notes, cfg), N.stored_counters(run.ledger["journals"], cfg), cfg)
     accepted_new = P.accepted_rows(posted, cfg)
-    staged = run.ledger["staged_policies"]
-    next_staging = staged.join(posted.select("policy_number"), "policy_number", "left_anti").select(*STAGING_COLUMNS)
-    settled = M.settled_records(posted, run.ledger["installments"], run.ledger["journals"], cfg)
+    (_, invoices_left), (_, journals_left), (_, staged_left) = (run.touched[name] for name in ("invoices", "journals", "staged_policies"))
+    next_staging = staged_left.join(posted.select("policy_number"), "policy_number", "left_anti").select(*STAGING_COLUMNS)
+    untouched = [(name, file) for name, (files, _) in run.touched.items() for file in files]
     return {
         "collections": P.collection_headers(posted, cfg),
         "collection_details": P.collection_details(posted),
@@ -71,25 +84,16 @@ def run_tables(run: PostingRun) -> dict[str, DataFrame]:
         "netting_log": P.netting_log(posted, cfg),
         "transaction_log": P.transaction_log(posted, notes, cfg),
         "journal_counters": counters,
-        "settled_records": settled,
-        "invoices_next": M.settle_invoices(run.ledger["invoices"], settled),
-        "journals_next": M.settle_journals(run.ledger["journals"], settled),
+        "settled_records": run.settled,
+        "untouched_files": run.ledger.spark.createDataFrame(untouched, "table string, file string"),
+        "invoices_next": M.settle_invoices(invoices_left, run.settled),
+        "journals_next": M.settle_journals(journals_left, run.settled),
         "outcomes": run.outcomes,
         "accepted_policies_added": accepted_new,
         "staged_policies_next": next_staging,
     }
 
 
-def _committed(spark: SparkSession, run_dir: str) -> DataFrame | None:
-    """The summary in the run's marker; a marker whose writing was stopped has no rows."""
-    reader = spark.read.schema("table string, rows long, path string").option("recursiveFileLookup", "true")
-    try:
-        done = reader.json(f"{run_dir}/{COMMIT_MARKER}")
-    except AnalysisException:
-        return None
-    return None if done.isEmpty() else done
-
-
 def check_references(run: PostingRun) -> None:
     """Stop the run before anything is written if a new reference already exists."""
     refs = P.journal_references(run.posted, run.notes, run.cfg)
@@ -98,48 +102,48 @@ def check_references(run: PostingRun) -> None:
         raise SegmentCodeConflict("new journal references already exist in the ledger")
 
 
-def write_posting_batch(run: PostingRun, out_dir: str, run_id: str) -> DataFrame:
-    """Write every table of ``run`` under ``out_dir/run_id`` and commit it.
+def write_posting_batch(run: PostingRun, out_dir: str | None = None, run_id: str | None = None) -> V.Result:
+    """Write every table of ``run`` under ``out_dir/run_id`` and commit them together.
 
-    Returns one row per table with its row count and folder.  A committed run id is
-    not written again; its committed summary is returned instead.
+    A committed run id is not written again; its committed tables are returned instead.
     """
-    spark = run.ledger.spark
-    run_dir = f"{out_dir.rstrip('/')}/{run_id}"
-    done = _committed(spark, run_dir)
-    if done is not None:
-        return done.select("table", "rows", "path")
-    check_references(run)
-    attempt = f"{run_dir}/attempt-{uuid.uuid4().hex}"
-    written = []
-    for name, df in run_tables(run).items():
-        path = f"{attempt}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        written.append((name, rows, path))
-    schema = T.StructType(
-        [T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("path", T.StringType())]
-    )
-    summary = spark.createDataFrame(written, schema)
-    summary.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{COMMIT_MARKER}/{uuid.uuid4().hex}")
-    return summary
+    spark, cfg = run.ledger.spark, run.cfg
+    out_dir = (out_dir or f"{shared_folder(spark)}/posting-runs").rstrip("/")
+    requests = run.requests_fingerprint
+    run_id = run_id or f"posting-{cfg.run_date}-{V.fingerprint(run.ledger, INPUTS, cfg, requests)}"
+
+    def make() -> dict[str, DataFrame]:
+        check_references(run)
+        return run_tables(run)
+
+    return V.commit(spark, f"{out_dir}/{run_id}", make)
 
 
 def post(run: PostingRun, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Write and commit every table of the run, and return its committed outcomes."""
-    spark = run.ledger.spark
-    out_dir = out_dir or new_folder(spark, "posting-batches")
-    run_id = run_id or f"posting-{run.cfg.run_date}"
-    write_posting_batch(run, out_dir, run_id)
-    return committed_table(spark, out_dir, run_id, "outcomes")
+    return write_posting_batch(run, out_dir, run_id)["outcomes"]
+
+
+def next_ledger(ledger: Ledger, batch: V.Result) -> Ledger:
+    """The ledger after a committed run on ``ledger``."""
+    untouched: dict[str, list[str]] = {}
+    for row in batch["untouched_files"].collect():  # one row per file
+        untouched.setdefault(row["table"], []).append(row["file"])
+    files, frames = {}, {}
+    for name, written in CHANGES.items():
+        rewritten = f"{name}_next" in written
+        if ledger.files(name):
+            kept = untouched.get(name, []) if rewritten else ledger.files(name)
+            files[name] = kept + [file for table in written for file in batch.files(table)]
+        else:
+            new = [Ledger(ledger.spark, files={name: batch.files(table)})[name] for table in written]
+            frames[name] = reduce(DataFrame.unionByName, new if rewritten else [ledger[name], *new])
+    return ledger.with_files(**files).replace(**frames)
 
 
 def committed_table(spark: SparkSession, out_dir: str, run_id: str, table: str) -> DataFrame:
     """Read one table of a committed run."""
-    done = _committed(spark, f"{out_dir.rstrip('/')}/{run_id}")
+    done = V.find(spark, f"{out_dir.rstrip('/')}/{run_id}")
     if done is None:
         raise FileNotFoundError(f"run {run_id} is not committed")
-    path = done.filter(F.col("table") == table).select("path").first()
-    if path is None:
-        raise KeyError(table)
-    return spark.read.parquet(path["path"])
+    return done[table]

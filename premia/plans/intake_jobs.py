@@ -9,14 +9,13 @@ names decide their verdicts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
 from premia.operators import intake as I
 from premia.plans import batch as B
+from premia.plans import versions as V
 from premia.plans.jobs import RUN_AS_OF, STAGING_DDL, OUTCOME_DDL, shape
 from premia.plans.posting_run import PostingRun
-from premia.session import materialize
 from premia.sources.tables import Ledger
 
 
@@ -82,19 +81,28 @@ def mark_staged_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return shape(I.mark_staged_duplicates(classified, verdicts, L["staged_policies"]), STAGING_DDL)
 
 
+def stage_uploads(ledger: Ledger) -> V.Result:
+    """Stage every uploaded file: the next staging table and a summary of each file."""
+
+    def make() -> dict[str, DataFrame]:
+        rows = ledger["upload_rows"]
+        classified = I.classify_upload(I.normalize_upload(rows), ledger["accepted_policies"])
+        verdicts = I.check_upload_files(rows.select("source_file"))
+        staging = shape(I.next_staging(classified, verdicts, ledger["staged_policies"]), STAGING_DDL)
+        return {"staged_policies": staging, "job_summaries": I.upload_job_summary(classified, verdicts)}
+
+    return V.once(ledger, "intake", ("upload_rows", "staged_policies", "accepted_policies"), make)
+
+
 def upload_intake(spark: SparkSession, base: str) -> DataFrame:
     """The next staging table after staging every uploaded file; a summary of each file is
     written beside it."""
-    L, _, classified, verdicts = _uploads(spark, base)
-    staging = shape(I.next_staging(classified, verdicts, L["staged_policies"]), STAGING_DDL)
-    summaries = I.upload_job_summary(classified, verdicts)
-    return B.save_tables(spark, "intake", {"staged_policies": staging, "job_summaries": summaries})["staged_policies"]
+    return shape(stage_uploads(Ledger.open(spark, base))["staged_policies"], STAGING_DDL)
 
 
 def intake_then_post(spark: SparkSession, base: str, cfg: PostingConfig | None = None) -> DataFrame:
     """Stage all uploaded files, then post every pending policy of the new staging
     table; the outcome of each pending row."""
-    L, _, classified, verdicts = _uploads(spark, base)
-    staged = materialize(shape(I.next_staging(classified, verdicts, L["staged_policies"]), STAGING_DDL))
-    run = PostingRun(L.replace(staged_policies=staged), cfg or PostingConfig(as_of=RUN_AS_OF))
-    return shape(B.post(run), OUTCOME_DDL)
+    L = Ledger.open(spark, base)
+    staged = L.with_files(staged_policies=stage_uploads(L).files("staged_policies"))
+    return shape(B.post(PostingRun(staged, cfg or PostingConfig(as_of=RUN_AS_OF))), OUTCOME_DDL)

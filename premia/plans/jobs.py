@@ -400,9 +400,9 @@ def receipt_invoices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nettings(spark: SparkSession, base: str) -> DataFrame:
-    run = run_for(spark, base)
+    """The nettings of a posting run, which also writes their log."""
     return shape(
-        P.nettings(run.posted, run.cfg),
+        B.write_posting_batch(run_for(spark, base))["nettings"],
         "collection_id bigint, premium_journal_id bigint, premium_line int, receipt_journal_id bigint, receipt_line int, "
         "invoice_serial bigint, amount decimal(18,5), amount2 decimal(18,5), amount_lc decimal(18,5), netting_date timestamp_ntz",
     )
@@ -426,9 +426,9 @@ def finalize_collections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def accept_policies(spark: SparkSession, base: str) -> DataFrame:
-    run = run_for(spark, base)
+    """The accepted rows that a posting run adds; it also clears their staging rows."""
     return shape(
-        P.accepted_rows(run.posted, run.cfg),
+        B.write_posting_batch(run_for(spark, base))["accepted_policies_added"],
         "id bigint, policy_number string, element_id string, created_at timestamp_ntz, processed_flag int, "
         "processed_at timestamp_ntz, collection_id bigint, collection_serial bigint",
     )

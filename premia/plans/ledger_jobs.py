@@ -29,14 +29,10 @@ EXPORT_DAY = "2026-11-15"
 
 # ------------------------------------------------------------------ posting side
 def settle_dues(spark: SparkSession, base: str) -> DataFrame:
-    """The records a run settles; the next invoices and journals tables, in which they owe
-    nothing, are written."""
-    run = run_for(spark, base)
-    L = run.ledger
-    settled = materialize(M.settled_records(run.posted, L["installments"], L["journals"], run.cfg))
-    tables = {"invoices": M.settle_invoices(L["invoices"], settled), "journals": M.settle_journals(L["journals"], settled)}
-    B.save_tables(spark, "settled", tables)
-    return shape(settled, "kind string, record_id bigint")
+    """The records a posting run settles.  Only files of invoices and journals that hold one
+    are written again."""
+    batch = B.write_posting_batch(run_for(spark, base))
+    return shape(batch["settled_records"], "kind string, record_id bigint")
 
 
 def discard_failed_collections(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +51,8 @@ def discard_failed_collections(spark: SparkSession, base: str) -> DataFrame:
         rows = keyed if rows is None else rows.unionByName(keyed)
     rows = rows.unionByName(coll.select("policy_number"))
     counts = rows.groupBy("policy_number").agg(F.count(F.lit(1)).alias("collection_rows"))
-    pending = tables["staged_policies_next"].filter(F.col("processed_flag") == S.PENDING_FLAG).select("policy_number").distinct()
+    waiting = run.ledger["staged_policies"].filter(F.col("processed_flag") == S.PENDING_FLAG).select("policy_number").distinct()
+    pending = waiting.join(posted, "policy_number", "left_anti")
     out = failed.join(counts, "policy_number", "left").join(pending.withColumn("still_pending", F.lit(True)), "policy_number", "left")
     return shape(
         out.select(
@@ -66,11 +63,9 @@ def discard_failed_collections(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def write_posting_batch(spark: SparkSession, base: str, out_dir: str | None = None, run_id: str = "posting-2026-12-01") -> DataFrame:
+def write_posting_batch(spark: SparkSession, base: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Post the pending set and write every table of the run under one run id."""
-    run = run_for(spark, base)
-    target = out_dir or B.new_folder(spark, "posting-batches")
-    return shape(B.write_posting_batch(run, target, run_id), "table string, rows bigint, path string")
+    return B.write_posting_batch(run_for(spark, base), out_dir, run_id).summary()
 
 
 def simple_collections(spark: SparkSession, base: str, cfg: PostingConfig | None = None) -> DataFrame:

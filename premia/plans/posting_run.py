@@ -21,9 +21,11 @@ from premia.functions import running_sums
 from premia.functions.clock import ts_literal
 from premia.operators import commission as C
 from premia.operators import enrich as E
+from premia.operators import maintenance as M
 from premia.operators import numbering as N
 from premia.operators import staging as S
 from premia.operators import validate as V
+from premia.plans.versions import fingerprint, split_files
 from premia.session import materialize
 from premia.sources.tables import Ledger
 
@@ -41,10 +43,19 @@ class PostingRun:
     ``requests`` (optional) replaces the pending set: rows with ``id``,
     ``policy_number``, ``position`` and optionally ``element_id`` and
     ``pre_accepted`` (a name already accepted, rejected as ``ALREADY_PROCESSED``).
+    ``numbered`` (optional) holds all collections whose ids are taken, where that is more
+    than the ledger still has.
     """
 
-    def __init__(self, ledger: Ledger, cfg: PostingConfig | None = None, requests: DataFrame | None = None):
+    def __init__(
+        self,
+        ledger: Ledger,
+        cfg: PostingConfig | None = None,
+        requests: DataFrame | None = None,
+        numbered: DataFrame | None = None,
+    ):
         self.ledger = ledger
+        self._numbered = numbered
         self.cfg = cfg or PostingConfig()
         self._requests = requests
 
@@ -185,7 +196,7 @@ class PostingRun:
         """One row: current largest ids and serials, stored counters and the newest
         credit-note party of the ledger."""
         L = self.ledger
-        col = L["collections"].agg(
+        col = (self._numbered or L["collections"]).agg(
             F.coalesce(F.max("collection_id"), F.lit(0)).cast("long").alias("max_collection_id"),
             F.coalesce(F.max("serial"), F.lit(0)).cast("long").alias("max_collection_serial"),
         )
@@ -288,6 +299,29 @@ class PostingRun:
             ).alias("segment_code"),
         ))
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """The invoices and journals that owe nothing after the run."""
+        return materialize(M.settled_records(self.posted, self.ledger["installments"], self.ledger["journals"], self.cfg))
+
+    @cached_property
+    def touched(self) -> dict[str, tuple[list[str], DataFrame]]:
+        """For each table with rows that the run changes or removes: the files that hold
+        none of them, and the rows of the other files."""
+        keys = lambda kind, name: self.settled.filter(F.col("kind") == kind).select(F.col("record_id").alias(name))
+        return {
+            "invoices": split_files(self.ledger, "invoices", keys("INVOICE", "invoice_serial"), "invoice_serial"),
+            "journals": split_files(self.ledger, "journals", keys("JOURNAL", "journal_id"), "journal_id"),
+            "staged_policies": split_files(self.ledger, "staged_policies", self.posted, "policy_number"),
+        }
+
+    @cached_property
+    def requests_fingerprint(self) -> str | None:
+        """Tells requested policy numbers from others; None for a run over the pending set."""
+        if self._requests is None:
+            return None
+        return fingerprint(Ledger(self.ledger.spark, frames={"requests": self._requests}), ["requests"])
+
     @cached_property
     def outcomes(self) -> DataFrame:
         ids = self.posted.select("id", "collection_id", "collection_serial")

@@ -148,6 +148,21 @@ TABLES: dict[str, T.StructType] = {
         ("is_taxable", I),
     ),
     "exchange_rates": _struct(("currency", S), ("rate_date", D), ("rate", RATE)),
+    "col_history": _struct(("history_id", L), ("collection_id", L), ("status", I), ("created_at", TS)),
+    "col_payments": _struct(("payment_id", L), ("collection_id", L), ("payment_method", I), ("amount", MONEY), ("currency", S)),
+    "col_entries": _struct(
+        ("entry_id", L),
+        ("collection_id", L),
+        ("kind", S),
+        ("amount", MONEY),
+        ("journal_id", L),
+        ("due_amount", MONEY),
+        ("customer_id", L),
+        ("agent_id", L),
+        ("comm_type", I),
+        ("tax", MONEY),
+    ),
+    "deletion_requests": _struct(("request_id", L), ("collection_id", L), ("requested_at", TS), ("reason", S)),
 }
 
 # Text rows of an upload file, as the uploader delivers them.

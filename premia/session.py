@@ -65,6 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for results that later sessions look for: ``spark.premia.results.dir``,
+    else the shared checkpoint folder.
+
+    Spark gives every session a checkpoint folder of its own; this is the one above it.
+    """
+    named = spark.conf.get("spark.premia.results.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (named or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]).rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

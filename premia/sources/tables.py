@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -78,30 +79,45 @@ def read_table_jdbc(
 
 
 class Ledger(Mapping[str, DataFrame]):
-    """Lazily opened accounting tables under one folder, or given DataFrames.
+    """Lazily opened accounting tables: those of one folder, lists of files, or given frames.
 
-    ``Ledger.open(spark, base)`` reads tables on first use; ``replace`` returns a
-    ledger with some tables swapped for new snapshots (the output of a merge step).
+    ``Ledger.open(spark, base)`` reads tables on first use; ``replace`` returns a ledger
+    with some tables swapped for frames, ``with_files`` one with some read from other files.
     """
 
-    def __init__(self, spark: SparkSession, base: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        files: Mapping[str, list[str]] | None = None,
+    ):
         self.spark = spark
         self.base = base
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = dict(frames or {})
+        self._files = dict(files or {})
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, base: str) -> "Ledger":
         return cls(spark, base)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if self.base is None or name not in TABLES:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._opened:
+            if name in self._files:
+                paths = [unquote(f) for f in self._files[name]]  # Spark names files as URIs
+                reader = self.spark.read.schema(TABLES[name])
+                self._opened[name] = reader.parquet(*paths) if paths else self.spark.createDataFrame([], TABLES[name])
+            elif self.base is None or name not in TABLES:
                 raise KeyError(name)
-            self._frames[name] = read_table(self.spark, self.base, name)
-        return self._frames[name]
+            else:
+                self._opened[name] = read_table(self.spark, self.base, name)
+        return self._opened[name]
 
     def __iter__(self):
-        names = set(self._frames)
+        names = set(self._given) | set(self._files)
         if self.base is not None:
             names |= set(TABLES)
         return iter(sorted(names))
@@ -109,6 +125,15 @@ class Ledger(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
+    def files(self, name: str) -> list[str]:
+        """The data files of a table; none for a given frame."""
+        if name in self._given:
+            return []
+        return self._files[name] if name in self._files else self[name].inputFiles()
+
     def replace(self, **frames: DataFrame) -> "Ledger":
-        merged = {**self._frames, **frames}
-        return Ledger(self.spark, self.base, merged)
+        return Ledger(self.spark, self.base, {**self._given, **frames}, self._files)
+
+    def with_files(self, **files: list[str]) -> "Ledger":
+        given = {name: df for name, df in self._given.items() if name not in files}
+        return Ledger(self.spark, self.base, given, {**self._files, **files})

@@ -13,7 +13,9 @@ if ROOT not in sys.path:
 def spark():
     from premia.session import local_session
 
-    return local_session(cores=4, shuffle_partitions=4, checkpoints=tempfile.mkdtemp(prefix="premia-test-ckpt-", dir="/tmp"))
+    session = local_session(cores=4, shuffle_partitions=4, checkpoints=tempfile.mkdtemp(prefix="premia-test-ckpt-", dir="/tmp"))
+    session.conf.set("spark.premia.results.dir", tempfile.mkdtemp(prefix="premia-results-", dir="/tmp"))
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -23,6 +23,15 @@ def ledger_frames(spark, **tables):
     return {name: frame(spark, name, tables.get(name, [])) for name in TABLES}
 
 
+def ledger_folder(spark, folder, **tables):
+    """Write a ledger to ``folder``, one Parquet file per table, and return the folder."""
+    import pyarrow.parquet as pq
+
+    for name, df in ledger_frames(spark, **tables).items():
+        pq.write_table(df.toArrow(), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def basic_policy_tables(premium="1000", effective=datetime(2026, 9, 19, 0, 0), agent=500, tax="21.0000", taxable=1):
     """One pending policy 'P-1' with a linked premium journal, one revenue line and a
     60-90 day early-commission band at 3.5 %."""
