@@ -7,10 +7,11 @@ row).  Only numbers whose winner changes touch the staging table, so a re-delive
 file or a file that arrives after a later one changes nothing, and the final staging
 table equals one batch intake over all files (ids aside).
 
-Every micro-batch writes a new version of the state (staging snapshot, winners, file
-summaries) under ``state_dir`` and commits it with a marker written last; a batch that
-was already committed is skipped, so a restart from the stream checkpoint never stages
-twice.
+Every micro-batch writes what it changes (staging rows, winners, file summaries) to a log
+of its own under ``state_dir`` and commits it with a marker written last; a batch that was
+already committed is skipped, so a restart from the stream checkpoint never stages twice.
+A batch thus writes in proportion to its files.  After ``COMPACT_AFTER`` batches the next
+one also folds all logs into a new base, so that readers never have many to merge.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from premia.functions import last_per_key, sequence_numbers
 from premia.operators import intake as I
 from premia.operators.staging import STAGING_COLUMNS
+from premia.schemas import STAGING
 from premia.session import materialize
 from premia.sources import uploads as U
 
@@ -50,6 +52,16 @@ SUMMARY = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+# Staging rows as logged: those a batch added or changed, and those that are gone.
+STATE = T.StructType(
+    [
+        *STAGING.fields,
+        T.StructField("_added", T.BooleanType()),
+        T.StructField("_gone", T.BooleanType()),
+        T.StructField("_batch", T.LongType()),
+    ]
+)
+COMPACT_AFTER = 20
 ARRIVAL = ["uploaded_at", "source_file", "row_no"]
 MAX_FILE_AGE = "36500d"  # a century: older than any clock a file can carry
 # Declared schema of the watched folder's file listing.
@@ -64,21 +76,22 @@ FILE_LISTING = T.StructType(
 
 
 class IntakeState:
-    """Versions of the stream's state under one folder."""
+    """The stream's state under one folder: a base and the logs of the batches since."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, staged: DataFrame):
+    def __init__(self, spark: SparkSession, state_dir: str, staged: DataFrame, compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.dir = state_dir.rstrip("/")
         self.initial = staged
+        self.compact_after = compact_after
 
     def latest(self) -> dict | None:
         """The newest complete marker; one whose writing was stopped holds no row."""
-        markers = self.spark.read.schema("batch_id long, max_id long, staging string, winners string, summaries string")
+        markers = self.spark.read.schema("batch_id long, max_id long, base string, logs array<string>")
         try:
             rows = markers.option("recursiveFileLookup", "true").json(f"{self.dir}/commits")
         except AnalysisException:  # nothing has been committed yet
             return None
-        row = rows.orderBy(F.desc("batch_id"), "staging").first()
+        row = rows.orderBy(F.desc("batch_id"), F.array_join("logs", ",")).first()
         return row.asDict() if row else None
 
     def committed(self, batch_id: int) -> bool:
@@ -86,49 +99,72 @@ class IntakeState:
         last = self.latest()
         return last is not None and batch_id <= last["batch_id"]
 
+    def _logged(self, name: str, schema: T.StructType, base: bool = True) -> DataFrame:
+        """Rows of one table in the logs, and in the base if there is one."""
+        last = self.latest() or {"base": None, "logs": []}
+        folders = [*([last["base"]] if base and last["base"] else []), *last["logs"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in folders))
+
     def staging(self) -> DataFrame:
-        """The staging table of the latest version, with ``_added`` marking rows the
-        stream added as duplicates."""
+        """The staging table now, with ``_added`` marking rows the stream added as duplicates.
+
+        The newest log entry of an id counts; only ids in the logs are looked up in the base.
+        """
         last = self.latest()
-        if last is None:
-            return self.initial.select(*STAGING_COLUMNS).withColumn("_added", F.lit(False))
-        return self.spark.read.parquet(last["staging"])
+        if last and last["base"]:
+            base = self.spark.read.schema(STATE).parquet(f"{last['base']}/staging")
+        else:
+            base = self.initial.withColumn("_added", F.lit(False))
+        entries = self._logged("staging", STATE, base=False)
+        values = F.struct(*[f.name for f in STATE.fields if f.name != "id"])
+        newest = entries.groupBy("id").agg(F.max_by(values, "_batch").alias("now"))
+        current = newest.select("id", "now.*").filter(~F.col("_gone"))
+        columns = [*STAGING_COLUMNS, "_added"]
+        return base.join(newest.select("id"), "id", "left_anti").select(*columns).unionByName(current.select(*columns))
 
     def winners(self) -> DataFrame:
-        last = self.latest()
-        if last is None:
-            return self.spark.createDataFrame([], WINNER)
-        return self.spark.read.schema(WINNER).parquet(last["winners"])
+        """The winning upload row of each policy number so far."""
+        return last_per_key(self._logged("winners", WINNER), ["policy_number"], ARRIVAL, ["kind", *ARRIVAL, "element_id"])
 
     def summaries(self) -> DataFrame:
-        last = self.latest()
-        if last is None:
-            return self.spark.createDataFrame([], SUMMARY)
-        return self.spark.read.schema(SUMMARY).parquet(last["summaries"])
+        """One summary per file; that of its last delivery counts."""
+        dated = self._logged("summaries", T.StructType([*SUMMARY.fields, T.StructField("_batch", T.LongType())]))
+        values = F.struct(*[f.name for f in SUMMARY.fields])
+        return dated.groupBy("source_file").agg(F.max_by(values, "_batch").alias("now")).select("now.*")
 
     def max_id(self) -> DataFrame:
         """One row: the largest staging id ever used."""
         last = self.latest()
         stored = self.initial.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
-        if last is None:
-            return stored
-        return stored.select(F.greatest(F.col("_max_id"), F.lit(last["max_id"])).alias("_max_id"))
+        return stored.select(F.greatest(F.col("_max_id"), F.lit(last["max_id"] if last else 0)).alias("_max_id"))
 
-    def commit(self, batch_id: int, staging: DataFrame, winners: DataFrame, summaries: DataFrame) -> None:
-        """Write the version in a fresh attempt folder, then its marker (last)."""
-        attempt = f"{self.dir}/v={batch_id}/a={uuid.uuid4().hex}"
-        paths = {"staging": f"{attempt}/staging", "winners": f"{attempt}/winners", "summaries": f"{attempt}/summaries"}
-        staging.write.mode("errorifexists").parquet(paths["staging"])
-        winners.write.mode("errorifexists").parquet(paths["winners"])
-        summaries.write.mode("errorifexists").parquet(paths["summaries"])
-        max_id = self.spark.read.parquet(paths["staging"]).agg(F.max("id")).first()[0] or 0
-        previous = self.latest()
-        max_id = max(max_id, previous["max_id"] if previous else 0)
-        marker = json.dumps({"batch_id": batch_id, "max_id": max_id, **paths})
+    def _write(self, folder: str, batch_id: int, staging: DataFrame, winners: DataFrame, summaries: DataFrame) -> None:
+        stamped = lambda df: df.withColumn("_batch", F.lit(batch_id).cast("long"))
+        stamped(staging).write.mode("errorifexists").parquet(f"{folder}/staging")
+        winners.select(*[f.name for f in WINNER.fields]).write.mode("errorifexists").parquet(f"{folder}/winners")
+        stamped(summaries).write.mode("errorifexists").parquet(f"{folder}/summaries")
+
+    def _mark(self, batch_id: int, max_id: int, base: str | None, logs: list[str]) -> None:
+        marker = json.dumps({"batch_id": batch_id, "max_id": max_id, "base": base, "logs": logs})
         self.spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists").text(
             f"{self.dir}/commits/b={batch_id}/a={uuid.uuid4().hex}"
         )
 
+    def commit(self, batch_id: int, staging: DataFrame, winners: DataFrame, summaries: DataFrame) -> None:
+        """Write a batch's log in a fresh folder, then its marker (last)."""
+        last = self.latest() or {"max_id": 0, "base": None, "logs": []}
+        base, logs = last["base"], last["logs"]
+        if len(logs) >= self.compact_after:
+            base, folded = f"{self.dir}/base={batch_id}/a={uuid.uuid4().hex}", self.staging().withColumn("_gone", F.lit(False))
+            self._write(base, -1, folded, self.winners(), self.summaries())
+            logs = []
+        log = f"{self.dir}/log={batch_id}/a={uuid.uuid4().hex}"
+        self._write(log, batch_id, staging, winners, summaries)
+        max_id = self.spark.read.schema(STATE).parquet(f"{log}/staging").agg(F.max("id")).first()[0] or 0
+        self._mark(batch_id, max(max_id, last["max_id"]), base, [*logs, log])
+
 
 def _batch_winners(decoded: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Winning rows per number of this batch, and the batch's file summaries."""
@@ -151,9 +187,8 @@ def apply_batch(state: IntakeState, files: DataFrame, accepted: DataFrame, batch
         return
     decoded = materialize(U.decode_upload_files(files))
     batch, batch_summary = _batch_winners(decoded, accepted)
-    old = state.winners()
-    both = old.unionByName(batch)
-    merged = materialize(last_per_key(both, ["policy_number"], ARRIVAL, ["kind", *ARRIVAL, "element_id"]))
+    old = state.winners().join(batch.select("policy_number"), "policy_number", "left_semi")
+    merged = materialize(last_per_key(old.unionByName(batch), ["policy_number"], ARRIVAL, ["kind", *ARRIVAL, "element_id"]))
     # Numbers whose winner is new in this batch.
     changed = merged.join(
         old.select("policy_number", *[F.col(c).alias(f"_old_{c}") for c in ARRIVAL]), "policy_number", "left"
@@ -165,12 +200,10 @@ def apply_batch(state: IntakeState, files: DataFrame, accepted: DataFrame, batch
             & F.col("row_no").eqNullSafe(F.col("_old_row_no"))
         )
     ).select(*[f.name for f in WINNER.fields])
-    staging = state.staging()
-    new_numbers = changed.filter(F.col("kind") == "NEW").select("policy_number")
+    changed = materialize(changed)
+    # Only rows of these numbers are looked at from here on.
+    staging = materialize(state.staging().join(changed.select("policy_number"), "policy_number", "left_semi"))
     dup = changed.filter(F.col("kind") == "DUP")
-    kept = staging.join(new_numbers, "policy_number", "left_anti").join(
-        dup.select("policy_number"), "policy_number", "left_anti"
-    )
     originals = staging.filter(~F.col("_added")).join(
         dup.select("policy_number", F.col("element_id").alias("_el"), F.col("uploaded_at").alias("_at")), "policy_number"
     )
@@ -194,11 +227,9 @@ def apply_batch(state: IntakeState, files: DataFrame, accepted: DataFrame, batch
         (~is_new).alias("_added"),
     )
     cols = [*STAGING_COLUMNS, "_added"]
-    next_staging = kept.select(*cols).unionByName(marked.select(*cols)).unionByName(added.select(*cols))
-    summaries = state.summaries().join(batch_summary.select("source_file"), "source_file", "left_anti").unionByName(
-        batch_summary.select(*[f.name for f in SUMMARY.fields])
-    )
-    state.commit(batch_id, next_staging, merged, summaries)
+    gone = staging.join(marked.select("id"), "id", "left_anti").select(*cols, F.lit(True).alias("_gone"))
+    written = marked.select(*cols).unionByName(added.select(*cols)).withColumn("_gone", F.lit(False))
+    state.commit(batch_id, written.unionByName(gone), changed, batch_summary.select(*[f.name for f in SUMMARY.fields]))
 
 
 def start_intake_stream(
