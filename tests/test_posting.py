@@ -11,6 +11,7 @@ from premia.config import PostingConfig
 from premia.operators import posting as P
 from premia.plans import batch as B
 from premia.plans.posting_run import PostingRun
+from premia.plans.versions import COMMIT_MARKER
 from premia.sources.tables import Ledger
 
 AS_OF = datetime(2026, 12, 1, 10, 0)
@@ -100,8 +101,8 @@ def test_missing_ledger_link_writes_nothing(spark):
 def test_batch_write_is_committed_once(spark):
     run = make_run(spark, basic_policy_tables())
     out = tempfile.mkdtemp(prefix="premia-batch-", dir="/tmp")
-    first = {r["table"]: r["rows"] for r in B.write_posting_batch(run, out, "r1").collect()}
-    again = {r["table"]: r["rows"] for r in B.write_posting_batch(run, out, "r1").collect()}
+    first = {r["table"]: r["rows"] for r in B.write_posting_batch(run, out, "r1").summary().collect()}
+    again = {r["table"]: r["rows"] for r in B.write_posting_batch(run, out, "r1").summary().collect()}
     assert first == again
     assert first["collections"] == 1 and first["journals"] == 2 and first["journal_lines"] == 5
     assert B.committed_table(spark, out, "r1", "staged_policies_next").count() == 0
@@ -148,7 +149,7 @@ def test_posting_survives_a_stopped_commit_and_zeroes_dues(spark):
 
     out = tempfile.mkdtemp(prefix="premia-batch-", dir="/tmp")
     # What a stop leaves while the marker is being written.
-    os.makedirs(f"{out}/r1/{B.COMMIT_MARKER}/stopped/_temporary/0")
+    os.makedirs(f"{out}/r1/{COMMIT_MARKER}/stopped/_temporary/0")
     run = make_run(spark, basic_policy_tables())
     outcomes = B.post(run, out, "r1").collect()
     assert [(r["policy_number"], r["status"]) for r in outcomes] == [("P-1", "SUCCESS")]

@@ -64,7 +64,7 @@ def test_commission_tables(run):
     ]
     assert rows(P.commission_accrual_details(notes, cfg)) == [(41, 1, 2, 4, 35, D("0.21"), D("7.35"), 7001)]
     assert rows(P.credit_note_headers(notes, cfg)) == [
-        (7001, 7, NOTE, "COL", NOW, 2026, 12, 1750, 1, 1241, 1, "P-1", "Early commission, collection 401")
+        (7001, 7, NOTE, "COL", NOW, 2026, 12, 1750, "EGP", 1, 1241, 1, "P-1", "Early commission, collection 401")
     ]
     assert rows(P.credit_note_invoices(notes, cfg)) == [(9001, 7001, 1, 500, 7, OWED, OWED, 50, OWED, OWED, TODAY, 0, TODAY)]
     assert rows(P.invoice_links(notes)) == [("P-1", 7000, 9000, 7001, 9001)]
