@@ -141,3 +141,36 @@ def number_within_spread(
     firsts = firsts.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_g0")
     joined = ranked.join(firsts, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
     return joined.select(*df.columns, (F.col("_g") - F.col("_g0") + 1).cast("long").alias(name))
+
+
+def running_totals_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    totals: dict[str, Column],
+    *,
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Add, for each ``totals`` entry, its sum over the group of ``keys`` up to and
+    including the row in ``order``.  NULL is a key value of its own.
+
+    No group is summed in one task: rows are ranked by ``keys`` then ``order`` and cut
+    into buckets of consecutive ranks.  A group's share of a bucket is summed there, and
+    what the group had in earlier buckets is carried over.  Only groups that reach over
+    several buckets carry anything, so at most one row per bucket is joined back.
+    """
+    ranked = sequence_numbers(df, [*keys, *order], "_seq")
+    ranked = ranked.withColumn("_bucket", F.floor((F.col("_seq") - 1) / F.lit(bucket_rows)))
+    ranked = ranked.withColumns({f"_w_{n}": w for n, w in totals.items()})
+    shares = ranked.groupBy(*keys, "_bucket").agg(F.min("_seq").alias("_head"), *[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in totals])
+    earlier = Window.partitionBy(*keys).orderBy("_head").rowsBetween(Window.unboundedPreceding, -1)
+    carried = shares.select(
+        "_head", F.count("*").over(earlier).alias("_earlier"), *[F.sum(f"_t_{n}").over(earlier).alias(f"_c_{n}") for n in totals]
+    ).filter("_earlier > 0")
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranked.withColumns(
+        {"_head": F.min("_seq").over(so_far)} | {f"_s_{n}": F.sum(f"_w_{n}").over(so_far) for n in totals}
+    )
+    zero = F.lit(0)
+    sums = [(F.coalesce(F.col(f"_c_{n}"), zero) + F.coalesce(F.col(f"_s_{n}"), zero)).alias(n) for n in totals]
+    return inside.join(carried, "_head", "left").select(*df.columns, *sums)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
-from premia.functions import first_per_key, last_per_key, r5
+from premia.functions import first_per_key, r5
 from premia.schemas import RATE
 
 
@@ -257,8 +257,9 @@ def latest_credit_note_party(journals: DataFrame, invoices: DataFrame, cfg: Post
     notes = journals.filter(
         (F.col("source") == cfg.collection_source) & F.col("segment_code").contains(cfg.credit_note_prefix)
     ).select("journal_id")
-    inv = last_per_key(invoices.join(notes, "journal_id", "left_semi"), ["journal_id"], ["invoice_serial"], ["customer_id"])
-    newest = inv.agg(F.max(F.struct("journal_id", "customer_id")).alias("_n"))
+    newest = invoices.join(notes, "journal_id", "left_semi").agg(
+        F.max(F.struct("journal_id", "invoice_serial", "customer_id")).alias("_n")
+    )
     return newest.select(
         F.col("_n").isNotNull().alias("has_note"), F.col("_n")["customer_id"].alias("note_party")
     )

@@ -187,20 +187,9 @@ def commission_quote(spark: SparkSession, base: str, payment_dates: tuple[date,
     with the requested payment date.
     """
     run = run_for(spark, base)
-    keys = ["policy_number", "payment_date"]
     requests = run.numbers.withColumn("payment_date", F.explode(F.array(*[date_literal(d) for d in payment_dates])))
-    ctx = run.context.select("policy_number", "effective_date", "agent_id", "net_premium")
-    req = requests.join(ctx, "policy_number").withColumn(
-        "days", C.commission_days(F.col("effective_date"), F.col("payment_date"))
-    )
-    basis = run.basis.join(req.select(*keys, "days", "agent_id"), "policy_number")
-    matched = C.commission_rule_match(basis, run.ledger["commission_rules"], keys)
-    kept = C.commission_rule_fallback(matched, keys, run.cfg)
-    rates = C.commission_rates(kept, basis, run.tax, keys, run.cfg)
-    amounts = C.commission_amounts(rates, ctx, keys)
-    out = amounts.join(req.select(*keys, "days"), keys)
     return shape(
-        out,
+        run.priced_on(requests),
         "policy_number string, payment_date date, line_no int, comm_type int, from_day int, to_day int, "
         "percentage decimal(7,4), is_taxable int, tax_pct decimal(7,4), days int, amount decimal(38,10), gross decimal(38,10)",
     )

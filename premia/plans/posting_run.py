@@ -130,6 +130,19 @@ class PostingRun:
     def amounts(self) -> DataFrame:
         return C.commission_amounts(self.rates, self.context, KEYS)
 
+    def priced_on(self, requests: DataFrame) -> DataFrame:
+        """Commission lines of ``requests``, distinct rows of ``policy_number`` and
+        ``payment_date``, priced as in a run on that date; no validation applies."""
+        keys = ["policy_number", "payment_date"]
+        ctx = self.context.select("policy_number", "effective_date", "agent_id", "net_premium")
+        days = C.commission_days(F.col("effective_date"), F.col("payment_date"))
+        asked = requests.join(ctx, "policy_number").select(*keys, "agent_id", days.alias("days"))
+        basis = self.basis.join(asked, "policy_number")
+        matched = C.commission_rule_match(basis, self.ledger["commission_rules"], keys)
+        kept = C.commission_rule_fallback(matched, keys, self.cfg)
+        rates = C.commission_rates(kept, basis, self.tax, keys, self.cfg)
+        return C.commission_amounts(rates, ctx, keys).join(asked.select(*keys, "days"), keys)
+
     @cached_property
     def eligibility(self) -> DataFrame:
         linked = self.link.filter(F.col("linked"))
