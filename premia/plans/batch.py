@@ -9,6 +9,7 @@ as they are with the ledger before it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,13 +125,13 @@ def post(run: PostingRun, out_dir: str | None = None, run_id: str | None = None)
     return write_posting_batch(run, out_dir, run_id)["outcomes"]
 
 
-def next_ledger(ledger: Ledger, batch: V.Result) -> Ledger:
-    """The ledger after a committed run on ``ledger``."""
+def next_ledger(ledger: Ledger, batch: V.Result, changes: Mapping[str, tuple[str, ...]] = CHANGES) -> Ledger:
+    """The ledger after a committed run on ``ledger``, or after another job with its own ``changes``."""
     untouched: dict[str, list[str]] = {}
     for row in batch["untouched_files"].collect():  # one row per file
         untouched.setdefault(row["table"], []).append(row["file"])
     files, frames = {}, {}
-    for name, written in CHANGES.items():
+    for name, written in changes.items():
         rewritten = f"{name}_next" in written
         if ledger.files(name):
             kept = untouched.get(name, []) if rewritten else ledger.files(name)

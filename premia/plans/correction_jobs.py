@@ -11,6 +11,7 @@ from premia.config import PostingConfig
 from premia.functions import sequence_numbers
 from premia.functions.clock import date_literal, ts_literal
 from premia.operators import maintenance as M
+from premia.operators import reversal as R
 from premia.operators.staging import PENDING_FLAG, STAGING_COLUMNS
 from premia.plans import batch as B
 from premia.plans import versions as V
@@ -22,6 +23,10 @@ from premia.sources.tables import Ledger
 
 CHILDREN = ("col_history", "col_payments", "col_entries")
 NEW_YEAR_AS_OF = datetime(2027, 1, 4, 10, 0, 0)
+# Tables that a reversal replaces (``*_next``) or adds to.
+REVERSAL_CHANGES = {name: (f"{name}_next",) for name in ("collections", "invoices", *CHILDREN)} | {
+    "journals": ("journals",), "journal_lines": ("journal_lines",),
+}
 
 
 def withdraw_collections(ledger: Ledger, cfg: PostingConfig) -> V.Result:
@@ -105,3 +110,42 @@ def post_across_year_end(spark: SparkSession, base: str) -> DataFrame:
         "journal_id bigint, run_date date, collection_id bigint, collection_serial bigint, policy_number string, kind string, "
         "comm_type int, segment_code string, amount decimal(18,5)",
     )
+
+
+def reverse_collections(ledger: Ledger, cfg: PostingConfig) -> V.Result:
+    """Delete the collections that the back office asked to delete and balance the receipts
+    and credit notes they posted, so that their premiums are owed again.
+
+    ``batch.next_ledger`` with ``REVERSAL_CHANGES`` gives the ledger after it.
+    """
+
+    def make() -> dict[str, DataFrame]:
+        collections, entries, journals = ledger["collections"], ledger["col_entries"], ledger["journals"]
+        gone = collections.join(ledger["deletion_requests"], "collection_id", "left_semi")
+        gone = materialize(gone.select("collection_id", "receipt_journal_id").distinct())
+        receipts = gone.filter("receipt_journal_id is not null").select(F.col("receipt_journal_id").alias("journal_id"))
+        named = receipts.union(R.entry_journals(entries, gone, "ACCRUAL_DETAIL")).distinct()
+        numbers = materialize(R.reversal_numbers(named, journals))
+        dues = materialize(R.dues_after_reversal(numbers, R.entry_journals(entries, gone, "DETAIL"), ledger["invoices"]))
+        untouched, invoices = V.split_files(ledger, "invoices", dues, "invoice_serial")
+        children = M.remaining_children({name: ledger[name] for name in CHILDREN}, gone)
+        return {f"{name}_next": rows for name, rows in children.items()} | {
+            "collections_next": M.remaining_collections(collections, gone),
+            "journals": R.reversing_journals(numbers, journals, cfg),
+            "journal_lines": R.reversing_lines(numbers, ledger["journal_lines"]),
+            "invoices_next": R.with_new_dues(invoices, dues),
+            "untouched_files": ledger.spark.createDataFrame([("invoices", file) for file in untouched], "table string, file string"),
+        }
+
+    names = ("collections", "deletion_requests", "journals", "journal_lines", "invoices", *CHILDREN)
+    return V.once(ledger, "reversed-collections", names, make, cfg)
+
+
+def reverse_deleted_collections(spark: SparkSession, base: str) -> DataFrame:
+    """Delete wrong collections and reverse their journals; returns the new lines."""
+    done = reverse_collections(Ledger.open(spark, base), PostingConfig(as_of=RUN_AS_OF))
+    return shape(
+        done["journal_lines"],
+        "reversed_journal_id bigint, serial int, journal_id bigint, account_id bigint, side int, amount decimal(18,5), "
+        "customer_id bigint, agent_id bigint, cost_center_id bigint",
+    )

@@ -131,3 +131,38 @@ def test_runs_on_frames_have_a_next_ledger_too(spark, tmp_path):
     run = PostingRun(Ledger(spark, frames=ledger_frames(spark, **basic_policy_tables())), PostingConfig(as_of=jobs.RUN_AS_OF))
     after = batch.next_ledger(run.ledger, batch.write_posting_batch(run, str(tmp_path)))
     assert after["collections"].count() == 2 and after["journals"].count() == 3
+
+
+def test_deleted_collections_are_reversed_once(spark, tmp_path):
+    tables = basic_policy_tables()
+    old, journal, invoice = (tables[n][0] for n in ("collections", "journals", "invoices"))
+    tables["collections"] = [dict(old, collection_id=50, receipt_journal_id=7002), dict(old, collection_id=51, receipt_journal_id=7003)]
+    tables["deletion_requests"] = [dict(request_id=i, collection_id=c) for i, c in enumerate((50, 50, None, 99))]
+    entry = dict(collection_id=50, kind="ACCRUAL_DETAIL")
+    tables["col_entries"] = [
+        dict(entry, entry_id=1, journal_id=7001), dict(entry, entry_id=2, journal_id=7001), dict(entry, entry_id=3, journal_id=1),
+        dict(entry, entry_id=4, journal_id=7000, kind="DETAIL"), dict(entry, entry_id=5, collection_id=51, journal_id=7003),
+    ]
+    tables["journals"] += [dict(journal, journal_id=7001, journal_type=7), dict(journal, journal_id=7002, journal_type=2), dict(journal, journal_id=7003)]
+    line = dict(serial=1, account_id=4617, side=1, amount=D(35), agent_id=500, journal_id=7001)
+    tables["journal_lines"] += [
+        line, line, dict(line, serial=2, account_id=4508, side=2), dict(line, serial=3, is_deleted=1),
+        dict(line, journal_id=7002, account_id=4825, customer_id=100), dict(line, journal_id=7003),
+    ]
+    tables["invoices"] = [
+        dict(invoice, due_amount=D(0)), dict(invoice, invoice_serial=9001, due_amount=D(3)),
+        dict(invoice, invoice_serial=9002, journal_id=7001), dict(invoice, invoice_serial=9003, journal_id=7003),
+    ]
+    base = ledger_folder(spark, tmp_path, **tables)
+    rows = correction_jobs.reverse_deleted_collections(spark, base).collect()
+    assert {tuple(r) for r in rows} == {
+        (7001, 1, 7004, 4617, 2, 35, None, 500, None), (7001, 2, 7004, 4508, 1, 35, None, 500, None),
+        (7002, 1, 7005, 4825, 2, 35, 100, 500, None),
+    }
+    ledger, cfg = Ledger.open(spark, base), PostingConfig(as_of=jobs.RUN_AS_OF)
+    after = batch.next_ledger(ledger, correction_jobs.reverse_collections(ledger, cfg), correction_jobs.REVERSAL_CHANGES)
+    assert {r["invoice_serial"]: r["due_amount"] for r in after["invoices"].collect()} == {9000: 1000, 9001: 3, 9002: 0, 9003: 1000}
+    assert [r["collection_id"] for r in after["collections"].collect()] == [r["collection_id"] for r in after["col_entries"].collect()] == [51]
+    assert after["journals"].count() == 6 and after["journal_lines"].count() == 11
+    again = correction_jobs.reverse_collections(after, cfg)
+    assert again.rows["journals"] == again.rows["journal_lines"] == 0

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from premia.functions import number_within_spread, running_sums, sequence_numbers
+from premia.functions import number_within_spread, running_sums, running_totals_within, sequence_numbers
 
 
 @settings(max_examples=8, deadline=None)
@@ -48,3 +48,14 @@ def test_running_sums_over_existing_ranks_with_gaps(spark):
         want[i] = acc
         acc += w
     assert got == want
+
+
+def test_running_totals_of_a_group_over_many_buckets(spark):
+    rows = [(None if i % 3 else "hot", i, i % 7) for i in range(500)] + [("one", 1, 5)]
+    df = spark.createDataFrame(rows, "k string, at long, w long").repartition(5)
+    got = running_totals_within(df, ["k"], ["at"], {"total": F.col("w"), "no": F.lit(1)}, bucket_rows=16).collect()
+    want, seen = {}, {}
+    for k, at, w in rows:
+        total, no = seen.get(k, (0, 0))
+        want[k, at] = seen[k] = (total + w, no + 1)
+    assert {(r["k"], r["at"]): (r["total"], r["no"]) for r in got} == want and len(got) == len(rows)
