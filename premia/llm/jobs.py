@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from premia.llm import (
     bpe, centroids, license_scan, line_dedup, packing, periodic, quality_model, quality_rules, repeats, shards, simhash, toxicity,
 )
-from premia.session import materialize
+from premia.session import checkpoint_dir, materialize
 from premia.sources.tables import table_path
 
 SHARDS = 8
@@ -52,12 +53,21 @@ def find_licenses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, base: str) -> DataFrame:
-    """The shard and place of every document, shards nearly equal in bytes."""
+    """The shard and place of every document, shards nearly equal in bytes.
+
+    ``shard_if_grown`` is the document's shard once one more is added: the stored map is
+    edited, so that only the new shard gains documents.
+    """
     records = materialize(shards.slotted(documents(spark, base)))
-    placed = shards.map_table(spark, shards.first_map(shards.slot_sizes(records), SHARDS), version=1)
-    return shards.assign(records, placed).select(
+    sizes = shards.slot_sizes(records)
+    path = f"{checkpoint_dir(spark)}/shard-maps-{uuid.uuid4().hex}"
+    now, grown = (shards.edit_maps(spark, path, sizes, count) for count in (SHARDS, SHARDS + 1))
+    maps = spark.read.schema(shards.MAP).parquet(path)
+    after = maps.filter(F.col("version") == grown).select("virtual_slot", F.col("shard").alias("shard_if_grown"))
+    placed = shards.assign(records, maps.filter(F.col("version") == now)).join(F.broadcast(after), "virtual_slot")  # one row per slot
+    return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "shard_if_grown",
     )
 
 

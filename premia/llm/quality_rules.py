@@ -2,8 +2,8 @@
 
 Cheap counts are measured for every document.  The rules then run one after another and a
 document leaves at the first rule that rejects it, so later rules cost nothing for it.
-The order comes from a small sample: how long each rule takes there and how much it
-rejects; the rule with the most rejections per second goes first.  The order decides only
+The order comes from a small sample: how much each rule has to read there and how much it
+rejects; the rule with the most rejections for its cost goes first.  The order decides only
 the cost: a document is kept if no rule rejects it, whatever the order.
 
 Null and empty texts have no words and fail the length rule.  Rows are judged one by one,
@@ -12,7 +12,6 @@ so repeated rows and repeated ids get the same verdict each.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,10 +24,15 @@ SAMPLE_ROWS = 1000
 
 @dataclass(frozen=True)
 class Rule:
-    """A named SQL condition over the text and its measures; true rejects the document."""
+    """A named SQL condition over the text and its measures; true rejects the document.
+
+    ``cost`` is what checking one document takes, in SQL: 1 for comparing counts that are
+    there already, the text's length for every pass over it.
+    """
 
     name: str
     rejects: str
+    cost: str = "1"
 
 
 BASE_RULES = (
@@ -39,8 +43,8 @@ BASE_RULES = (
 RULES = BASE_RULES + (
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("long_words", "word_chars > 20 * n_words"),
-    Rule("repeated_lines", "10 * n_dup_lines > 3 * size(split(text, '\\n'))"),
-    Rule("shouting", r"2 * regexp_count(text, '\\p{Lu}{3}') > n_words"),
+    Rule("repeated_lines", "10 * n_dup_lines > 3 * size(split(text, '\\n'))", cost="1 + length(text)"),
+    Rule("shouting", r"2 * regexp_count(text, '\\p{Lu}{3}') > n_words", cost="1 + length(text)"),
 )
 
 
@@ -82,9 +86,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
     firsts = F.when(F.size("_codes") > 1, F.filter(F.sequence(F.lit(0), F.size("_codes") - 2), equal_next)).otherwise(none)
     place = lambda i: F.get("_codes", i).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1)
     paired = coded.withColumn("_firsts", firsts)
-    starts = paired.withColumn(
-        "_starts", F.array_union(F.transform("_firsts", place), F.transform("_firsts", lambda i: place(i + 1)))
+    likely = paired.withColumn(
+        "_likely", F.array_union(F.transform("_firsts", place), F.transform("_firsts", lambda i: place(i + 1)))
     )
+    # The longer a text, the fewer hash bits its codes keep; whole hashes decide.
+    hashed = F.transform("_likely", lambda at: F.struct(window(at.cast("int")).alias("hash"), at.alias("at")))
+    sure = likely.withColumn("_hashed", F.sort_array(hashed))
+    hash_at = lambda i: F.get("_hashed", i)["hash"]
+    twice = lambda x, i: (x["hash"] == hash_at(i - 1)) | (x["hash"] == hash_at(i + 1))
+    starts = sure.withColumn("_starts", F.transform(F.filter("_hashed", twice), lambda x: x["at"]))
     after = lambda k: F.transform("_starts", lambda x: x + k)
     covered = F.array_union(F.array_union(F.col("_starts"), after(1)), after(2))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines")
@@ -94,22 +104,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected documents per second of work, most first.
+    """The rules by rejected documents for their cost, most first.
 
-    Both are measured on at most ``sample_rows`` documents; each rule is timed three times
-    and its fastest run counts.
+    Both are summed over the first ``sample_rows`` documents, of which only these numbers
+    are fetched; a random sample would read the whole corpus once more.  The same documents
+    always give the same order.
     """
-    sample = measured.limit(sample_rows).persist()
-    sample.count()
-    gain = {}
-    for rule in rules:
-        took, rejected = [], 0
-        for _ in range(3):
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-            took.append(time.perf_counter() - began)
-        gain[rule.name] = rejected / min(took)
-    sample.unpersist()
+    facts = [F.struct(F.expr(rule.rejects).alias("rejects"), F.expr(rule.cost).alias("cost")).alias(rule.name) for rule in rules]
+    sample = measured.select(*facts).take(sample_rows)
+    gain = {r.name: sum(bool(s[r.name].rejects) for s in sample) / max(1, sum(s[r.name].cost for s in sample)) for r in rules}
     return sorted(rules, key=lambda rule: (-gain[rule.name], rule.name))
 
 

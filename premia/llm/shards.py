@@ -5,7 +5,7 @@ slots are placed on shards, by a small versioned map, so rebalancing or adding a
 edits the map and moves whole slots while all other records stay where they are.
 
 A record's size is the UTF-8 length of its text plus one byte, so null and empty texts
-count one byte.  Rows with equal or null ids share a slot.
+count one byte.  Rows with equal ids share a slot, and so do equal texts without ids.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import heapq
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 SLOTS = 8192
+MAP = "version int, virtual_slot int, shard int"
 
 
 def slotted(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -25,7 +27,8 @@ def slotted(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         "doc_id",
         (F.length(data) + 1).cast("long").alias("size"),
         F.crc32(data).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("virtual_slot"),
+        # Records without an id are spread by their text.
+        F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), data)), F.lit(slots)).cast("int").alias("virtual_slot"),
     )
 
 
@@ -50,7 +53,7 @@ def rebalanced(old: dict[int, int], sizes: dict[int, int], shards: int) -> dict[
     """Edit a map for ``shards`` shards, moving slots only out of shards above the mean.
 
     Slots of removed shards move first; then every shard gives up its smallest slots until
-    it is within the mean.  A shard that is added takes slots and gives none away.
+    it is within the mean.  Where shards are added, only those take slots.
     """
     mean = sum(sizes.values()) / shards
     held = {shard: 0 for shard in range(shards)}
@@ -62,7 +65,8 @@ def rebalanced(old: dict[int, int], sizes: dict[int, int], shards: int) -> dict[
             kept[slot] = shard
         else:
             moving.append(slot)
-    load = [(size, shard) for shard, size in held.items()]
+    added = held.keys() - set(old.values())
+    load = [(size, shard) for shard, size in held.items() if shard in added or not added]
     heapq.heapify(load)
     for slot in moving:
         size, shard = load[0]
@@ -73,7 +77,7 @@ def rebalanced(old: dict[int, int], sizes: dict[int, int], shards: int) -> dict[
 
 def map_table(spark: SparkSession, placed: dict[int, int], version: int) -> DataFrame:
     """A map as rows ``version``, ``virtual_slot``, ``shard``, to be appended to the stored maps."""
-    return spark.createDataFrame([(version, s, p) for s, p in sorted(placed.items())], "version int, virtual_slot int, shard int")
+    return spark.createDataFrame([(version, s, p) for s, p in sorted(placed.items())], MAP)
 
 
 def latest_map(maps: DataFrame) -> DataFrame:
@@ -82,6 +86,25 @@ def latest_map(maps: DataFrame) -> DataFrame:
     return maps.join(F.broadcast(newest), "version")
 
 
+def edit_maps(spark: SparkSession, path: str, sizes: dict[int, int], shards: int) -> int:
+    """Store the next version of the map at ``path`` and return its number.
+
+    The first version places all slots anew; every later one edits the newest stored map
+    for the present sizes and number of shards.
+    """
+    try:
+        newest = latest_map(spark.read.schema(MAP).parquet(path)).collect()  # one row per slot
+    except AnalysisException:
+        newest = []
+    if newest:
+        version = newest[0]["version"] + 1
+        placed = rebalanced({r["virtual_slot"]: r["shard"] for r in newest}, sizes, shards)
+    else:
+        version, placed = 1, first_map(sizes, shards)
+    map_table(spark, placed, version).coalesce(1).write.mode("append").parquet(path)
+    return version
+
+
 def assign(records: DataFrame, placed: DataFrame) -> DataFrame:
     """Add each record's ``shard`` and its ``slot``: its place in the shard, gapless from 0.
 

@@ -4,6 +4,7 @@ A binary trie of the fingerprints is joined with itself: pairs of nodes go down
 add up the bits in which they differ, and stop once there are too many.  To spread the
 work, fingerprints are rotated four times by 16 bits.  Two that differ in at most three
 bits agree on one whole 16-bit block, so they meet below the same node in one rotation.
+Where very many share a block, the 48 bits after it are rotated by 12 bits in the same way.
 Only distinct fingerprints take part; copies cost nothing more.
 
 Texts of fewer words than a shingle are one shingle; null and empty texts have fingerprint
@@ -23,6 +24,8 @@ from premia.session import materialize
 
 SEED = 42
 BLOCK = 16
+PIECE = 12
+CROWDED = 1 << 20  # fingerprints with one block in common that are spread over several tasks
 PAIRS = 1 << 20  # node pairs handled at once
 
 
@@ -104,23 +107,38 @@ def trie_groups(values: np.ndarray, most: int, depth: int = 0) -> np.ndarray:
     return parent
 
 
-def near_links(distinct: DataFrame, bits: int = 3) -> DataFrame:
+def turn_rest(values: np.ndarray, by: int) -> np.ndarray:
+    """Rotate the bits after the leading block to the left."""
+    width = 64 - BLOCK
+    mask = np.uint64((1 << width) - 1)
+    rest = values & mask
+    return (values & ~mask) | ((rest << np.uint64(by)) & mask) | (rest >> np.uint64(width - by))
+
+
+def near_links(distinct: DataFrame, bits: int = 3, crowded: int = CROWDED) -> DataFrame:
     """Links between distinct fingerprints (``fingerprint``) that differ in at most
-    ``bits`` bits, as stars: enough to connect each group, not one row per pair."""
+    ``bits`` bits, as stars: enough to connect each group, not one row per pair.
+
+    A block that more than ``crowded`` fingerprints share is split by the pieces after it;
+    close fingerprints agree on one of those as well.
+    """
     if not 0 <= bits < 64 // BLOCK:
         raise ValueError("at most three bits can differ")
 
     def run(batches):
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        parts = [[b.column(c).to_numpy() for c in ("turn", "piece", "value")] for b in batches]
         if not parts:
             return
-        turns, values = (np.concatenate(x) for x in zip(*parts))
-        for turn in np.unique(turns):
-            back = np.uint64(BLOCK * int(turn))
-            rolled = np.sort(values[turns == turn].view(np.uint64))
-            groups = trie_groups(rolled, bits, BLOCK)
+        turns, pieces, values = (np.concatenate(x) for x in zip(*parts))
+        for turn, piece in sorted(set(zip(turns.tolist(), pieces.tolist()))):
+            back = np.uint64(BLOCK * turn)
+            chosen = values[(turns == turn) & (pieces == piece)].view(np.uint64)
+            ahead = PIECE * max(piece, 0)
+            rolled = np.sort(turn_rest(chosen, ahead))
+            groups = trie_groups(rolled, bits, BLOCK + (PIECE if piece >= 0 else 0))
             linked = np.flatnonzero(groups != np.arange(len(groups)))
-            node, root = (((v >> back) | (v << (np.uint64(64) - back))) if back else v for v in (rolled[linked], rolled[groups[linked]]))
+            ends = (turn_rest(v, 64 - BLOCK - ahead) for v in (rolled[linked], rolled[groups[linked]]))
+            node, root = (((v >> back) | (v << (np.uint64(64) - back))) if back else v for v in ends)
             yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), pa.array(root.view(np.int64))], ["node", "root"])
 
     # A rotation to the left by whole blocks; block 0 then leads.
@@ -131,8 +149,14 @@ def near_links(distinct: DataFrame, bits: int = 3) -> DataFrame:
         )
         for k in range(64 // BLOCK)
     ]
-    rows = distinct.select(F.inline(F.array(*turned)))
-    return rows.repartition("turn", F.shiftrightunsigned("value", 64 - BLOCK)).mapInArrow(run, "node long, root long")
+    rows = distinct.select(F.inline(F.array(*turned))).withColumn("block", F.shiftrightunsigned("value", 64 - BLOCK))
+    counts = rows.groupBy("turn", "block").agg(F.count("*").alias("held"))  # at most 4 x 65536 rows
+    split = F.broadcast(counts.filter(F.col("held") > crowded).select("turn", "block", F.lit(True).alias("split")))
+    pieces = F.when(F.col("split"), F.array(*map(F.lit, range((64 - BLOCK) // PIECE)))).otherwise(F.array(F.lit(-1)))
+    spread = rows.join(split, ["turn", "block"], "left").select("turn", "block", "value", F.explode(pieces).alias("piece"))
+    after = F.call_function("shiftrightunsigned", F.col("value"), F.lit(64 - BLOCK - PIECE) - PIECE * F.col("piece"))
+    shared = F.when(F.col("piece") >= 0, after.bitwiseAND((1 << PIECE) - 1)).otherwise(0)
+    return spread.repartition("turn", "block", "piece", shared).select("turn", "piece", "value").mapInArrow(run, "node long, root long")
 
 
 def near_groups(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:

@@ -44,6 +44,14 @@ def test_rule_order_never_changes_who_is_kept(documents):
     assert kept[0] == kept[1] == kept[2]
 
 
+def test_rules_are_ordered_by_rejections_for_their_cost(documents):
+    measured = quality_rules.text_measures(documents(["WORD " * 60, "few words", "# | " * 60, "few"]))
+    orders = [[rule.name for rule in quality_rules.order_rules(measured)] for _ in range(2)]
+    # Two rejections each, then one, then one for reading all texts; the last two reject none.
+    wanted = ["few_words", "repeated_words", "symbols", "shouting", "long_words", "repeated_lines"]
+    assert orders == [wanted, wanted]
+
+
 def test_rules_reject_junk_and_keep_prose(documents):
     prose = " ".join(f"word{i} then{i} a{i} next{i} one{i}" for i in range(40))
     junk = [prose.upper(), " | ".join(prose.split()), "same " * 300, "\n".join(["one line of text that repeats"] * 40)]
@@ -115,6 +123,14 @@ def test_an_added_shard_only_takes_slots(spark):
     assert {r["virtual_slot"]: r["shard"] for r in shards.latest_map(stored).collect()} == new
 
 
+def test_stored_maps_are_edited_when_a_shard_is_added(spark, tmp_path):
+    path, sizes = str(tmp_path / "maps"), {s: 1 + s % 5 for s in range(shards.SLOTS)}
+    assert [shards.edit_maps(spark, path, sizes, count) for count in (8, 9)] == [1, 2]
+    rows = spark.read.parquet(path).collect()
+    old, new = ({r["virtual_slot"]: r["shard"] for r in rows if r["version"] == v} for v in (1, 2))
+    assert old == shards.first_map(sizes, 8) and {new[s] for s in old if old[s] != new[s]} == {8}
+
+
 @pytest.mark.parametrize("texts", [[], [None, None], [(None, "a"), (None, "a"), (1, None)]])
 def test_empty_tables_and_missing_ids(spark, documents, texts):
     docs = documents(texts)

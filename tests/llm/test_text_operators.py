@@ -177,6 +177,23 @@ def test_long_chains_of_links(spark):
     assert {(root[a] == root[b]) == (groups[a] == groups[b]) for a in prints for b in prints} == {True}
 
 
+def test_links_within_crowded_blocks(spark):
+    rng = random.Random(3)
+    common = rng.getrandbits(16) << 48
+    prints = {i: common | rng.getrandbits(48) for i in range(150)}
+    for i in range(150, 400):
+        prints[i] = prints[rng.randrange(i)]
+        for _ in range(rng.choice([2, 3, 4])):
+            prints[i] ^= 1 << rng.randrange(64)
+    signed = sorted({v - (v >> 63 << 64) for v in prints.values()})
+    frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    groups = smallest_reachable(prints)
+    for crowded in (2, 50):
+        roots = {r["node"]: r["root"] for r in simhash.components(simhash.near_links(frame, crowded=crowded)).collect()}
+        root = {i: roots.get(v - (v >> 63 << 64), v - (v >> 63 << 64)) for i, v in prints.items()}
+        assert {(root[a] == root[b]) == (groups[a] == groups[b]) for a in prints for b in prints} == {True}
+
+
 def test_repeated_passages(documents, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     seen = Counter(d[p : p + 400] for d in data.values() for p in range(len(d) - 399))
