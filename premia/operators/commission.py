@@ -104,11 +104,12 @@ def commission_rule_match(basis: DataFrame, rules: DataFrame, keys: Sequence[str
 
     ``basis`` has ``keys``, ``basis_no``, ``cost_center_id``, ``account_id``, ``days``
     and ``agent_id`` (the policy's agent).  ``kind`` is AGENT for the agent's own rules
-    and GENERIC for rules without agent.  NULL keys or days match nothing.
+    and GENERIC for rules without agent.  NULL keys or days match nothing.  The row's
+    ``account_id`` is passed on for the tax lookup.
     """
     matched = _band_join(basis, rules)
     kind = F.when(F.col("_rule_agent").isNull(), F.lit("GENERIC")).otherwise(F.lit("AGENT"))
-    return matched.select(*keys, "basis_no", kind.alias("kind"), *RULE_COLUMNS).distinct()
+    return matched.select(*keys, "basis_no", "account_id", kind.alias("kind"), *RULE_COLUMNS).distinct()
 
 
 def commission_rule_fallback(matched: DataFrame, keys: Sequence[str], cfg: PostingConfig) -> DataFrame:
@@ -152,14 +153,11 @@ def type_order(comm_type: Column, cfg: PostingConfig) -> Column:
     return expr.otherwise(len(cfg.commission_types) + 1)
 
 
-def commission_rates(
-    fallback: DataFrame, basis: DataFrame, tax: DataFrame, keys: Sequence[str], cfg: PostingConfig
-) -> DataFrame:
+def commission_rates(fallback: DataFrame, tax: DataFrame, keys: Sequence[str], cfg: PostingConfig) -> DataFrame:
     """Priced lines: band, percentage, taxable flag (NULL counts as 0), type and tax
     percentage (0 unless taxable), numbered per request in type order early,
     collection, basic, then basis row, from day, percentage, to day."""
-    with_acct = fallback.join(basis.select(*keys, "basis_no", "account_id"), [*keys, "basis_no"])
-    with_tax = with_acct.join(tax.select("policy_number", "account_id", "tax_pct"), ["policy_number", "account_id"], "left")
+    with_tax = fallback.join(tax.select("policy_number", "account_id", "tax_pct"), ["policy_number", "account_id"], "left")
     taxable = F.when(F.col("is_taxable") == 1, 1).otherwise(0)
     priced = with_tax.select(
         *keys,

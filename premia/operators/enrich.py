@@ -6,6 +6,7 @@ join multiplies policy rows, and ties are broken by the lowest key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -82,13 +83,13 @@ def first_agent(shares: Column, agent_role: int) -> Column:
     return F.try_element_at(agents, F.lit(1))["customer_id"]
 
 
-def policy_parties(base: DataFrame, parties: DataFrame, cfg: PostingConfig) -> DataFrame:
+def policy_parties(base: DataFrame, parties: DataFrame, cfg: PostingConfig, keep: Sequence[str] = ()) -> DataFrame:
     """Payee name, branch and agent of each policy.
 
     ``base`` has ``policy_number``, ``customer_id``, ``branch_id`` and ``shares``.
     The branch falls back to the default when it is not in the branch register; the
     agent is the first agent-role share; ``agent_found`` is false only for a set
-    agent that is not a party.
+    agent that is not a party.  ``keep`` names further columns of ``base`` to pass on.
     """
     names = parties.select(F.col("party_id").alias("customer_id"), F.col("name").alias("_name"), F.lit(True).alias("_is_party"))
     agents = parties.select(F.col("party_id").alias("agent_id"), F.lit(True).alias("_agent_party"))
@@ -111,6 +112,7 @@ def policy_parties(base: DataFrame, parties: DataFrame, cfg: PostingConfig) -> D
             "agent_found"
         ),
         F.coalesce(F.col("_is_party"), F.lit(False)).alias("customer_found"),
+        *keep,
     )
 
 
@@ -126,28 +128,31 @@ def policy_context(
     validation and pricing.
     """
     wanted = numbers.select("policy_number").distinct()
-    # Only the batch's policy rows are reduced to one per number, not the register.
-    rows = policy_rows(policies.join(wanted, "policy_number", "left_semi"))
-    joined = wanted.join(rows, "policy_number")
-    base = joined.select(
+    currency = F.when(F.col("currency").isNull() | (F.col("currency") == ""), F.lit(cfg.default_currency)).otherwise(F.col("currency"))
+    # Only the batch's policy rows are reduced to one per number, not the register, and
+    # only the columns used here; of the shares, the first agent's is enough.
+    used = policies.select(
+        "policy_number", "policy_id", "customer_id", "account_customer_id", "currency", "net_premium", "payment_method",
+        "branch_id", "issue_date", "effective_date",
+        F.slice(F.filter("shares", lambda s: s["role_type"] == cfg.agent_role), 1, 1).alias("shares"),
+    )
+    base = policy_rows(used.join(wanted, "policy_number", "left_semi")).select(
         "policy_number",
         "policy_id",
         policy_customer(F.col("account_customer_id"), F.col("customer_id")).alias("customer_id"),
         F.coalesce(r5(F.col("net_premium")), F.lit(0).cast("decimal(18,5)")).alias("premium"),
-        F.when(F.col("currency").isNull() | (F.col("currency") == ""), F.lit(cfg.default_currency))
-        .otherwise(F.col("currency"))
-        .alias("currency"),
+        currency.alias("currency"),
         F.coalesce(F.col("payment_method"), F.lit(cfg.default_payment_method)).alias("payment_method"),
         "branch_id",
         "shares",
         "net_premium",
         "effective_date",
     )
-    parties_of = policy_parties(base.select("policy_number", "customer_id", "branch_id", "shares"), parties, cfg)
-    rate = exchange_rate_lookup(base.select("currency"), rates, cfg.run_date)
+    # Currencies are few: those of all given policies cost less than finding the batch's.
+    rate = exchange_rate_lookup(policies.select(currency.alias("currency")), rates, cfg.run_date)
+    kept = ["policy_id", "premium", "currency", "payment_method", "net_premium", "effective_date"]
     return (
-        base.drop("branch_id", "shares")
-        .join(parties_of.drop("customer_id"), "policy_number")
+        policy_parties(base, parties, cfg, kept)
         .join(rate.select("currency", "rate"), "currency", "left")
         .select(
             "policy_number",
@@ -183,14 +188,8 @@ def ledger_link(context: DataFrame, installments: DataFrame, journals: DataFrame
     pj = policy_journals(context, installments)
     premium = journals.filter(F.col("journal_type") == cfg.premium_journal_type).select("journal_id")
     first_journal = pj.join(premium, "journal_id").groupBy("policy_number").agg(F.min("journal_id").alias("journal_id"))
-    candidates = invoices.filter(F.col("journal_type") == cfg.premium_journal_type).join(
-        first_journal.select("journal_id"), "journal_id", "left_semi"
-    )
-    inv = first_per_key(
-        candidates,
-        ["journal_id"],
-        ["invoice_serial"],
-        ["invoice_serial", "line_serial"],
+    inv = invoices.filter(F.col("journal_type") == cfg.premium_journal_type).groupBy("journal_id").agg(
+        F.min_by("line_serial", "invoice_serial").alias("line_serial"), F.min("invoice_serial").alias("invoice_serial")
     )
     out = context.select("policy_number").join(first_journal, "policy_number", "left").join(inv, "journal_id", "left")
     return out.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premia.config import PostingConfig
@@ -26,7 +26,7 @@ from premia.operators import numbering as N
 from premia.operators import staging as S
 from premia.operators import validate as V
 from premia.plans.versions import fingerprint, split_files
-from premia.session import materialize
+from premia.session import stored
 from premia.sources.tables import Ledger
 
 KEYS = ["policy_number"]
@@ -68,50 +68,59 @@ class PostingRun:
                 req = req.withColumn("pre_accepted", F.lit(False))
             if "element_id" not in req.columns:
                 req = req.withColumn("element_id", F.lit(None).cast("string"))
-            return materialize(req)
+            return stored(req)
         rows = S.pending_policies(self.ledger["staged_policies"], self.ledger["accepted_policies"])
-        return materialize(rows.withColumn("pre_accepted", F.lit(False)))
+        return stored(rows.withColumn("pre_accepted", F.lit(False)))
 
     @cached_property
     def numbers(self) -> DataFrame:
         return self.pending.select("policy_number").distinct()
 
+    @cached_property
+    def policies(self) -> DataFrame:
+        """All rows of the requested policies in the register."""
+        return stored(self.ledger["policies"].drop("subject_ids").join(self.numbers, "policy_number", "left_semi"))
+
+    @cached_property
+    def installments(self) -> DataFrame:
+        """Installments of the requested policies; most steps reach the ledger through them."""
+        ids = self.policies.select("policy_id")
+        return stored(self.ledger["installments"].drop("due_date", "amount").join(ids, "policy_id", "left_semi"))
+
     @cached_property
     def context(self) -> DataFrame:
         L = self.ledger
-        return materialize(E.policy_context(self.numbers, L["policies"], L["parties"], L["exchange_rates"], self.cfg))
+        return stored(E.policy_context(self.numbers, self.policies, L["parties"], L["exchange_rates"], self.cfg))
 
     @cached_property
     def link(self) -> DataFrame:
         L = self.ledger
-        return materialize(E.ledger_link(self.context, L["installments"], L["journals"], L["invoices"], self.cfg))
+        return stored(E.ledger_link(self.context, self.installments, L["journals"], L["invoices"], self.cfg))
 
     @cached_property
     def cost_centers(self) -> DataFrame:
-        return materialize(E.cost_center_lookup(self.context, self.ledger["installments"], self.ledger["journal_lines"]))
+        return stored(E.cost_center_lookup(self.context, self.installments, self.ledger["journal_lines"]))
 
     @cached_property
     def netting(self) -> DataFrame:
-        return materialize(E.netting_invoice(self.link, self.ledger["invoices"]))
+        return stored(E.netting_invoice(self.link, self.ledger["invoices"]))
 
     # ------------------------------------------------------------- commission
 
     @cached_property
     def basis(self) -> DataFrame:
         L = self.ledger
-        return materialize(C.commission_basis(self.context, L["policies"], L["installments"], L["journals"], L["journal_lines"], self.cfg))
+        return stored(C.commission_basis(self.context, self.policies, self.installments, L["journals"], L["journal_lines"], self.cfg))
 
     @cached_property
     def days(self) -> DataFrame:
         return self.context.select(
-            "policy_number", "effective_date", C.commission_days(F.col("effective_date"), F.lit(self.cfg.run_date)).alias("days")
+            "policy_number", "agent_id", "effective_date", C.commission_days(F.col("effective_date"), F.lit(self.cfg.run_date)).alias("days")
         )
 
     @cached_property
     def rule_match(self) -> DataFrame:
-        inputs = self.basis.join(self.days.select("policy_number", "days"), "policy_number").join(
-            self.context.select("policy_number", "agent_id"), "policy_number"
-        )
+        inputs = self.basis.join(self.days.select("policy_number", "agent_id", "days"), "policy_number")
         return C.commission_rule_match(inputs, self.ledger["commission_rules"], KEYS)
 
     @cached_property
@@ -124,7 +133,7 @@ class PostingRun:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return materialize(C.commission_rates(self.rule_fallback, self.basis, self.tax, KEYS, self.cfg))
+        return stored(C.commission_rates(self.rule_fallback, self.tax, KEYS, self.cfg))
 
     @cached_property
     def amounts(self) -> DataFrame:
@@ -140,7 +149,7 @@ class PostingRun:
         basis = self.basis.join(asked, "policy_number")
         matched = C.commission_rule_match(basis, self.ledger["commission_rules"], keys)
         kept = C.commission_rule_fallback(matched, keys, self.cfg)
-        rates = C.commission_rates(kept, basis, self.tax, keys, self.cfg)
+        rates = C.commission_rates(kept, self.tax, keys, self.cfg)
         return C.commission_amounts(rates, ctx, keys).join(asked.select(*keys, "days"), keys)
 
     @cached_property
@@ -149,7 +158,7 @@ class PostingRun:
         flags = E.receivable_without_agent(linked, self.ledger["journal_lines"], self.cfg)
         has_rule = self.rates.select("policy_number").distinct().withColumn("has_rule", F.lit(True))
         out = flags.join(has_rule, "policy_number", "left")
-        return materialize(out.select(
+        return stored(out.select(
             "policy_number",
             "null_agent_line",
             F.coalesce(F.col("has_rule"), F.lit(False)).alias("has_rule"),
@@ -176,7 +185,7 @@ class PostingRun:
         ok = self.facts.filter(F.col("pre_reason").isNull()).select("policy_number")
         eligible = self.eligibility.filter(F.col("eligible")).select("policy_number")
         amounts = self.amounts.join(ok, "policy_number", "left_semi").join(eligible, "policy_number", "left_semi")
-        return C.commission_posting_amounts(amounts, self.context)
+        return stored(C.commission_posting_amounts(amounts, self.context))
 
     @cached_property
     def reasons(self) -> DataFrame:
@@ -197,7 +206,7 @@ class PostingRun:
             "agent_missing",
             (F.coalesce(F.col("n_lines"), F.lit(0)) > 0) & (F.col("agent_id").isNull() | (F.col("agent_id") == 0)),
         )
-        return materialize(out.select("policy_number", V.full_reason(F.col("pre_reason")).alias("reason")))
+        return stored(out.select("policy_number", V.full_reason(F.col("pre_reason")).alias("reason")))
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -221,7 +230,7 @@ class PostingRun:
         out = col
         for other in (jr, inv, acc, counters, note):
             out = out.withColumn("_k", F.lit(0)).join(_one_row(other), "_k").drop("_k")
-        return materialize(out)
+        return stored(out)
 
     @cached_property
     def posted(self) -> DataFrame:
@@ -230,15 +239,15 @@ class PostingRun:
         success = self.validation.filter(F.col("status") == "SUCCESS").select("id", "policy_number", "position")
         lines = self.posting_amounts.groupBy("policy_number").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
         base = success.join(lines, "policy_number", "left").withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
+        # Numbering reads its rows several times; they are few columns, the others join later.
         ranked = running_sums(
-            base,
+            stored(base.join(self.context.select("policy_number", "agent_id"), "policy_number")),
             ["position"],
             {"succ_before": F.lit(1), "cn_before": F.col("n_lines"), "obj_before": F.col("n_lines") + 1},
             rank="position",
         )
         ctx = self.context.select(
-            "policy_number", "policy_id", "customer_id", "premium", "currency", "payment_method", "rate", "payee",
-            "branch_id", "agent_id",
+            "policy_number", "policy_id", "customer_id", "premium", "currency", "payment_method", "rate", "payee", "branch_id",
         )
         link = self.link.select(
             "policy_number", F.col("journal_id").alias("premium_journal_id"), F.col("invoice_serial").alias("premium_invoice_serial"),
@@ -246,7 +255,7 @@ class PostingRun:
         )
         element = self.pending.select("id", "element_id")
         joined = (
-            ranked.join(ctx, "policy_number")
+            self._with_note_issuer(ranked).join(ctx, "policy_number")
             .join(link, "policy_number")
             .join(self.cost_centers, "policy_number", "left")
             .join(self.netting.select("policy_number", "netting_invoice"), "policy_number", "left")
@@ -267,31 +276,35 @@ class PostingRun:
             (F.col("max_invoice_serial") + receipt_seq).alias("receipt_invoice_serial"),
             (F.col("rv_counter") + F.col("succ_before") + 1).alias("rv_no"),
             "max_journal_id", "max_invoice_serial", "cn_counter", "has_note", "note_party",
+            self._receipt_agent().alias("receipt_agent_id"),
         )
-        return materialize(self._with_receipt_agent(out))
+        return stored(out)
 
-    def _with_receipt_agent(self, posted: DataFrame) -> DataFrame:
-        """The receipt agent: the party of the newest credit-note invoice at that moment.
+    def _with_note_issuer(self, ranked: DataFrame) -> DataFrame:
+        """Add ``issuer_agent_id``: the agent of the run's newest credit note at that moment.
 
-        Credit notes of this run are newer than any in the ledger, so for a policy the
-        newest is the last note of the latest policy at or before it that has notes.
+        It is the last note of the latest policy at or before this one that has notes.
         That policy is found by an equi-join on the running note count: its
         ``cn_before + n_lines`` equals the policy's own running count.
         """
         if self.cfg.receipt_agent_scope == "policy":
-            own = F.when((F.col("agent_id").isNotNull()) & (F.col("agent_id") != 0), F.col("agent_id")).otherwise(F.col("customer_id"))
-            return posted.withColumn("receipt_agent_id", own)
-        issuers = posted.filter(F.col("n_lines") > 0).select(
-            (F.col("cn_before") + F.col("n_lines")).alias("_notes_upto"), F.col("agent_id").alias("_issuer_agent")
-        )
-        running = posted.withColumn("_notes_upto", F.col("cn_before") + F.col("n_lines"))
-        joined = running.join(issuers, "_notes_upto", "left")
-        agent = (
-            F.when(F.col("_notes_upto") > 0, F.col("_issuer_agent"))
+            return ranked
+        running = stored(ranked.withColumn("_notes_upto", F.col("cn_before") + F.col("n_lines")))
+        issuers = running.filter(F.col("n_lines") > 0).select("_notes_upto", F.col("agent_id").alias("issuer_agent_id"))
+        return running.join(issuers, "_notes_upto", "left").drop("_notes_upto")
+
+    def _receipt_agent(self) -> Column:
+        """The party of the newest credit-note invoice at that moment, else the customer.
+
+        Credit notes of this run are newer than any in the ledger.
+        """
+        if self.cfg.receipt_agent_scope == "policy":
+            return F.when((F.col("agent_id").isNotNull()) & (F.col("agent_id") != 0), F.col("agent_id")).otherwise(F.col("customer_id"))
+        return (
+            F.when(F.col("cn_before") + F.col("n_lines") > 0, F.col("issuer_agent_id"))
             .when(F.col("has_note"), F.col("note_party"))
             .otherwise(F.col("customer_id"))
         )
-        return joined.withColumn("receipt_agent_id", agent).drop("_notes_upto", "_issuer_agent")
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -302,7 +315,7 @@ class PostingRun:
             "cn_before", "max_journal_id", "max_invoice_serial", "cn_counter",
         )
         j = self.posting_amounts.join(p, "policy_number")
-        return materialize(j.select(
+        return stored(j.select(
             "*",
             (F.col("max_journal_id") + F.col("obj_before") + F.col("line_no")).alias("journal_id"),
             (F.col("max_invoice_serial") + F.col("obj_before") + F.col("line_no")).alias("invoice_serial"),
@@ -315,7 +328,7 @@ class PostingRun:
     @cached_property
     def settled(self) -> DataFrame:
         """The invoices and journals that owe nothing after the run."""
-        return materialize(M.settled_records(self.posted, self.ledger["installments"], self.ledger["journals"], self.cfg))
+        return stored(M.settled_records(self.posted, self.installments, self.ledger["journals"], self.cfg))
 
     @cached_property
     def touched(self) -> dict[str, tuple[list[str], DataFrame]]:

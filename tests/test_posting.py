@@ -173,3 +173,37 @@ def test_an_existing_reference_stops_the_run_before_it_writes(spark):
     with pytest.raises(B.SegmentCodeConflict):
         B.post(run, out, "r1")
     assert os.listdir(out) == []
+
+
+def test_installments_of_the_ledger_are_read_once(spark):
+    """All steps of a run follow the few installments of its own policies."""
+    read = []
+
+    class Watched(Ledger):
+        def __getitem__(self, name):
+            read.append(name)
+            return super().__getitem__(name)
+
+    run = PostingRun(Watched(spark, frames=ledger_frames(spark, **basic_policy_tables())), PostingConfig(as_of=AS_OF))
+    assert run.settled.count() == 2
+    assert read.count("installments") == 1
+    assert read.count("policies") == 1
+
+
+def test_receipt_agent_is_that_of_the_newest_note(spark):
+    """A policy without notes of its own takes the agent of the last policy that has some."""
+    tables = basic_policy_tables()
+    later = [(2, "P-2", 11, 501, 7001), (3, "P-3", 12, 502, 7002)]
+    for n, number, policy_id, agent, journal in later:
+        tables["staged_policies"].append(dict(tables["staged_policies"][0], id=n, policy_number=number, created_at=datetime(2026, 11, 30, 8 + n)))
+        shares = [dict(role_type=3, customer_id=agent, share_pct=D("0")), dict(role_type=3, customer_id=500, share_pct=D("0"))]
+        tables["policies"].append(dict(tables["policies"][0], policy_number=number, policy_id=policy_id, shares=shares))
+        tables["parties"].append(dict(tables["parties"][1], party_id=agent))
+        tables["installments"].append(dict(tables["installments"][0], installment_id=1000 + n, policy_id=policy_id, journal_ids=[journal]))
+        tables["journals"].append(dict(tables["journals"][0], journal_id=journal, segment_code=f"DN-{journal}"))
+        tables["invoices"].append(dict(tables["invoices"][0], invoice_serial=9000 + n, journal_id=journal))
+        tables["journal_lines"] += [dict(line, journal_id=journal, agent_id=agent, policy_number=number) for line in tables["journal_lines"][:2]]
+    # The last policy has a receivable line without an agent, so it earns no commission.
+    tables["journal_lines"][-2]["agent_id"] = None
+    posted = {r["policy_number"]: (r["n_lines"], r["agent_id"], r["receipt_agent_id"]) for r in make_run(spark, tables).posted.collect()}
+    assert posted == {"P-1": (1, 500, 500), "P-2": (1, 501, 501), "P-3": (0, 502, 501)}
