@@ -4,6 +4,8 @@ import os
 from datetime import datetime
 
 from ledgers import frame
+from premia.sources import uploads
+from premia.streaming import intake_stream
 from premia.streaming.intake_stream import STATE, IntakeState, current_staging, job_summaries, start_intake_stream
 
 
@@ -35,3 +37,24 @@ def test_batches_log_their_changes_and_are_folded(spark, tmp_path):
     assert last["base"] and len(last["logs"]) == 2
     sizes = [spark.read.schema(STATE).parquet(f"{log}/staging").count() for log in last["logs"]]
     assert sizes == [2, 1]  # S-3 goes and comes; N-2 comes
+
+
+def test_steps_after_decoding_need_few_tasks_for_many_files(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(40):
+        deliver(folder, f"f{i}.csv", [f"N-{i}"], 10)
+    parts = []
+
+    def rows(decoded):
+        parts.append(decoded.rdd.getNumPartitions())
+        return uploads_rows(decoded)
+
+    uploads_rows = uploads.upload_rows
+    monkeypatch.setattr(intake_stream.U, "upload_rows", rows)
+    accepted = frame(spark, "accepted_policies", [])
+    files = spark.read.format("binaryFile").load(str(folder)).repartition(40)
+    state = IntakeState(spark, str(tmp_path / "state"), frame(spark, "staged_policies", []))
+    intake_stream.apply_batch(state, files, accepted, 0)
+    assert current_staging(state).count() == 40
+    assert parts[0] <= 10
