@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 import premia
-from premia.session import shared_folder
+from premia.session import COMPRESSION, shared_folder
 from premia.sources.tables import Ledger
 
 COMMIT_MARKER = "_commit"
@@ -97,7 +97,7 @@ def commit(spark: SparkSession, folder: str, make: Callable[[], dict[str, DataFr
     def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
         name, df = item
         path = f"{attempt}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(WRITERS) as pool:

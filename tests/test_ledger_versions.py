@@ -12,6 +12,7 @@ from ledgers import basic_policy_tables, frame, ledger_folder
 from premia.config import PostingConfig
 from premia.plans import audit_jobs, batch, correction_jobs, jobs, versions
 from premia.plans.posting_run import PostingRun
+from premia.session import stored
 from premia.sources.tables import Ledger
 
 
@@ -166,3 +167,10 @@ def test_deleted_collections_are_reversed_once(spark, tmp_path):
     assert after["journals"].count() == 6 and after["journal_lines"].count() == 11
     again = correction_jobs.reverse_collections(after, cfg)
     assert again.rows["journals"] == again.rows["journal_lines"] == 0
+
+
+def test_steps_and_results_are_written_compactly(spark, tmp_path):
+    step = stored(spark.range(3).coalesce(1))
+    done = versions.commit(spark, f"{tmp_path}/run", lambda: {"a": step})
+    for (file,) in (step.inputFiles(), done.files("a")):
+        assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
