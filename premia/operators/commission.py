@@ -106,8 +106,11 @@ def commission_rule_match(basis: DataFrame, rules: DataFrame, keys: Sequence[str
     and ``agent_id`` (the policy's agent).  ``kind`` is AGENT for the agent's own rules
     and GENERIC for rules without agent.  NULL keys or days match nothing.  The row's
     ``account_id`` is passed on for the tax lookup.
+
+    Rows are dealt out by policy before rules multiply them; all later steps of pricing
+    work within a policy and leave them where they are.
     """
-    matched = _band_join(basis, rules)
+    matched = _band_join(basis.repartition("policy_number"), rules)
     kind = F.when(F.col("_rule_agent").isNull(), F.lit("GENERIC")).otherwise(F.lit("AGENT"))
     return matched.select(*keys, "basis_no", "account_id", kind.alias("kind"), *RULE_COLUMNS).distinct()
 
@@ -157,7 +160,10 @@ def commission_rates(fallback: DataFrame, tax: DataFrame, keys: Sequence[str], c
     """Priced lines: band, percentage, taxable flag (NULL counts as 0), type and tax
     percentage (0 unless taxable), numbered per request in type order early,
     collection, basic, then basis row, from day, percentage, to day."""
-    with_tax = fallback.join(tax.select("policy_number", "account_id", "tax_pct"), ["policy_number", "account_id"], "left")
+    # One row per policy: a join on the account too would deal out all lines anew.
+    taxes = tax.groupBy("policy_number").agg(F.collect_list(F.struct("account_id", "tax_pct")).alias("_taxes"))
+    of_account = F.filter("_taxes", lambda t: t["account_id"] == F.col("account_id"))
+    with_tax = fallback.join(taxes, "policy_number", "left").withColumn("tax_pct", F.try_element_at(of_account, F.lit(1))["tax_pct"])
     taxable = F.when(F.col("is_taxable") == 1, 1).otherwise(0)
     priced = with_tax.select(
         *keys,

@@ -1,6 +1,7 @@
 """A posting run on small hand-built ledgers: reasons, ids, balance, batch writes."""
 
 import tempfile
+import threading
 from datetime import datetime
 from decimal import Decimal as D
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgers import basic_policy_tables, frame, ledger_frames
 from premia.config import PostingConfig
+from premia.operators import commission as C
+from premia.operators import enrich as E
 from premia.operators import posting as P
 from premia.plans import batch as B
-from premia.plans.posting_run import PostingRun
+from premia.plans.posting_run import KEYS, PostingRun
 from premia.plans.versions import COMMIT_MARKER
 from premia.sources.tables import Ledger
 
@@ -207,3 +210,14 @@ def test_receipt_agent_is_that_of_the_newest_note(spark):
     tables["journal_lines"][-2]["agent_id"] = None
     posted = {r["policy_number"]: (r["n_lines"], r["agent_id"], r["receipt_agent_id"]) for r in make_run(spark, tables).posted.collect()}
     assert posted == {"P-1": (1, 500, 500), "P-2": (1, 501, 501), "P-3": (0, 502, 501)}
+
+
+def test_pricing_leaves_lines_where_their_policy_is(spark):
+    """Lines are many; only the basis rows they come from are dealt out, by policy."""
+    run = make_run(spark, basic_policy_tables())
+    rules = F.broadcast(run.ledger["commission_rules"])
+    matched = C.commission_rule_match(run.basis.join(run.days.drop("effective_date"), "policy_number"), rules, KEYS)
+    rates = C.commission_rates(C.commission_rule_fallback(matched, KEYS, run.cfg), run.tax, KEYS, run.cfg)
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("basis_no" in line or "comm_type" in line for line in dealt)
