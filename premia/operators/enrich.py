@@ -176,22 +176,29 @@ def policy_context(
 def policy_journals(context: DataFrame, installments: DataFrame) -> DataFrame:
     """(policy_number, journal_id) for every journal named by the policy's installments.
 
-    Distinct pairs; installment fan-out does not repeat a journal.
+    A journal that several installments name comes several times.
     """
     named = installments.select("policy_id", F.explode("journal_ids").alias("journal_id"))
-    return context.select("policy_number", "policy_id").join(named, "policy_id").select("policy_number", "journal_id").distinct()
+    return context.select("policy_number", "policy_id").join(named, "policy_id").select("policy_number", "journal_id")
 
 
 def ledger_link(context: DataFrame, installments: DataFrame, journals: DataFrame, invoices: DataFrame, cfg: PostingConfig) -> DataFrame:
     """The policy's premium debit-note journal (smallest id of type 6) and that
-    journal's smallest type-6 invoice; ``linked`` when both exist."""
-    pj = policy_journals(context, installments)
+    journal's smallest type-6 invoice; ``linked`` when both exist.
+
+    Invoices join where the journals do, so that rows are dealt out by journal only once.
+    """
     premium = journals.filter(F.col("journal_type") == cfg.premium_journal_type).select("journal_id")
-    first_journal = pj.join(premium, "journal_id").groupBy("policy_number").agg(F.min("journal_id").alias("journal_id"))
     inv = invoices.filter(F.col("journal_type") == cfg.premium_journal_type).groupBy("journal_id").agg(
         F.min_by("line_serial", "invoice_serial").alias("line_serial"), F.min("invoice_serial").alias("invoice_serial")
     )
-    out = context.select("policy_number").join(first_journal, "policy_number", "left").join(inv, "journal_id", "left")
+    named = policy_journals(context, installments).join(premium, "journal_id").join(inv, "journal_id", "left")
+    first = named.groupBy("policy_number").agg(
+        F.min_by("invoice_serial", "journal_id").alias("invoice_serial"),
+        F.min_by("line_serial", "journal_id").alias("line_serial"),
+        F.min("journal_id").alias("journal_id"),
+    )
+    out = context.select("policy_number").join(first, "policy_number", "left")
     return out.select(
         "policy_number",
         "journal_id",
@@ -215,7 +222,8 @@ def cost_center_lookup(context: DataFrame, installments: DataFrame, lines: DataF
     """Cost centre each policy posts commission to: the first non-NULL one on any line
     of its journals (smallest journal id, then serial), else 0."""
     pj = policy_journals(context, installments)
-    first = first_per_key(pj.join(journal_cost_centers(lines), "journal_id"), ["policy_number"], ["journal_id", "serial"], ["cost_center_id"])
+    named = pj.join(journal_cost_centers(lines).select("journal_id", "cost_center_id"), "journal_id")
+    first = named.groupBy("policy_number").agg(F.min_by("cost_center_id", "journal_id").alias("cost_center_id"))
     return context.select("policy_number").join(first, "policy_number", "left").select(
         "policy_number", F.coalesce(F.col("cost_center_id"), F.lit(0)).cast("long").alias("cost_center_id")
     )

@@ -221,3 +221,17 @@ def test_pricing_leaves_lines_where_their_policy_is(spark):
     plan = rates._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert dealt and not any("basis_no" in line or "comm_type" in line for line in dealt)
+
+
+def test_ledger_link_deals_out_rows_by_journal_once(spark):
+    """Journals named by the policies, premium journals and invoices meet in one place."""
+    run = make_run(spark, basic_policy_tables())
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as of large tables
+    try:
+        link = E.ledger_link(run.context, run.installments, run.ledger["journals"], run.ledger["invoices"], run.cfg)
+        plan = link._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange hashpartitioning(journal_id") == 3
+    assert [(r["journal_id"], r["linked"]) for r in link.collect()] == [(7000, True)]
