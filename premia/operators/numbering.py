@@ -47,9 +47,19 @@ def reference_text(prefix: Column, as_of_ts: Column, number: Column) -> Column:
     return F.format_string("%s-%s-%06d", prefix, F.date_format(as_of_ts, "yy-MM"), number)
 
 
-def segment_code_conflicts(references: DataFrame, journals: DataFrame) -> DataFrame:
-    """New references that already exist in the ledger (exact text)."""
-    existing = journals.select(F.col("segment_code"), F.col("journal_id").alias("existing_journal_id"))
+def reference_start(prefix: str, cfg: PostingConfig) -> str:
+    """What all references of a run with this prefix begin with."""
+    return f"{prefix}-{cfg.as_of:%y-%m}-"
+
+
+def segment_code_conflicts(references: DataFrame, journals: DataFrame, cfg: PostingConfig) -> DataFrame:
+    """New references of a run that already exist in the ledger (exact text).
+
+    Only journals whose reference begins like the run's can clash; the others are not shuffled.
+    """
+    code = F.col("segment_code")
+    alike = code.startswith(reference_start(cfg.credit_note_prefix, cfg)) | code.startswith(reference_start(cfg.receipt_prefix, cfg))
+    existing = journals.filter(alike).select(F.col("segment_code"), F.col("journal_id").alias("existing_journal_id"))
     return references.select("journal_id", "segment_code").join(existing, "segment_code").select(
         "journal_id", "segment_code", "existing_journal_id"
     )

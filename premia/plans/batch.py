@@ -98,7 +98,7 @@ def run_tables(run: PostingRun) -> dict[str, DataFrame]:
 def check_references(run: PostingRun) -> None:
     """Stop the run before anything is written if a new reference already exists."""
     refs = P.journal_references(run.posted, run.notes, run.cfg)
-    clashes = N.segment_code_conflicts(refs, run.ledger["journals"])
+    clashes = N.segment_code_conflicts(refs, run.ledger["journals"], run.cfg)
     if clashes.limit(1).count() > 0:
         raise SegmentCodeConflict("new journal references already exist in the ledger")
 

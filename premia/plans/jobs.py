@@ -243,7 +243,7 @@ def journal_references(spark: SparkSession, base: str) -> DataFrame:
 def segment_code_conflicts(spark: SparkSession, base: str) -> DataFrame:
     run = run_for(spark, base)
     refs = P.journal_references(run.posted, run.notes, run.cfg)
-    return shape(N.segment_code_conflicts(refs, run.ledger["journals"]), "journal_id bigint, segment_code string, existing_journal_id bigint")
+    return shape(N.segment_code_conflicts(refs, run.ledger["journals"], run.cfg), "journal_id bigint, segment_code string, existing_journal_id bigint")
 
 
 def advance_journal_counters(spark: SparkSession, base: str) -> DataFrame:

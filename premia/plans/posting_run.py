@@ -11,6 +11,7 @@ validation -> gapless numbering of the policies that pass -> output tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,14 @@ class PostingRun:
         self.cfg = cfg or PostingConfig()
         self._requests = requests
 
+    def _side_by_side(self, *steps: str) -> None:
+        """Compute steps that don't need each other at the same time.
+
+        One step alone leaves cores idle while its last tasks end.
+        """
+        with ThreadPoolExecutor(len(steps)) as pool:
+            list(pool.map(lambda step: getattr(self, step), steps))
+
     # ----------------------------------------------------------------- inputs
     @cached_property
     def pending(self) -> DataFrame:
@@ -167,6 +176,12 @@ class PostingRun:
 
     # ------------------------------------------------------------- validation
 
+    def _price_and_link(self) -> None:
+        """Compute what validation needs of the ledger."""
+        self.policies  # both steps below read them
+        self._side_by_side("context", "installments")
+        self._side_by_side("link", "basis")
+
     @cached_property
     def facts(self) -> DataFrame:
         """One row per requested number with everything validation needs."""
@@ -189,6 +204,7 @@ class PostingRun:
 
     @cached_property
     def reasons(self) -> DataFrame:
+        self._price_and_link()
         basis_bad = self.basis.groupBy("policy_number").agg(F.bool_or(F.col("effective_date").isNull()).alias("_bad_eff"))
         rates_bad = self.rates.join(self.context.select("policy_number", "net_premium"), "policy_number").groupBy(
             "policy_number"
@@ -236,6 +252,8 @@ class PostingRun:
     def posted(self) -> DataFrame:
         """One row per policy that posts, with every id the run gives it."""
         cfg = self.cfg
+        self._price_and_link()
+        self._side_by_side("rates", "cost_centers", "netting", "offsets")
         success = self.validation.filter(F.col("status") == "SUCCESS").select("id", "policy_number", "position")
         lines = self.posting_amounts.groupBy("policy_number").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
         base = success.join(lines, "policy_number", "left").withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))

@@ -223,6 +223,20 @@ def test_pricing_leaves_lines_where_their_policy_is(spark):
     assert dealt and not any("basis_no" in line or "comm_type" in line for line in dealt)
 
 
+def test_independent_steps_run_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def meeting(step):
+        def wait(*args):
+            both.wait()
+            return step(*args)
+        return wait
+
+    monkeypatch.setattr(E, "ledger_link", meeting(E.ledger_link))
+    monkeypatch.setattr(C, "commission_basis", meeting(C.commission_basis))
+    assert make_run(spark, basic_policy_tables()).posted.count() == 1
+
+
 def test_ledger_link_deals_out_rows_by_journal_once(spark):
     """Journals named by the policies, premium journals and invoices meet in one place."""
     run = make_run(spark, basic_policy_tables())
