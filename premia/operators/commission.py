@@ -92,7 +92,7 @@ def _rules_with_kind(rules: DataFrame) -> DataFrame:
 def _band_join(basis: DataFrame, rules: DataFrame) -> DataFrame:
     """Basis rows joined to rules of their cost centre and account whose inclusive day
     band holds the row's days, agent rules of the row's agent and generic rules."""
-    r = _rules_with_kind(rules)
+    r = _rules_with_kind(rules).repartition("_cc", "_acct").distinct()
     agent_ok = F.col("_rule_agent").isNull() | (F.col("_rule_agent") == F.col("agent_id"))
     in_band = (F.col("from_day") <= F.col("days")) & (F.col("days") <= F.col("to_day"))
     same_line = (F.col("cost_center_id") == F.col("_cc")) & (F.col("account_id") == F.col("_acct"))
@@ -107,12 +107,13 @@ def commission_rule_match(basis: DataFrame, rules: DataFrame, keys: Sequence[str
     and GENERIC for rules without agent.  NULL keys or days match nothing.  The row's
     ``account_id`` is passed on for the tax lookup.
 
-    Rows are dealt out by policy before rules multiply them; all later steps of pricing
-    work within a policy and leave them where they are.
+    Rules that say the same are one before the join, which is far less work than telling
+    the matched rows apart.  Rows are dealt out by policy before rules multiply them; all
+    later steps of pricing work within a policy and leave them where they are.
     """
     matched = _band_join(basis.repartition("policy_number"), rules)
     kind = F.when(F.col("_rule_agent").isNull(), F.lit("GENERIC")).otherwise(F.lit("AGENT"))
-    return matched.select(*keys, "basis_no", "account_id", kind.alias("kind"), *RULE_COLUMNS).distinct()
+    return matched.select(*keys, "basis_no", "account_id", kind.alias("kind"), *RULE_COLUMNS)
 
 
 def commission_rule_fallback(matched: DataFrame, keys: Sequence[str], cfg: PostingConfig) -> DataFrame:
@@ -198,13 +199,14 @@ def line_amounts(premium: Column, percentage: Column, is_taxable: Column, tax_pc
     return amount, gross
 
 
-def commission_amounts(rates: DataFrame, premiums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def commission_amounts(rates: DataFrame, premiums: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Amount and gross of each priced line on the raw premium of its policy.
 
     Every basis line earns on the full premium.  NULL premium or percentage gives NULL
-    amounts; negative premiums give negative amounts.
+    amounts; negative premiums give negative amounts.  ``keep`` names further columns of
+    ``premiums`` to pass on.
     """
-    joined = rates.join(premiums.select("policy_number", F.col("net_premium").alias("premium")), "policy_number")
+    joined = rates.join(premiums.select("policy_number", F.col("net_premium").alias("premium"), *keep), "policy_number")
     amount, gross = line_amounts(F.col("premium"), F.col("percentage"), F.col("is_taxable"), F.col("tax_pct"))
     return joined.select(
         *keys,
@@ -219,16 +221,17 @@ def commission_amounts(rates: DataFrame, premiums: DataFrame, keys: Sequence[str
         "premium",
         amount.alias("amount"),
         gross.alias("gross"),
+        *keep,
     )
 
 
-def commission_posting_amounts(amounts: DataFrame, rates_of_policy: DataFrame) -> DataFrame:
-    """Posting amounts of priced lines: ``comm = r5(amount)``, ``comm_lc = r5(comm x
+def commission_posting_amounts(amounts: DataFrame) -> DataFrame:
+    """Posting amounts of priced lines, which also have their policy's exchange ``rate``:
+    ``comm = r5(amount)``, ``comm_lc = r5(comm x
     rate)``, withheld ``tax = r5(gross - comm)`` when taxable (not converted), and the
     percentages as fractions."""
-    joined = amounts.filter(F.col("amount").isNotNull()).join(rates_of_policy.select("policy_number", "rate"), "policy_number")
     comm = r5(F.col("amount"))
-    return joined.select(
+    return amounts.filter(F.col("amount").isNotNull()).select(
         "policy_number",
         "line_no",
         "comm_type",

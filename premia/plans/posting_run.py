@@ -38,6 +38,15 @@ def _one_row(df: DataFrame) -> DataFrame:
     return F.broadcast(df.withColumn("_k", F.lit(0)))
 
 
+def _per_policy(df: DataFrame) -> DataFrame:
+    """Mark a frame of one row per policy as the hashed side of a join.
+
+    Such rows spread evenly, so each task's share is small.  Sorting both sides instead is
+    slow, since policy numbers begin alike, and worst for the many lines of a policy.
+    """
+    return df.hint("shuffle_hash")
+
+
 class PostingRun:
     """Lazy frames of one posting run.
 
@@ -167,12 +176,12 @@ class PostingRun:
         flags = E.receivable_without_agent(linked, self.ledger["journal_lines"], self.cfg)
         has_rule = self.rates.select("policy_number").distinct().withColumn("has_rule", F.lit(True))
         out = flags.join(has_rule, "policy_number", "left")
-        return stored(out.select(
+        return out.select(
             "policy_number",
             "null_agent_line",
             F.coalesce(F.col("has_rule"), F.lit(False)).alias("has_rule"),
             (F.coalesce(F.col("has_rule"), F.lit(False)) & ~F.col("null_agent_line")).alias("eligible"),
-        ))
+        )
 
     # ------------------------------------------------------------- validation
 
@@ -185,48 +194,56 @@ class PostingRun:
     @cached_property
     def facts(self) -> DataFrame:
         """One row per requested number with everything validation needs."""
-        req = self.pending.groupBy("policy_number").agg(F.bool_or("pre_accepted").alias("pre_accepted"))
+        req = self.pending.groupBy("policy_number").agg(
+            F.bool_or("pre_accepted").alias("pre_accepted"), F.min("position").alias("first_position")
+        )
         ctx = self.context.select(
             "policy_number", "policy_id", "customer_id", "customer_found", "agent_found", "agent_id", "net_premium",
-            F.lit(True).alias("has_policy"),
+            "rate", F.lit(True).alias("has_policy"),
         )
-        out = req.join(ctx, "policy_number", "left").join(self.link.select("policy_number", "linked"), "policy_number", "left")
+        link = self.link.select("policy_number", "linked")
+        out = req.join(_per_policy(ctx), "policy_number", "left").join(_per_policy(link), "policy_number", "left")
         out = out.withColumn("has_policy", F.coalesce(F.col("has_policy"), F.lit(False)))
         return out.withColumn("pre_reason", V.ledger_reason(out))
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The outcome of the ledger checks of each requested number, whether it earns
+        commission, and what that is computed from."""
+        out = self.facts.join(_per_policy(self.eligibility), "policy_number", "left")
+        return stored(out.select(
+            "policy_number", "first_position", "pre_reason", "agent_id", "net_premium", "rate", "null_agent_line", "has_rule", "eligible",
+        ))
+
     @cached_property
     def posting_amounts(self) -> DataFrame:
-        """Posting lines of policies passing the ledger checks that earn commission."""
-        ok = self.facts.filter(F.col("pre_reason").isNull()).select("policy_number")
-        eligible = self.eligibility.filter(F.col("eligible")).select("policy_number")
-        amounts = self.amounts.join(ok, "policy_number", "left_semi").join(eligible, "policy_number", "left_semi")
-        return stored(C.commission_posting_amounts(amounts, self.context))
+        """Posting lines of policies passing the ledger checks that earn commission.
+
+        Policies are chosen before their lines join, so the many lines join only once.
+        """
+        earning = self.checked.filter(F.col("pre_reason").isNull() & F.col("eligible"))
+        return stored(C.commission_posting_amounts(C.commission_amounts(self.rates, _per_policy(earning), KEYS, keep=["rate"])))
 
     @cached_property
     def reasons(self) -> DataFrame:
+        """The rejection reason of each requested number, if any, and its posting lines."""
         self._price_and_link()
-        basis_bad = self.basis.groupBy("policy_number").agg(F.bool_or(F.col("effective_date").isNull()).alias("_bad_eff"))
-        rates_bad = self.rates.join(self.context.select("policy_number", "net_premium"), "policy_number").groupBy(
-            "policy_number"
-        ).agg(F.bool_or(F.col("percentage").isNull() | F.col("net_premium").isNull()).alias("_bad_rate"))
+        # Numbers with a fault are few, so these are looked for and not all are summed up.
+        undated = self.basis.filter(F.col("effective_date").isNull()).select("policy_number").distinct()
+        unrated = self.rates.filter(F.col("percentage").isNull()).select("policy_number").distinct()
+        faulty = undated.union(unrated).distinct().withColumn("_faulty", F.lit(True))
         lines = self.posting_amounts.groupBy("policy_number").agg(F.count(F.lit(1)).alias("n_lines"))
-        out = (
-            self.facts.join(self.eligibility.select("policy_number", "null_agent_line"), "policy_number", "left")
-            .join(basis_bad, "policy_number", "left")
-            .join(rates_bad, "policy_number", "left")
-            .join(lines, "policy_number", "left")
-        )
-        out = out.withColumn(
-            "bad_input", F.coalesce(F.col("_bad_eff"), F.lit(False)) | F.coalesce(F.col("_bad_rate"), F.lit(False))
-        ).withColumn(
-            "agent_missing",
-            (F.coalesce(F.col("n_lines"), F.lit(0)) > 0) & (F.col("agent_id").isNull() | (F.col("agent_id") == 0)),
+        out = self.checked.join(_per_policy(lines), "policy_number", "left").join(faulty, "policy_number", "left")
+        out = out.withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
+        no_premium = F.coalesce(F.col("has_rule"), F.lit(False)) & F.col("net_premium").isNull()
+        out = out.withColumn("bad_input", F.coalesce(F.col("_faulty"), F.lit(False)) | no_premium).withColumn(
+            "agent_missing", (F.col("n_lines") > 0) & (F.col("agent_id").isNull() | (F.col("agent_id") == 0))
         )
-        return stored(out.select("policy_number", V.full_reason(F.col("pre_reason")).alias("reason")))
+        return stored(out.select("policy_number", "first_position", V.full_reason(F.col("pre_reason")).alias("reason"), "n_lines", "agent_id"))
 
     @cached_property
     def validation(self) -> DataFrame:
-        return V.judge_rows(self.pending, self.reasons)
+        return V.judge_rows(self.pending, _per_policy(self.reasons))
 
     # -------------------------------------------------------------- numbering
     @cached_property
@@ -249,21 +266,25 @@ class PostingRun:
         return stored(out)
 
     @cached_property
-    def posted(self) -> DataFrame:
-        """One row per policy that posts, with every id the run gives it."""
-        cfg = self.cfg
-        self._price_and_link()
-        self._side_by_side("rates", "cost_centers", "netting", "offsets")
-        success = self.validation.filter(F.col("status") == "SUCCESS").select("id", "policy_number", "position")
-        lines = self.posting_amounts.groupBy("policy_number").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
-        base = success.join(lines, "policy_number", "left").withColumn("n_lines", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long"))
+    def ranked(self) -> DataFrame:
+        """The policies that post, with what others before them have posted."""
+        judged = V.judge_rows(self.pending, _per_policy(self.reasons), keep=["element_id", "n_lines", "agent_id"])
         # Numbering reads its rows several times; they are few columns, the others join later.
-        ranked = running_sums(
-            stored(base.join(self.context.select("policy_number", "agent_id"), "policy_number")),
+        sums = running_sums(
+            stored(judged.filter(F.col("status") == "SUCCESS").drop("status", "reason")),
             ["position"],
             {"succ_before": F.lit(1), "cn_before": F.col("n_lines"), "obj_before": F.col("n_lines") + 1},
             rank="position",
         )
+        return self._with_note_issuer(sums)
+
+    @cached_property
+    def posted(self) -> DataFrame:
+        """One row per policy that posts, with every id the run gives it."""
+        cfg = self.cfg
+        self._side_by_side("pending", "offsets")
+        self._price_and_link()
+        self._side_by_side("ranked", "cost_centers", "netting")
         ctx = self.context.select(
             "policy_number", "policy_id", "customer_id", "premium", "currency", "payment_method", "rate", "payee", "branch_id",
         )
@@ -271,13 +292,11 @@ class PostingRun:
             "policy_number", F.col("journal_id").alias("premium_journal_id"), F.col("invoice_serial").alias("premium_invoice_serial"),
             F.col("invoice_line").alias("premium_invoice_line"),
         )
-        element = self.pending.select("id", "element_id")
         joined = (
-            self._with_note_issuer(ranked).join(ctx, "policy_number")
-            .join(link, "policy_number")
-            .join(self.cost_centers, "policy_number", "left")
-            .join(self.netting.select("policy_number", "netting_invoice"), "policy_number", "left")
-            .join(element, "id", "left")
+            self.ranked.join(_per_policy(ctx), "policy_number")
+            .join(_per_policy(link), "policy_number")
+            .join(_per_policy(self.cost_centers), "policy_number", "left")
+            .join(_per_policy(self.netting.select("policy_number", "netting_invoice")), "policy_number", "left")
             .withColumn("_k", F.lit(0))
             .join(_one_row(self.offsets), "_k")
         )
@@ -332,7 +351,7 @@ class PostingRun:
             "payment_method", "agent_id", "cost_center_id", "premium_journal_id", "premium_invoice_serial", "obj_before",
             "cn_before", "max_journal_id", "max_invoice_serial", "cn_counter",
         )
-        j = self.posting_amounts.join(p, "policy_number")
+        j = self.posting_amounts.join(_per_policy(p), "policy_number")
         return stored(j.select(
             "*",
             (F.col("max_journal_id") + F.col("obj_before") + F.col("line_no")).alias("journal_id"),

@@ -249,3 +249,33 @@ def test_ledger_link_deals_out_rows_by_journal_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert plan.count("Exchange hashpartitioning(journal_id") == 3
     assert [(r["journal_id"], r["linked"]) for r in link.collect()] == [(7000, True)]
+
+
+def test_equal_rules_are_one_before_they_match(spark):
+    """Matched rows are many, the rules few: copies of a rule are dropped among the rules."""
+    tables = basic_policy_tables()
+    tables["commission_rules"] = tables["commission_rules"] * 3
+    run = make_run(spark, tables)
+    plan = run.rule_match._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and plan.index("Join") < plan.index("Aggregate")
+    assert run.rule_match.count() == 1
+
+
+def test_lines_of_policies_are_joined_once_and_not_sorted(spark):
+    run = make_run(spark, basic_policy_tables())
+    earning = run.checked.filter("pre_reason is null and eligible")
+    assert [(r["policy_number"], r["has_rule"], r["null_agent_line"]) for r in earning.collect()] == [("P-1", True, False)]
+    judged = run.validation
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r["status"], r["reason"]) for r in judged.collect()] == [("SUCCESS", None)]
+
+
+def test_a_missing_premium_or_percentage_rejects_a_policy(spark):
+    """Faults are looked for by themselves and must reach the right policy."""
+    for table, column in (("policies", "net_premium"), ("commission_rules", "percentage"), ("policies", None)):
+        tables = basic_policy_tables()
+        if column:
+            tables[table] = [dict(row, **{column: None}) for row in tables[table]]
+        reasons = [r["reason"] for r in make_run(spark, tables).validation.collect()]
+        assert reasons == (["COMMISSION_INPUT_INVALID"] if column else [None])
